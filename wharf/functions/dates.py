@@ -65,7 +65,12 @@ def on_days(ts: str | Column, first: str | _dt.date, last: str | _dt.date | None
     start = _dt.datetime.combine(first_d, _dt.time())
     end = _dt.datetime.combine(last_d + _dt.timedelta(days=1), _dt.time())
     c = _col(ts)
-    return (c >= F.lit(start).cast("timestamp_ntz")) & (c < F.lit(end).cast("timestamp_ntz"))
+    return (c >= ntz_literal(start)) & (c < ntz_literal(end))
+
+
+def ntz_literal(value: _dt.datetime) -> Column:
+    """A ``TIMESTAMP_NTZ`` literal of a naive datetime, independent of any time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def epoch_seconds_to_ntz(seconds: str | Column) -> Column:
