@@ -121,6 +121,12 @@ def publish(
     return version
 
 
+def read_published(spark: SparkSession, table: str) -> DataFrame:
+    """Read ``table``'s current version, even if another session has just switched it."""
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
 def append(df: DataFrame, table: str) -> None:
     """Append ``df`` to ``table``, matching columns by name; loading twice duplicates rows."""
     spark = df.sparkSession

@@ -2,8 +2,9 @@
 
 Every write goes to a folder that did not exist before, so a failed or
 repeated run never damages data written earlier. The shared root is the
-folder the cluster names in ``spark.checkpoint.dir``; it is read from the
-session and never invented here.
+folder the cluster names in ``spark.checkpoint.dir`` (or, when that is
+unset, the session's warehouse folder); it is read from the session and
+never invented here.
 """
 
 from __future__ import annotations
@@ -22,12 +23,15 @@ class StorageNotConfigured(RuntimeError):
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job output.
 
-    Uses the directory set with ``SparkContext.setCheckpointDir`` or the
-    ``spark.checkpoint.dir`` setting, in that order.
+    Uses the directory set with ``SparkContext.setCheckpointDir``, the
+    ``spark.checkpoint.dir`` setting, or else the session's warehouse folder
+    (``spark.sql.warehouse.dir``), where Spark itself keeps managed tables.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
         raise StorageNotConfigured(
             "No shared folder: set spark.checkpoint.dir (or call "
