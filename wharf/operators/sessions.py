@@ -31,14 +31,23 @@ APPROX_RSD = 0.01
 
 
 def period_column(period: str, ts: str = "ts") -> Column:
-    """The grouping label of a session start: 'month' text ('YYYY-MM') or calendar 'day'."""
+    """The grouping key of a session start: first day of its 'month', or its calendar 'day'.
+
+    Months group on a DATE, a 4-byte key, and only the aggregated rows are
+    turned into 'YYYY-MM' text (see ``period_label``).
+    """
     if period == "month":
-        return month_label(ts)
+        return F.trunc(calendar_day(ts), "month")
     if period == "day":
         return calendar_day(ts)
     raise ValueError(f"unknown period {period!r}")
 
 
+def period_label(period: str, key: str = "date") -> Column:
+    """The reported value of a grouping key: 'YYYY-MM' text for months, the DATE for days."""
+    return (month_label(key) if period == "month" else F.col(key)).alias(key)
+
+
 def join_sessions(sessions: DataFrame, times: DataFrame, null_safe: bool = False) -> DataFrame:
     """One row per matching pair: ``userid, sessionid, channel, ts`` as stored."""
     s = sessions.select(*SESSION_COLUMNS)
@@ -90,13 +99,15 @@ def active_users(
         count = F.approx_count_distinct("userid", APPROX_RSD)
     else:
         count = F.count_distinct("userid")
-    return pairs.groupBy(*keys).agg(count.cast("bigint").alias("user_count"))
+    counted = pairs.groupBy(*keys).agg(count.cast("bigint").alias("user_count"))
+    return counted.select(period_label(period), *by, "user_count")
 
 
 def sessions_by_group(sessions: DataFrame, times: DataFrame, by: Sequence[str] = ("channel",)) -> DataFrame:
     """Distinct matched sessions per month and ``by`` columns, as ``sessions``."""
     pairs = _distinct_pairs_join(sessions, times, list(by), period_column("month"), False)
-    return pairs.groupBy("date", *by).agg(F.count_distinct("sessionid").alias("sessions"))
+    counted = pairs.groupBy("date", *by).agg(F.count_distinct("sessionid").alias("sessions"))
+    return counted.select(period_label("month"), *by, "sessions")
 
 
 def preview(df: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:

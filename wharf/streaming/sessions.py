@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wharf.functions.dates import month_label
+from wharf.operators.sessions import period_column, period_label
 from wharf.operators.loads import publish
 
 TIME_LANDING_SCHEMA = "sessionid STRING, ts TIMESTAMP_NTZ"
@@ -35,11 +35,11 @@ def start_mau_stream(
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     times = reader.parquet(landing_dir).where(F.col("sessionid").isNotNull())
     users = sessions.select("sessionid", "userid").where(F.col("sessionid").isNotNull())
-    pairs = times.join(users, "sessionid", "inner").select(month_label("ts").alias("date"), "userid")
+    pairs = times.join(users, "sessionid", "inner").select(period_column("month").alias("date"), "userid")
     counts = pairs.dropDuplicates(["date", "userid"]).groupBy("date").agg(F.count("userid").alias("user_count"))
 
     def each_batch(result: DataFrame, batch_id: int) -> None:
-        publish(result, table, table_root)
+        publish(result.select(period_label("month"), "user_count"), table, table_root)
 
     return (
         counts.writeStream.outputMode("complete")
