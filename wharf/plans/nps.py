@@ -40,7 +40,7 @@ def nps_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 NPS_COUNTS_SQL = """
-SELECT COUNT(*)::BIGINT AS total, COUNT_IF(score >= 9)::BIGINT AS promoters, COUNT_IF(score <= 6)::BIGINT AS detractors
+SELECT COUNT(*)::BIGINT AS total, COUNT(CASE WHEN score >= 9 THEN 1 END)::BIGINT AS promoters, COUNT(CASE WHEN score <= 6 THEN 1 END)::BIGINT AS detractors
 FROM nps_source
 """
 
@@ -52,9 +52,9 @@ def nps_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _summary_sql(table: str) -> str:
     return f"""
-SELECT CAST(100.0 * COUNT_IF(score >= 9) / COUNT(*) AS FLOAT) AS positive,
-       CAST(100.0 * COUNT_IF(score <= 6) / COUNT(*) AS FLOAT) AS negative,
-       CAST(round_even(100.0 * COUNT_IF(score >= 9) / COUNT(*) - 100.0 * COUNT_IF(score <= 6) / COUNT(*), 0) AS INT) AS nps
+SELECT CAST(100.0 * COUNT(CASE WHEN score >= 9 THEN 1 END) / COUNT(*) AS FLOAT) AS positive,
+       CAST(100.0 * COUNT(CASE WHEN score <= 6 THEN 1 END) / COUNT(*) AS FLOAT) AS negative,
+       CAST(round_even(100.0 * COUNT(CASE WHEN score >= 9 THEN 1 END) / COUNT(*) - 100.0 * COUNT(CASE WHEN score <= 6 THEN 1 END) / COUNT(*), 0) AS INT) AS nps
 FROM {table}
 """
 
@@ -69,9 +69,9 @@ def nps_daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 NPS_DAILY_TREND_SQL = """
 SELECT CAST(created_at AS DATE) AS day, COUNT(*)::BIGINT AS responses,
-       CAST(100.0 * COUNT_IF(score >= 9) / COUNT(*) AS FLOAT) AS positive,
-       CAST(100.0 * COUNT_IF(score <= 6) / COUNT(*) AS FLOAT) AS negative,
-       CAST(round_even(100.0 * COUNT_IF(score >= 9) / COUNT(*) - 100.0 * COUNT_IF(score <= 6) / COUNT(*), 0) AS INT) AS nps
+       CAST(100.0 * COUNT(CASE WHEN score >= 9 THEN 1 END) / COUNT(*) AS FLOAT) AS positive,
+       CAST(100.0 * COUNT(CASE WHEN score <= 6 THEN 1 END) / COUNT(*) AS FLOAT) AS negative,
+       CAST(round_even(100.0 * COUNT(CASE WHEN score >= 9 THEN 1 END) / COUNT(*) - 100.0 * COUNT(CASE WHEN score <= 6 THEN 1 END) / COUNT(*), 0) AS INT) AS nps
 FROM nps_source GROUP BY 1
 """
 
@@ -83,9 +83,9 @@ def nps_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 NPS_MONTHLY_TREND_SQL = """
 SELECT strftime(created_at, '%Y-%m') AS month, COUNT(*)::BIGINT AS responses,
-       CAST(100.0 * COUNT_IF(score >= 9) / COUNT(*) AS FLOAT) AS positive,
-       CAST(100.0 * COUNT_IF(score <= 6) / COUNT(*) AS FLOAT) AS negative,
-       CAST(round_even(100.0 * COUNT_IF(score >= 9) / COUNT(*) - 100.0 * COUNT_IF(score <= 6) / COUNT(*), 0) AS INT) AS nps
+       CAST(100.0 * COUNT(CASE WHEN score >= 9 THEN 1 END) / COUNT(*) AS FLOAT) AS positive,
+       CAST(100.0 * COUNT(CASE WHEN score <= 6 THEN 1 END) / COUNT(*) AS FLOAT) AS negative,
+       CAST(round_even(100.0 * COUNT(CASE WHEN score >= 9 THEN 1 END) / COUNT(*) - 100.0 * COUNT(CASE WHEN score <= 6 THEN 1 END) / COUNT(*), 0) AS INT) AS nps
 FROM nps_source GROUP BY 1
 """
 

@@ -261,8 +261,8 @@ def nps_summary_publish(spark: SparkSession, tables_dir: str, workspace: Workspa
 
 
 NPS_SUMMARY_PUBLISH_SQL = """
-SELECT CAST(100.0 * COUNT_IF(score >= 9) / COUNT(*) AS FLOAT) AS positive,
-       CAST(100.0 * COUNT_IF(score <= 6) / COUNT(*) AS FLOAT) AS negative,
-       CAST(round_even(100.0 * COUNT_IF(score >= 9) / COUNT(*) - 100.0 * COUNT_IF(score <= 6) / COUNT(*), 0) AS INT) AS nps
+SELECT CAST(100.0 * COUNT(CASE WHEN score >= 9 THEN 1 END) / COUNT(*) AS FLOAT) AS positive,
+       CAST(100.0 * COUNT(CASE WHEN score <= 6 THEN 1 END) / COUNT(*) AS FLOAT) AS negative,
+       CAST(round_even(100.0 * COUNT(CASE WHEN score >= 9 THEN 1 END) / COUNT(*) - 100.0 * COUNT(CASE WHEN score <= 6 THEN 1 END) / COUNT(*), 0) AS INT) AS nps
 FROM nps_loaded
 """
