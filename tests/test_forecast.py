@@ -97,10 +97,11 @@ def test_refresh_then_upsert_small(spark, tmp_path):
     from wharf.operators.loads import create_table
 
     create_table(spark, table, jobs.WEATHER_HISTORY_DDL, root)
+
     # B lands first, then A arrives late, then B again: the result is the same.
     for batch in (_payload_rows(spark, [a, b]).where("payload_id = 1"), _payload_rows(spark, [a, b]).where("payload_id = 0"),
                   _payload_rows(spark, [a, b]).where("payload_id = 1")):
-        jobs.fold_history(batch, table, root, dt.datetime(2022, 1, 1))
+        jobs.fold_history(valid_payloads(batch), table, root, dt.datetime(2022, 1, 1))
     hist = {r.date.isoformat(): r.temp for r in spark.table(table).collect()}
     assert hist == {"2021-12-02": 4.0, "2021-12-03": 6.5, "2021-12-04": 2.0}
 

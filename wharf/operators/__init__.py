@@ -5,11 +5,14 @@ from wharf.operators.forecast import (
     flatten_days,
     newest_day_per_location,
     parse_payloads,
+    rejected,
     rejected_payloads,
     revision_spread,
     snapshot_days,
+    usable,
     valid_payloads,
     validate_payloads,
+    validation,
 )
 from wharf.operators.latest import latest_per_key
 from wharf.operators.loads import (
@@ -56,6 +59,7 @@ __all__ = [
     "parse_payloads",
     "preview",
     "publish",
+    "rejected",
     "rejected_payloads",
     "replication_drift",
     "require_rows",
@@ -66,6 +70,8 @@ __all__ = [
     "snapshot_days",
     "table_from_query",
     "upsert",
+    "usable",
     "valid_payloads",
     "validate_payloads",
+    "validation",
 ]

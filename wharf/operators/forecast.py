@@ -28,31 +28,54 @@ def newest_payload_first() -> list[Column]:
     return [F.col("fetched_at").desc(), F.col("payload_id").desc()]
 
 
-def parse_payloads(payloads: DataFrame) -> DataFrame:
-    """Payload ids with the parsed ``daily`` array, ``status`` and ``n_days``."""
+def parse_payloads(payloads: DataFrame, keep_rejected_body: bool = False) -> DataFrame:
+    """Payload ids with the parsed ``daily`` array, ``status`` and ``n_days``.
+
+    With ``keep_rejected_body`` the raw ``body`` is kept too, but only for
+    unusable payloads, so one parse can feed both the load and a quarantine
+    without carrying every body along.
+    """
     parsed = payloads.select(*PAYLOAD_COLUMNS, "body", parse_body("body").alias("_p"))
     status = payload_status(F.col("_p"), "body")
-    return parsed.select(
+    out = parsed.select(
         *PAYLOAD_COLUMNS,
         F.col("_p")["daily"].alias("daily"),
         status.alias("status"),
+        "body",
     ).withColumn("n_days", F.when(F.col("daily").isNotNull(), F.size("daily")).cast("int"))
+    if keep_rejected_body:
+        return out.withColumn("body", F.when(F.col("status") != OK, F.col("body")))
+    return out.drop("body")
+
+
+def validation(parsed: DataFrame) -> DataFrame:
+    """One row per distinct payload of parsed payloads: ids, ``status`` and ``n_days``."""
+    return parsed.select(*PAYLOAD_COLUMNS, "status", "n_days").dropDuplicates(["payload_id"])
 
 
 def validate_payloads(payloads: DataFrame) -> DataFrame:
     """One row per distinct payload: ``payload_id, location_id, fetched_at, status, n_days``."""
-    return parse_payloads(payloads).select(*PAYLOAD_COLUMNS, "status", "n_days").dropDuplicates(["payload_id"])
+    return validation(parse_payloads(payloads))
+
+
+def rejected(parsed: DataFrame) -> DataFrame:
+    """Unusable payloads of parsed payloads (kept bodies included), for a quarantine."""
+    return parsed.where(F.col("status") != OK).select(*PAYLOAD_COLUMNS, "status", "body")
 
 
 def rejected_payloads(payloads: DataFrame) -> DataFrame:
-    """The raw rows of payloads that are not usable, with their status, for a quarantine."""
-    status = payload_status(parse_body("body"), "body")
-    return payloads.select("*", status.alias("status")).where(F.col("status") != OK)
+    """The rows of payloads that are not usable, with their status and body, for a quarantine."""
+    return rejected(parse_payloads(payloads, keep_rejected_body=True))
+
+
+def usable(parsed: DataFrame) -> DataFrame:
+    """Usable payloads of parsed payloads, with their ``daily`` array."""
+    return parsed.where(F.col("status") == OK).select(*PAYLOAD_COLUMNS, "daily")
 
 
 def valid_payloads(payloads: DataFrame) -> DataFrame:
     """Usable payloads with their parsed ``daily`` array."""
-    return parse_payloads(payloads).where(F.col("status") == OK).select(*PAYLOAD_COLUMNS, "daily")
+    return usable(parse_payloads(payloads))
 
 
 def flatten_days(valid: DataFrame, skip_days: int = SKIP_DAYS, zone: Column | str | None = None) -> DataFrame:

@@ -27,11 +27,13 @@ from wharf.operators.forecast import (
     SKIP_DAYS,
     flatten_days,
     newest_day_per_location,
-    rejected_payloads,
+    parse_payloads,
+    rejected,
     revision_spread,
     snapshot_days,
+    usable,
     valid_payloads,
-    validate_payloads,
+    validation,
 )
 from wharf.operators.loads import create_table, non_empty, publish
 from wharf.plans.workspace import Workspace, workspace_for
@@ -55,10 +57,22 @@ def _payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "forecast_payloads", [*PAYLOAD_COLUMNS, "body"])
 
 
-def quarantine_rejected(payloads: DataFrame, ws: Workspace) -> str:
-    """Write unusable payload rows, with their status, to a fresh quarantine folder."""
+def stage_parsed(payloads: DataFrame, ws: Workspace) -> DataFrame:
+    """Parse every payload once and keep the result as a table in the workspace.
+
+    The staged table holds parsed days and the raw body of unusable payloads
+    only; the load and the quarantine both read it, so no body is parsed
+    twice, and the written table cuts the lineage back to the landing.
+    """
+    folder = f"{ws.folder('parsed')}/{unique_name('payloads')}"
+    parse_payloads(payloads, keep_rejected_body=True).write.parquet(folder)
+    return payloads.sparkSession.read.parquet(folder)
+
+
+def quarantine_rejected(parsed: DataFrame, ws: Workspace) -> str:
+    """Write unusable payloads, with status and body, to a fresh quarantine folder."""
     folder = f"{ws.folder('quarantine')}/{unique_name('payloads')}"
-    rejected_payloads(payloads).write.parquet(folder)
+    rejected(parsed).write.parquet(folder)
     return folder
 
 
@@ -70,9 +84,9 @@ def _days(payloads: DataFrame) -> DataFrame:
 def json_validate(spark: SparkSession, tables_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Status of every distinct payload (ok, malformed, error, empty, incomplete) and its day count."""
     ws = workspace_for(spark, "json_validate", workspace)
-    payloads = _payloads(spark, tables_dir)
-    quarantine_rejected(payloads, ws)
-    return validate_payloads(payloads)
+    parsed = stage_parsed(_payloads(spark, tables_dir), ws)
+    quarantine_rejected(parsed, ws)
+    return validation(parsed)
 
 
 def forecast_flatten(
@@ -139,24 +153,24 @@ def forecast_snapshot_refresh(
     ws = workspace_for(spark, "forecast_snapshot_refresh", workspace)
     table, root = ws.table("weather_forecast"), ws.table_root("weather_forecast")
     create_table(spark, table, WEATHER_FORECAST_DDL, root)
-    payloads = _payloads(spark, tables_dir)
-    quarantine_rejected(payloads, ws)
-    snapshot = snapshot_days(valid_payloads(payloads)).select(
+    parsed = stage_parsed(_payloads(spark, tables_dir), ws)
+    quarantine_rejected(parsed, ws)
+    snapshot = snapshot_days(usable(parsed)).select(
         *FORECAST_COLUMNS, ntz_literal(load_time).alias("created_at")
     )
     publish(snapshot, table, root, checks=[non_empty()])
     return spark.table(table)
 
 
-def fold_history(payloads: DataFrame, table: str, table_root: str, load_time: _dt.datetime) -> str:
-    """Merge the loaded days of ``payloads`` into the history table and publish it.
+def fold_history(valid: DataFrame, table: str, table_root: str, load_time: _dt.datetime) -> str:
+    """Merge the loaded days of usable payloads into the history table and publish it.
 
     Per (location_id, date) the day from the newest payload wins, whether it
     was loaded before or arrives now; every row is stamped with ``load_time``.
     """
-    spark = payloads.sparkSession
+    spark = valid.sparkSession
     columns = [*FORECAST_COLUMNS, *VERSION_COLUMNS]
-    new_days = flatten_days(valid_payloads(payloads), SKIP_DAYS).select(*columns)
+    new_days = flatten_days(valid, SKIP_DAYS).select(*columns)
     old_days = spark.table(table).select(*columns)
     merged = newest_day_per_location(old_days.unionByName(new_days))
     stamped = merged.select(*FORECAST_COLUMNS, ntz_literal(load_time).alias("created_at"), *VERSION_COLUMNS)
@@ -173,9 +187,9 @@ def forecast_history_upsert(
     ws = workspace_for(spark, "forecast_history_upsert", workspace)
     table, root = ws.table("weather_forecast_history"), ws.table_root("weather_forecast_history")
     create_table(spark, table, WEATHER_HISTORY_DDL, root)
-    payloads = _payloads(spark, tables_dir)
-    quarantine_rejected(payloads, ws)
-    fold_history(payloads, table, root, load_time)
+    parsed = stage_parsed(_payloads(spark, tables_dir), ws)
+    quarantine_rejected(parsed, ws)
+    fold_history(usable(parsed), table, root, load_time)
     return spark.table(table).select(*FORECAST_COLUMNS, "created_at")
 
 

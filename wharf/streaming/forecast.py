@@ -21,8 +21,9 @@ from wharf.operators.forecast import (
     flatten_days,
     latest_payload_per_location,
     newest_day_per_location,
-    rejected_payloads,
-    valid_payloads,
+    parse_payloads,
+    rejected,
+    usable,
 )
 from wharf.operators.loads import create_table, publish
 
@@ -44,9 +45,9 @@ def read_payload_stream(spark: SparkSession, landing_dir: str, max_files_per_tri
     return reader.parquet(landing_dir)
 
 
-def _quarantine(batch: DataFrame, quarantine_dir: str, batch_id: int) -> None:
+def _quarantine(parsed: DataFrame, quarantine_dir: str, batch_id: int) -> None:
     # "ignore" keeps a replayed batch from writing its rejects twice.
-    rejected_payloads(batch).write.mode("ignore").parquet(f"{quarantine_dir}/batch={batch_id}")
+    rejected(parsed).write.mode("ignore").parquet(f"{quarantine_dir}/batch={batch_id}")
 
 
 def _days_with_version(valid: DataFrame) -> DataFrame:
@@ -55,20 +56,20 @@ def _days_with_version(valid: DataFrame) -> DataFrame:
     )
 
 
-def upsert_batch(batch: DataFrame, table: str, table_root: str) -> None:
-    """Fold one batch of payloads into the keyed table: newest payload per location and date."""
-    spark = batch.sparkSession
-    new_days = _days_with_version(valid_payloads(batch))
+def upsert_batch(valid: DataFrame, table: str, table_root: str) -> None:
+    """Fold one batch of usable payloads into the keyed table: newest payload per location and date."""
+    spark = valid.sparkSession
+    new_days = _days_with_version(valid)
     old_days = spark.table(table).select(*TARGET_COLUMNS)
     both = old_days.unionByName(new_days).withColumnRenamed("created_at", "fetched_at")
     merged = newest_day_per_location(both).withColumnRenamed("fetched_at", "created_at")
     publish(merged.select(*TARGET_COLUMNS), table, table_root)
 
 
-def refresh_batch(batch: DataFrame, table: str, table_root: str) -> None:
-    """Keep, per location, only the days of the newest payload seen so far."""
-    spark = batch.sparkSession
-    new_days = _days_with_version(latest_payload_per_location(valid_payloads(batch)))
+def refresh_batch(valid: DataFrame, table: str, table_root: str) -> None:
+    """Keep, per location, only the days of the newest usable payload seen so far."""
+    spark = valid.sparkSession
+    new_days = _days_with_version(latest_payload_per_location(valid))
     old_days = spark.table(table).select(*TARGET_COLUMNS)
     newest = Window.partitionBy("location_id").orderBy(F.col("created_at").desc(), F.col("payload_id").desc())
     ranked = old_days.unionByName(new_days).withColumn("__rank", F.dense_rank().over(newest))
@@ -90,8 +91,13 @@ def _start(
     create_table(spark, table, STREAM_TARGET_DDL, table_root)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        _quarantine(batch, quarantine_dir, batch_id)
-        apply(batch, table, table_root)
+        # The batch is parsed once and reused by the quarantine and the merge.
+        parsed = parse_payloads(batch, keep_rejected_body=True).persist()
+        try:
+            _quarantine(parsed, quarantine_dir, batch_id)
+            apply(usable(parsed), table, table_root)
+        finally:
+            parsed.unpersist()
 
     return (
         read_payload_stream(spark, landing_dir, max_files_per_trigger)
