@@ -163,3 +163,43 @@ def test_check_failed_is_raised(spark):
     with pytest.raises(CheckFailed):
         publish(df, ws.table("ng"), ws.table_root("ng"), checks=[max_chars("name", 32)])
     assert not spark.catalog.tableExists(ws.table("ng"))
+
+
+def test_bucketed_upsert_matches_general_and_skips_target_shuffle(spark, sf001):
+    from wharf.operators.loads import bucket_spec, upsert
+    from wharf.operators.nps import newest_version
+
+    order = [F.col("score").desc_nulls_last()]
+    ws = new_workspace(spark, "bucketed")
+    table, root = ws.table("nps"), ws.table_root("nps")
+    publish(newest_version(jobs._loaded(spark, sf001)), table, root, buckets=(8, ["id"]))
+    assert bucket_spec(spark, table) == (8, ["id"])
+    src = jobs._source(spark, sf001)
+    days = [("2021-10-01", "2021-10-10"), ("2021-10-05", "2021-12-31"), ("2021-01-01", "2022-12-31")]
+    from wharf.functions.dates import on_days
+
+    for first, last in days:
+        upsert(src.where(on_days("created_at", first, last)), table, root, ["id"], "created_at", order)
+    upsert(src, table, root, ["id"], "created_at", order)
+    assert bucket_spec(spark, table) == (8, ["id"])
+    general = merge_latest(jobs._loaded(spark, sf001), src, ["id"], "created_at", order)
+    assert sorted(tuple(r) for r in spark.table(table).collect()) == sorted(tuple(r) for r in general.collect())
+
+    from wharf.operators.loads import merge_into_unique
+
+    plan = merge_into_unique(spark.table(table), src, ["id"], "created_at", order, 8)._jdf.queryExecution()
+    text = plan.executedPlan().toString()
+    target_scan = [line for line in text.split("\n") if "Bucketed: true" in line]
+    assert target_scan, text
+    # Exactly one shuffle: the batch's repartition into the target's buckets.
+    assert text.count("Exchange hashpartitioning") == 1, text
+
+
+def test_merge_into_unique_version_rules(spark):
+    from wharf.operators.loads import merge_into_unique
+
+    target = _nps(spark, [(1, T(2021, 1, 2), 5), (2, T(2021, 1, 2), 5), (3, None, 5), (4, T(2021, 1, 1), 5)])
+    batch = _nps(spark, [(1, T(2021, 1, 1), 9), (2, T(2021, 1, 2), 9), (3, None, 9), (4, None, 9), (5, None, 9),
+                         (5, T(2020, 1, 1), 1)])
+    got = {r.id: r.score for r in merge_into_unique(target, batch, ["id"], "created_at", [F.col("score").desc_nulls_last()]).collect()}
+    assert got == {1: 5, 2: 9, 3: 9, 4: 5, 5: 1}

@@ -10,6 +10,12 @@ never removed by these functions; retention is the operator's choice.
 
 Appends add files to the current version folder, since an append is meant
 to cost only the batch, not a rewrite of the table.
+
+Upsert targets may be *bucketed* by their key and hold one row per key.
+Then an upsert reads the target bucket by bucket and joins it with the
+batch (reduced to its newest row per key and shuffled into the same
+buckets), so the target, the large side, is never shuffled; only the batch
+is. Unbucketed targets are merged with a union and a top-1 per key.
 """
 
 from __future__ import annotations
@@ -22,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wharf.operators.latest import latest_per_key
-from wharf.storage import new_version_dir
+from wharf.storage import new_version_dir, unique_name
 
 _FROM_BATCH = "__from_batch"
 
@@ -97,25 +103,66 @@ def create_table(
     return True
 
 
+def bucket_spec(spark: SparkSession, table: str) -> tuple[int, list[str]] | None:
+    """``(number of buckets, bucket columns)`` of a bucketed table, else None."""
+    info = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    if "Num Buckets" not in info:
+        return None
+    columns = [c.strip().strip("`") for c in info["Bucket Columns"].strip("[]").split(",") if c.strip()]
+    return int(info["Num Buckets"]), columns
+
+
+def _database_of(spark: SparkSession, table: str) -> str:
+    return table.rsplit(".", 1)[0] if "." in table else spark.catalog.currentDatabase()
+
+
+def _write_version(df: DataFrame, table: str, version: str, buckets: tuple[int, list[str]] | None) -> None:
+    if buckets is None:
+        df.write.parquet(version)
+        return
+    # Bucketed files are written through a scratch catalog entry pointing at the
+    # new version folder; dropping that external entry leaves the files in place.
+    spark = df.sparkSession
+    scratch = f"{_database_of(spark, table)}.{unique_name('staging').replace('-', '_').lower()}"
+    df.write.bucketBy(buckets[0], *buckets[1]).option("path", version).saveAsTable(scratch)
+    spark.sql(f"DROP TABLE {scratch}")
+
+
 def publish(
     df: DataFrame,
     table: str,
     table_root: str,
     checks: Sequence[Check] = (),
+    buckets: tuple[int, Sequence[str]] | None = None,
 ) -> str:
     """Write ``df`` as a new version of ``table``, check it, then switch readers to it.
 
     Returns the new version folder. On a failed write or check the table
-    keeps its previous location and rows, and the error is raised.
+    keeps its previous location and rows, and the error is raised. An
+    existing table keeps its own layout; ``buckets`` (count, columns) lays
+    out a table created by this call.
     """
     spark = df.sparkSession
+    exists = table_exists(spark, table)
+    spec = bucket_spec(spark, table) if exists else (
+        (int(buckets[0]), list(buckets[1])) if buckets is not None else None
+    )
     version = new_version_dir(table_root)
-    df.write.parquet(version)
+    if spec is not None and not exists:
+        # One file per bucket; merges into an existing bucketed table are already aligned.
+        df = df.repartition(spec[0], *spec[1])
+    _write_version(df, table, version, spec)
     written = spark.read.schema(df.schema).parquet(version)
     run_checks(written, checks)
-    if table_exists(spark, table):
+    if exists:
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
         spark.sql(f"REFRESH TABLE {table}")
+    elif spec is not None:
+        keys = ", ".join(f"`{c}`" for c in spec[1])
+        spark.sql(
+            f"CREATE TABLE {table} ({schema_ddl(df.schema)}) USING parquet "
+            f"CLUSTERED BY ({keys}) INTO {spec[0]} BUCKETS LOCATION '{version}'"
+        )
     else:
         spark.catalog.createTable(table, path=version, source="parquet", schema=df.schema)
     return version
@@ -161,6 +208,41 @@ def merge_latest(
     return latest_per_key(both, keys, order).drop(_FROM_BATCH)
 
 
+def merge_into_unique(
+    target: DataFrame,
+    batch: DataFrame,
+    keys: Sequence[str],
+    version: str,
+    tie_breaks: Sequence[Column] = (),
+    partitions: int | None = None,
+) -> DataFrame:
+    """``merge_latest`` for a target that holds one row per key, as a full outer join.
+
+    The batch is first reduced to its newest row per key, in ``partitions``
+    hash partitions of the key (the target's bucket count), so a target
+    bucketed by the key joins without being shuffled. Per key the batch row
+    wins unless the target row has a strictly newer version (NULL lowest).
+    """
+    columns = target.columns
+    values = [c for c in columns if c not in keys]
+    reduced = batch.select(*columns)
+    if partitions:
+        reduced = reduced.repartition(partitions, *keys)
+    newest = latest_per_key(reduced, keys, [F.col(version).desc_nulls_last(), *tie_breaks])
+    b = newest.select(*keys, *[F.col(c).alias(f"__b_{c}") for c in values], F.lit(True).alias("__b"))
+    t = target.select(*columns, F.lit(True).alias("__t"))
+    joined = t.join(b, list(keys), "full_outer")
+    bv, tv = F.col(f"__b_{version}"), F.col(version)
+    newer_or_equal = (bv.isNotNull() & (tv.isNull() | (bv >= tv))) | (bv.isNull() & tv.isNull())
+    take_batch = F.col("__b").isNotNull() & (F.col("__t").isNull() | newer_or_equal)
+    return joined.select(
+        *[
+            c if c in keys else F.when(take_batch, F.col(f"__b_{c}")).otherwise(F.col(c)).alias(c)
+            for c in columns
+        ]
+    )
+
+
 def upsert(
     batch: DataFrame,
     table: str,
@@ -170,10 +252,19 @@ def upsert(
     tie_breaks: Sequence[Column] = (),
     checks: Sequence[Check] = (),
 ) -> str:
-    """Merge ``batch`` into ``table`` by key, newest version winning, and publish the result."""
+    """Merge ``batch`` into ``table`` by key, newest version winning, and publish the result.
+
+    A target bucketed by ``keys`` is merged with ``merge_into_unique`` and
+    stays bucketed; any other target with ``merge_latest``.
+    """
     spark = batch.sparkSession
     target = spark.table(table)
-    return publish(merge_latest(target, batch, keys, version, tie_breaks), table, table_root, checks)
+    spec = bucket_spec(spark, table)
+    if spec is not None and sorted(spec[1]) == sorted(keys):
+        merged = merge_into_unique(target, batch, keys, version, tie_breaks, spec[0])
+    else:
+        merged = merge_latest(target, batch, keys, version, tie_breaks)
+    return publish(merged, table, table_root, checks)
 
 
 def table_from_query(

@@ -31,7 +31,7 @@ from wharf.operators.loads import (
     table_from_query as replace_from_query,
     upsert,
 )
-from wharf.operators.nps import NPS_COLUMNS
+from wharf.operators.nps import NPS_COLUMNS, newest_version
 from wharf.plans.workspace import Workspace, workspace_for
 from wharf.sources.stage import read_stage, write_stage
 from wharf.sources.tables import read_table
@@ -41,6 +41,8 @@ NPS_SUMMARY_DDL = "positive FLOAT, negative FLOAT, nps INT"
 DEFAULT_LOAD_TIME = _dt.datetime(2022, 1, 1)
 BATCH_FIRST_DAY, BATCH_LAST_DAY = "2021-10-01", "2021-10-07"
 STAGE_FILES = 8  # a stage export is spread over at least this many part files
+# Buckets of the recurring upsert target; size so one bucket holds a few hundred MB.
+NPS_BUCKETS = 16
 
 
 def _tie_breaks():
@@ -55,10 +57,20 @@ def _loaded(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "nps_loaded", list(NPS_COLUMNS))
 
 
-def _start_target(spark: SparkSession, tables_dir: str, ws: Workspace, name: str = "nps") -> str:
-    """Publish ``nps_loaded`` as the target's first version; return the table name."""
+def _start_target(
+    spark: SparkSession, tables_dir: str, ws: Workspace, name: str = "nps", buckets: int | None = None
+) -> str:
+    """Publish ``nps_loaded`` as the target's first version; return the table name.
+
+    With ``buckets`` the target is laid out for repeated upserts: bucketed by
+    ``id`` and holding each id's newest row, which is the row any upsert
+    would keep of the copy's repeats.
+    """
     table = ws.table(name)
-    publish(_loaded(spark, tables_dir), table, ws.table_root(name))
+    if buckets:
+        publish(newest_version(_loaded(spark, tables_dir)), table, ws.table_root(name), buckets=(buckets, ["id"]))
+    else:
+        publish(_loaded(spark, tables_dir), table, ws.table_root(name))
     return table
 
 
@@ -168,7 +180,7 @@ def nps_replicate_day_upsert(
 ) -> DataFrame:
     """Extract production rows of one day, stage them, and upsert them into the target by id."""
     ws = workspace_for(spark, "nps_replicate_day_upsert", workspace)
-    table = _start_target(spark, tables_dir, ws)
+    table = _start_target(spark, tables_dir, ws, buckets=NPS_BUCKETS)
     batch = through_stage(_source(spark, tables_dir).where(on_days("created_at", day)), ws)
     upsert(batch, table, ws.table_root("nps"), ["id"], "created_at", _tie_breaks())
     return spark.table(table)
@@ -189,7 +201,7 @@ def nps_backfill_range(
 ) -> DataFrame:
     """Upsert production rows of days ``first`` to ``last`` in one load, as the daily job would."""
     ws = workspace_for(spark, "nps_backfill_range", workspace)
-    table = _start_target(spark, tables_dir, ws)
+    table = _start_target(spark, tables_dir, ws, buckets=NPS_BUCKETS)
     batch = through_stage(_source(spark, tables_dir).where(on_days("created_at", first, last)), ws)
     upsert(batch, table, ws.table_root("nps"), ["id"], "created_at", _tie_breaks())
     return spark.table(table)
