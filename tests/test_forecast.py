@@ -22,6 +22,7 @@ CASES = [
     (jobs.forecast_snapshot_refresh, jobs.FORECAST_SNAPSHOT_REFRESH_SQL),
     (jobs.forecast_history_upsert, jobs.FORECAST_HISTORY_UPSERT_SQL),
     (jobs.forecast_revision_spread, jobs.FORECAST_REVISION_SPREAD_SQL),
+    (jobs.forecast_accuracy, jobs.FORECAST_ACCURACY_SQL),
 ]
 
 

@@ -16,6 +16,7 @@ ORACLE_CASES = [
     (plans.monthly_active_users_by_channel, plans.MONTHLY_ACTIVE_USERS_BY_CHANNEL_SQL, True),
     (plans.monthly_active_users_null_safe, plans.MONTHLY_ACTIVE_USERS_NULL_SAFE_SQL, True),
     (plans.daily_active_users, plans.DAILY_ACTIVE_USERS_SQL, False),
+    (plans.weekly_active_users, plans.WEEKLY_ACTIVE_USERS_SQL, False),
     (plans.sessions_by_channel_monthly, plans.SESSIONS_BY_CHANNEL_MONTHLY_SQL, False),
     (plans.session_join, plans.SESSION_JOIN_SQL, False),
     (plans.session_join_null_safe, plans.SESSION_JOIN_NULL_SAFE_SQL, False),

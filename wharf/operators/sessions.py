@@ -31,20 +31,22 @@ APPROX_RSD = 0.01
 
 
 def period_column(period: str, ts: str = "ts") -> Column:
-    """The grouping key of a session start: first day of its 'month', or its calendar 'day'.
+    """The grouping key of a session start: first day of its 'month', Monday of its 'week', or its 'day'.
 
     Months group on a DATE, a 4-byte key, and only the aggregated rows are
     turned into 'YYYY-MM' text (see ``period_label``).
     """
     if period == "month":
         return F.trunc(calendar_day(ts), "month")
+    if period == "week":
+        return F.trunc(calendar_day(ts), "week")
     if period == "day":
         return calendar_day(ts)
     raise ValueError(f"unknown period {period!r}")
 
 
 def period_label(period: str, key: str = "date") -> Column:
-    """The reported value of a grouping key: 'YYYY-MM' text for months, the DATE for days."""
+    """The reported value of a grouping key: 'YYYY-MM' text for months, the DATE otherwise."""
     return (month_label(key) if period == "month" else F.col(key)).alias(key)
 
 

@@ -23,6 +23,7 @@ from wharf.functions.records import join_record, split_record
 from wharf.operators.conform import conform
 from wharf.operators.forecast import (
     FORECAST_COLUMNS,
+    accuracy_by_lead,
     PAYLOAD_COLUMNS,
     SKIP_DAYS,
     flatten_days,
@@ -198,6 +199,11 @@ def forecast_revision_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revision_spread(_days(_payloads(spark, tables_dir)))
 
 
+def forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far forecasts were from each date's final forecast, by days of lead time."""
+    return accuracy_by_lead(_days(_payloads(spark, tables_dir)))
+
+
 # Plain SQL for the tests. Statuses and loaded days of every distinct payload.
 _PAYLOAD_CTES = """
 p AS (SELECT DISTINCT payload_id, location_id, fetched_at, body FROM forecast_payloads),
@@ -282,3 +288,14 @@ SELECT location_id, date, COUNT(*)::BIGINT AS forecasts, MIN(fetched_at) AS firs
   arg_max(temp, (fetched_at, payload_id)) AS final_temp
 FROM days GROUP BY location_id, date
 """
+
+FORECAST_ACCURACY_SQL = f"""
+WITH {_PAYLOAD_CTES},
+e AS (
+  SELECT date - CAST(fetched_at AS DATE) AS lead_days,
+    abs(temp - FIRST_VALUE(temp) OVER (PARTITION BY location_id, date ORDER BY fetched_at DESC, payload_id DESC)) AS abs_error
+  FROM days)
+SELECT CAST(lead_days AS INTEGER) AS lead_days, COUNT(*)::BIGINT AS forecasts, AVG(abs_error) AS mean_abs_error,
+  MAX(abs_error) AS max_abs_error
+FROM e GROUP BY 1
+"""
