@@ -26,8 +26,9 @@ from wharf.functions.dates import calendar_day, month_label
 SESSION_COLUMNS = ("userid", "sessionid", "channel")
 TIME_COLUMNS = ("sessionid", "ts")
 
-# Relative standard deviation for approximate distinct counts (HyperLogLog++).
-APPROX_RSD = 0.01
+# Relative standard deviation asked of HyperLogLog++ (4096 registers, about 3 KB per
+# sketch): estimates land within 5% at over three standard deviations.
+APPROX_RSD = 0.02
 
 
 def period_column(period: str, ts: str = "ts") -> Column:
