@@ -12,7 +12,7 @@ and the greater landing id breaks ties, whatever order payloads arrive in.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wharf.functions.dates import epoch_seconds_to_local_date, epoch_seconds_to_utc_date
@@ -138,17 +138,18 @@ def accuracy_by_lead(days: DataFrame) -> DataFrame:
     """Forecast error against the final forecast of each date, by lead time in days.
 
     ``days`` must hold one row per (payload_id, position). The final
-    forecast of a (location_id, date) is the newest payload's; one window
-    over that key finds it, with no join. ``lead_days`` is the date minus
-    the fetch day. Returns ``lead_days, forecasts, mean_abs_error,
-    max_abs_error``.
+    forecast of a (location_id, date) is the newest payload's, found with
+    the partial top-1 and joined back on the key; one row per key on that
+    side means a busy key never multiplies rows, and AQE can split it.
+    ``lead_days`` is the date minus the fetch day. Returns ``lead_days,
+    forecasts, mean_abs_error, max_abs_error``.
     """
-    newest = Window.partitionBy("location_id", "date").orderBy(*newest_payload_first())
-    with_final = days.select(
+    final = newest_day_per_location(days).select("location_id", "date", F.col("temp").alias("final_temp"))
+    errors = days.join(final, ["location_id", "date"]).select(
         F.datediff("date", F.to_date("fetched_at")).alias("lead_days"),
-        F.abs(F.col("temp") - F.first("temp").over(newest)).alias("abs_error"),
+        F.abs(F.col("temp") - F.col("final_temp")).alias("abs_error"),
     )
-    return with_final.groupBy("lead_days").agg(
+    return errors.groupBy("lead_days").agg(
         F.count(F.lit(1)).alias("forecasts"),
         F.avg("abs_error").alias("mean_abs_error"),
         F.max("abs_error").alias("max_abs_error"),
