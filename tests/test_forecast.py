@@ -149,3 +149,17 @@ def test_no_python_udfs_in_plans(spark, sf001):
         plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert F is not None
+
+
+def test_json_file_reader_keeps_bad_lines(spark, tmp_path):
+    from wharf.functions.forecast import CORRUPT_FIELD, payload_status
+    from wharf.sources.files import read_forecast_json
+
+    # Made-up landed responses: one usable, one API error, one cut short.
+    good = json.dumps({"lat": 1.0, "daily": [_day(1638327600, 1.0, -2.0, 3.0)]})
+    (tmp_path / "a.json").write_text("\n".join([good, '{"cod": 401}', '{"daily": [{"dt": 16']) + "\n")
+    df = read_forecast_json(spark, str(tmp_path))
+    rows = df.select(F.coalesce(F.size("daily"), F.lit(-1)).alias("n"), F.col(CORRUPT_FIELD).isNotNull().alias("bad")).collect()
+    assert sorted((r.n, r.bad) for r in rows) == [(-1, False), (-1, True), (1, False)]
+    statuses = df.select(payload_status(F.struct("daily", CORRUPT_FIELD), F.coalesce(F.col(CORRUPT_FIELD), F.lit("{}"))).alias("s"))
+    assert sorted(r.s for r in statuses.collect()) == ["error", "malformed", "ok"]

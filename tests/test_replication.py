@@ -203,3 +203,53 @@ def test_merge_into_unique_version_rules(spark):
                          (5, T(2020, 1, 1), 1)])
     got = {r.id: r.score for r in merge_into_unique(target, batch, ["id"], "created_at", [F.col("score").desc_nulls_last()]).collect()}
     assert got == {1: 5, 2: 9, 3: 9, 4: 5, 5: 1}
+
+
+def test_upsert_independent_of_partitioning(spark, sf0001):
+    order = [F.col("score").desc_nulls_last()]
+    src, loaded = jobs._source(spark, sf0001), jobs._loaded(spark, sf0001)
+    results = []
+    for n in ("3", "8", "17"):
+        spark.conf.set("spark.sql.shuffle.partitions", n)
+        try:
+            merged = merge_latest(loaded.repartition(int(n)), src.repartition(5), ["id"], "created_at", order)
+            results.append(sorted(tuple(r) for r in merged.collect()))
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert results[0] == results[1] == results[2]
+
+
+def _brute_force_merge(target, batch):
+    """Newest row per id in plain Python: version (NULL lowest), then batch, then score (NULL last)."""
+    best = {}
+    for src_rank, rows in ((0, target), (1, batch)):
+        for row in rows:
+            i, ts, score = row
+            key = (ts is not None, ts or T.min, src_rank, score is not None, score if score is not None else 0)
+            if i not in best or key > best[i][0]:
+                best[i] = (key, row)
+    return sorted(row for _, row in best.values())
+
+
+def test_merge_matches_brute_force(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+    from wharf.operators.loads import merge_into_unique
+    from wharf.operators.nps import newest_version
+
+    times = st.one_of(st.none(), st.sampled_from([T(2021, 1, 1), T(2021, 1, 2), T(2021, 1, 3)]))
+    scores = st.one_of(st.none(), st.integers(-1, 11))
+    rows = st.lists(st.tuples(st.integers(1, 6), times, scores), max_size=12)
+    order = [F.col("score").desc_nulls_last()]
+
+    @settings(max_examples=15, deadline=None)
+    @given(rows, rows)
+    def check(target, batch):
+        expected = _brute_force_merge(target, batch)
+        got = merge_latest(_nps(spark, target), _nps(spark, batch), ["id"], "created_at", order).collect()
+        assert sorted(tuple(r) for r in got) == expected
+        unique = newest_version(_nps(spark, target))
+        joined = merge_into_unique(unique, _nps(spark, batch), ["id"], "created_at", order).collect()
+        assert sorted(tuple(r) for r in joined) == expected
+
+    check()
