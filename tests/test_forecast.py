@@ -148,7 +148,6 @@ def test_no_python_udfs_in_plans(spark, sf001):
     for job, _ in CASES[1:3] + CASES[6:]:
         plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert F is not None
 
 
 def test_json_file_reader_keeps_bad_lines(spark, tmp_path):
@@ -163,3 +162,14 @@ def test_json_file_reader_keeps_bad_lines(spark, tmp_path):
     assert sorted((r.n, r.bad) for r in rows) == [(-1, False), (-1, True), (1, False)]
     statuses = df.select(payload_status(F.struct("daily", CORRUPT_FIELD), F.coalesce(F.col(CORRUPT_FIELD), F.lit("{}"))).alias("s"))
     assert sorted(r.s for r in statuses.collect()) == ["error", "malformed", "ok"]
+
+
+def test_record_keeps_field_positions_with_nulls(spark):
+    from wharf.functions.records import join_record
+
+    df = spark.createDataFrame([(dt.date(2021, 12, 1), None, -2.0, 3.5)], "d DATE, t DOUBLE, lo DOUBLE, hi DOUBLE")
+    record = df.select(join_record(F.col("d"), F.col("t"), F.col("lo"), F.col("hi")).alias("record"))
+    assert record.first()[0] == "2021/12/01,,-2.0,3.5"
+    from wharf.functions.records import split_record
+
+    assert tuple(record.select(*split_record("record")).first()) == (dt.date(2021, 12, 1), None, -2.0, 3.5)

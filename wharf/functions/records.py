@@ -1,9 +1,10 @@
 """Comma-joined text records and their typed fields.
 
 Forecast days travel between stages as ``date,temp,min_temp,max_temp`` text,
-the date as 'yyyy/MM/dd'. Joining uses ``concat_ws`` over fields that are
-never NULL for valid days; splitting checks the field count and fails the
-job on a record that does not have exactly four fields or does not cast.
+the date as 'yyyy/MM/dd'. Joining uses ``to_csv``, so a NULL field becomes an
+empty field and never shifts the fields after it; splitting checks the field
+count and fails the job on a record that does not have exactly four fields
+or does not cast.
 """
 
 from __future__ import annotations
@@ -23,13 +24,13 @@ def number_text(c: Column) -> Column:
 
 def join_record(date: Column, temp: Column, min_temp: Column, max_temp: Column) -> Column:
     """``yyyy/MM/dd,temp,min,max`` text for one forecast day."""
-    return F.concat_ws(
-        ",",
-        F.date_format(date, RECORD_DATE_FORMAT),
-        number_text(temp),
-        number_text(min_temp),
-        number_text(max_temp),
+    fields = F.struct(
+        F.date_format(date, RECORD_DATE_FORMAT).alias("date"),
+        number_text(temp).alias("temp"),
+        number_text(min_temp).alias("min_temp"),
+        number_text(max_temp).alias("max_temp"),
     )
+    return F.to_csv(fields)
 
 
 def split_record(record: str | Column = "record") -> list[Column]:
@@ -44,9 +45,10 @@ def split_record(record: str | Column = "record") -> list[Column]:
         F.assert_true(F.size(parts) == len(RECORD_FIELDS), F.lit("forecast record needs exactly four fields")).isNull(),
         parts,
     )
+    field = [F.nullif(checked[i], F.lit("")) for i in range(len(RECORD_FIELDS))]  # empty field: NULL
     return [
-        F.to_date(checked[0], RECORD_DATE_FORMAT).alias("date"),
-        checked[1].cast("double").alias("temp"),
-        checked[2].cast("double").alias("min_temp"),
-        checked[3].cast("double").alias("max_temp"),
+        F.to_date(field[0], RECORD_DATE_FORMAT).alias("date"),
+        field[1].cast("double").alias("temp"),
+        field[2].cast("double").alias("min_temp"),
+        field[3].cast("double").alias("max_temp"),
     ]
