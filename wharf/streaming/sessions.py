@@ -2,10 +2,15 @@
 
 Start records are joined to the fixed session table as they land (a
 stream-static join), reduced to distinct ``(month, userid)`` pairs held in
-the checkpointed state store, and counted per month. No watermark is set:
-a record two weeks late still counts in its own month, at the cost of state
-that grows with the number of distinct user-months. After each batch the
+the checkpointed state store, and counted per month. After each batch the
 complete, small result is published as the report table.
+
+By default no watermark is set: a record of any lateness still counts in
+its own month, and the state grows with the number of distinct user-months
+(a RocksDB state store suits that). With ``late_limit`` (for example
+``"45 days"``) the watermark trails the newest month seen by that much:
+de-duplication state of older months is dropped and their records, arriving
+later still, are ignored.
 """
 
 from __future__ import annotations
@@ -28,6 +33,7 @@ def start_mau_stream(
     table: str,
     table_root: str,
     max_files_per_trigger: int | None = None,
+    late_limit: str | None = None,
 ) -> StreamingQuery:
     """Count distinct users per month over all landed start records, then stop."""
     reader = spark.readStream.schema(TIME_LANDING_SCHEMA)
@@ -36,7 +42,17 @@ def start_mau_stream(
     times = reader.parquet(landing_dir).where(F.col("sessionid").isNotNull())
     users = sessions.select("sessionid", "userid").where(F.col("sessionid").isNotNull())
     pairs = times.join(users, "sessionid", "inner").select(period_column("month").alias("date"), "userid")
-    counts = pairs.dropDuplicates(["date", "userid"]).groupBy("date").agg(F.count("userid").alias("user_count"))
+    if late_limit is None:
+        distinct_pairs = pairs.dropDuplicates(["date", "userid"])
+    else:
+        # Watermarks need an instant; the month's first day at 00:00 UTC, from epoch days, needs no zone.
+        month_start = F.timestamp_seconds(F.unix_date("date").cast("bigint") * 86400)
+        distinct_pairs = (
+            pairs.withColumn("__month_start", month_start)
+            .withWatermark("__month_start", late_limit)
+            .dropDuplicates(["date", "userid", "__month_start"])
+        )
+    counts = distinct_pairs.groupBy("date").agg(F.count("userid").alias("user_count"))
 
     def each_batch(result: DataFrame, batch_id: int) -> None:
         publish(result.select(period_label("month"), "user_count"), table, table_root)
