@@ -167,26 +167,28 @@ def join_quality(sessions: DataFrame, times: DataFrame) -> DataFrame:
         repeated_rows=F.coalesce(F.col("repeats"), zero),
     )
 
+    # Two or more distinct non-NULL values exactly when the least and greatest differ,
+    # which one partially aggregated shuffle per table finds, without a distinct count.
     users = (
-        s_copies.where(F.col("sessionid").isNotNull())
+        s.where(F.col("sessionid").isNotNull())
         .groupBy("sessionid")
-        .agg(F.count_distinct("userid").alias("n_users"))
+        .agg((F.min("userid") < F.max("userid")).alias("many_users"), F.lit(True).alias("in_s"))
     )
     starts = (
-        t_copies.where(F.col("sessionid").isNotNull())
+        t.where(F.col("sessionid").isNotNull())
         .groupBy("sessionid")
-        .agg(F.count_distinct("ts").alias("n_times"))
+        .agg((F.min("ts") < F.max("ts")).alias("many_times"), F.lit(True).alias("in_t"))
     )
     ids = users.join(starts, "sessionid", "full_outer")
-    in_s = F.col("n_users").isNotNull()
-    in_t = F.col("n_times").isNotNull()
+    in_s = F.col("in_s").isNotNull()
+    in_t = F.col("in_t").isNotNull()
     id_stats = part(
         ids.agg(
             F.count_if(in_s & in_t).alias("matched"),
             F.count_if(in_s & ~in_t).alias("without_time"),
             F.count_if(~in_s & in_t).alias("without_user"),
-            F.count_if(F.col("n_users") >= 2).alias("many_users"),
-            F.count_if(F.col("n_times") >= 2).alias("many_times"),
+            F.count_if(F.coalesce(F.col("many_users"), F.lit(False))).alias("many_users"),
+            F.count_if(F.coalesce(F.col("many_times"), F.lit(False))).alias("many_times"),
         ),
         matched=F.col("matched"),
         without_time=F.col("without_time"),
