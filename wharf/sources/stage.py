@@ -32,6 +32,13 @@ STAGE_OPTIONS = {
 }
 
 
+def _partitions(df: DataFrame) -> int:
+    try:
+        return df.rdd.getNumPartitions()
+    except Exception:  # no RDD view of this DataFrame: spread it regardless
+        return 0
+
+
 def write_stage(df: DataFrame, stage_root: str, min_files: int | None = None) -> str:
     """Export ``df`` as CSV into a fresh folder under ``stage_root``; return the folder.
 
@@ -39,7 +46,7 @@ def write_stage(df: DataFrame, stage_root: str, min_files: int | None = None) ->
     DataFrame with fewer partitions over that many files, since a
     multi-line CSV file is read by a single task.
     """
-    if min_files and df.rdd.getNumPartitions() < min_files:
+    if min_files and _partitions(df) < min_files:
         df = df.repartition(min_files)
     folder = f"{stage_root.rstrip('/')}/{unique_name('stage')}"
     df.write.options(**STAGE_OPTIONS).csv(folder)

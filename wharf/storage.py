@@ -27,7 +27,10 @@ def shared_root(spark: SparkSession) -> str:
     ``spark.checkpoint.dir`` setting, or else the session's warehouse folder
     (``spark.sql.warehouse.dir``), where Spark itself keeps managed tables.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    try:
+        root = spark.sparkContext.getCheckpointDir()
+    except Exception:  # sessions without a local SparkContext only carry the setting
+        root = None
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
