@@ -131,3 +131,11 @@ def test_result_independent_of_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert a == b
+
+
+def test_command_line_writes_a_job_result(spark, sf0001, tmp_path):
+    from wharf.__main__ import main
+
+    out = str(tmp_path / "mau")
+    assert main(["monthly_active_users", sf0001, out]) == 0
+    assert spark.read.parquet(out).count() == plans.monthly_active_users(spark, sf0001).count()
