@@ -1,7 +1,7 @@
 """Run one job from the command line and write its result as Parquet.
 
-    spark-submit --master yarn -m wharf JOB TABLES_DIR OUTPUT_DIR
-    python -m wharf monthly_active_users /data/raw /data/reports/mau-2022-01
+    python -m wharf JOB TABLES_DIR OUTPUT_DIR
+    spark-submit --py-files wharf.zip wharf/__main__.py JOB TABLES_DIR OUTPUT_DIR
 
 ``TABLES_DIR`` holds the raw tables as Parquet; ``OUTPUT_DIR`` must not
 exist yet. Loading jobs also leave their published tables in a workspace
