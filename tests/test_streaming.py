@@ -146,3 +146,24 @@ def test_mau_stream_late_limit_drops_only_records_past_it(spark):
     assert results[None] == [("2021-01", 2), ("2021-02", 1), ("2021-03", 1)]
     # The watermark trails March by 40 days, so January's late record is ignored; February's is kept.
     assert results["40 days"] == [("2021-01", 1), ("2021-02", 1), ("2021-03", 1)]
+
+
+def test_mau_stream_with_session_index(spark):
+    from wharf.streaming.sessions import build_session_index
+
+    ws = new_workspace(spark, "mau_index")
+    sessions = spark.createDataFrame(
+        [(1, "s1", "web"), (1, "s1", "ads"), (2, "s2", "web"), (None, "s3", "web"), (5, None, "web")],
+        "userid BIGINT, sessionid STRING, channel STRING",
+    )
+    build_session_index(sessions, ws.table("idx"), ws.table_root("idx"), buckets=4)
+    from wharf.operators.loads import bucket_spec
+
+    assert bucket_spec(spark, ws.table("idx")) == (4, ["sessionid"])
+    table, root = ws.table("mau"), ws.table_root("mau")
+    create_table(spark, table, "date STRING, user_count BIGINT", root)
+    landing, ck = ws.folder("landing"), ws.folder("ck")
+    rows = [("s1", T(2021, 5, 1)), ("s2", T(2021, 5, 2)), ("s3", T(2021, 6, 1)), (None, T(2021, 6, 2))]
+    spark.createDataFrame(rows, "sessionid STRING, ts TIMESTAMP_NTZ").write.mode("append").parquet(landing)
+    _run(lambda: start_mau_stream(spark, landing, spark.table(ws.table("idx")), ck, table, root))
+    assert sorted(tuple(r) for r in read_published(spark, table).collect()) == [("2021-05", 2), ("2021-06", 0)]

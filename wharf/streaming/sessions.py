@@ -22,9 +22,22 @@ from pyspark.sql.streaming import StreamingQuery
 from wharf.operators.sessions import period_column, period_label
 from wharf.operators.loads import publish
 
+INDEX_BUCKETS = 16  # buckets of the session index; size so one holds a few hundred MB
+
 TIME_LANDING_SCHEMA = "sessionid STRING, ts TIMESTAMP_NTZ"
 
 
+def build_session_index(sessions: DataFrame, table: str, table_root: str, buckets: int = INDEX_BUCKETS) -> str:
+    """Publish the distinct ``(sessionid, userid)`` pairs, bucketed by ``sessionid``.
+
+    A stream joins each micro-batch with this index: the index is read
+    bucket by bucket and only the micro-batch is shuffled, instead of the
+    whole session table on every batch.
+    """
+    pairs = sessions.select("sessionid", "userid").where(F.col("sessionid").isNotNull()).distinct()
+    return publish(pairs, table, table_root, buckets=(buckets, ["sessionid"]))
+
+
 def start_mau_stream(
     spark: SparkSession,
     landing_dir: str,
@@ -35,7 +48,11 @@ def start_mau_stream(
     max_files_per_trigger: int | None = None,
     late_limit: str | None = None,
 ) -> StreamingQuery:
-    """Count distinct users per month over all landed start records, then stop."""
+    """Count distinct users per month over all landed start records, then stop.
+
+    ``sessions`` may be the raw session table or, better for large tables,
+    the session index from ``build_session_index`` read with ``spark.table``.
+    """
     reader = spark.readStream.schema(TIME_LANDING_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
