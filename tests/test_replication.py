@@ -191,8 +191,11 @@ def test_bucketed_upsert_matches_general_and_skips_target_shuffle(spark, sf001):
     text = plan.executedPlan().toString()
     target_scan = [line for line in text.split("\n") if "Bucketed: true" in line]
     assert target_scan, text
-    # Exactly one shuffle: the batch's repartition into the target's buckets.
-    assert text.count("Exchange hashpartitioning") == 1, text
+    # The join's target side is a bare bucketed scan: every shuffle in the plan is on the batch.
+    after_join = text.split("SortMergeJoin")[1]
+    target_side = after_join.split("Bucketed: true")[0]
+    assert "Exchange" not in target_side, text
+    assert 1 <= text.count("Exchange hashpartitioning") <= 2, text
 
 
 def test_merge_into_unique_version_rules(spark):

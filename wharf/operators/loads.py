@@ -218,17 +218,18 @@ def merge_into_unique(
 ) -> DataFrame:
     """``merge_latest`` for a target that holds one row per key, as a full outer join.
 
-    The batch is first reduced to its newest row per key, in ``partitions``
-    hash partitions of the key (the target's bucket count), so a target
-    bucketed by the key joins without being shuffled. Per key the batch row
-    wins unless the target row has a strictly newer version (NULL lowest).
+    The batch is first reduced to its newest row per key (a partial top-1
+    before its shuffle, so a hot key moves as one row per partition), then
+    moved into ``partitions`` hash partitions of the key (the target's bucket
+    count), so a target bucketed by the key joins without being shuffled.
+    Per key the batch row wins unless the target row has a strictly newer
+    version (NULL lowest).
     """
     columns = target.columns
     values = [c for c in columns if c not in keys]
-    reduced = batch.select(*columns)
+    newest = latest_per_key(batch.select(*columns), keys, [F.col(version).desc_nulls_last(), *tie_breaks])
     if partitions:
-        reduced = reduced.repartition(partitions, *keys)
-    newest = latest_per_key(reduced, keys, [F.col(version).desc_nulls_last(), *tie_breaks])
+        newest = newest.repartition(partitions, *keys)
     b = newest.select(*keys, *[F.col(c).alias(f"__b_{c}") for c in values], F.lit(True).alias("__b"))
     t = target.select(*columns, F.lit(True).alias("__t"))
     joined = t.join(b, list(keys), "full_outer")
