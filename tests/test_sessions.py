@@ -17,6 +17,7 @@ ORACLE_CASES = [
     (plans.monthly_active_users_null_safe, plans.MONTHLY_ACTIVE_USERS_NULL_SAFE_SQL, True),
     (plans.daily_active_users, plans.DAILY_ACTIVE_USERS_SQL, False),
     (plans.weekly_active_users, plans.WEEKLY_ACTIVE_USERS_SQL, False),
+    (plans.monthly_retention, plans.MONTHLY_RETENTION_SQL, True),
     (plans.sessions_by_channel_monthly, plans.SESSIONS_BY_CHANNEL_MONTHLY_SQL, False),
     (plans.session_join, plans.SESSION_JOIN_SQL, False),
     (plans.session_join_null_safe, plans.SESSION_JOIN_NULL_SAFE_SQL, False),
@@ -139,3 +140,12 @@ def test_command_line_writes_a_job_result(spark, sf0001, tmp_path):
     out = str(tmp_path / "mau")
     assert main(["monthly_active_users", sf0001, out]) == 0
     assert spark.read.parquet(out).count() == plans.monthly_active_users(spark, sf0001).count()
+
+
+def test_small_retention(spark):
+    from wharf.operators.sessions import retention
+
+    s, t = _small(spark)
+    got = sorted(tuple(r) for r in retention(s, t).collect())
+    # November: users 1 and 2; December: user 2 only (s4), so one of two stays.
+    assert got == [("2021-11", 2, 1, 0.5), ("2021-12", 1, 0, 0.0)]

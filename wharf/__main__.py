@@ -25,6 +25,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "monthly_active_users_approx": sessions.monthly_active_users_approx,
     "monthly_active_users_by_channel_approx": sessions.monthly_active_users_by_channel_approx,
     "weekly_active_users": sessions.weekly_active_users,
+    "monthly_retention": sessions.monthly_retention,
     "daily_active_users": sessions.daily_active_users,
     "sessions_by_channel_monthly": sessions.sessions_by_channel_monthly,
     "session_join": sessions.session_join,

@@ -106,6 +106,33 @@ def active_users(
     return counted.select(period_label(period), *by, "user_count")
 
 
+def retention(sessions: DataFrame, times: DataFrame) -> DataFrame:
+    """Per month: distinct active users and how many of them are active again the next month.
+
+    Distinct ``(month, userid)`` pairs (non-NULL users and months, matched sessions) are
+    joined with the same pairs shifted back one month, on both columns, so a
+    very active user is just one key per month. Returns ``month``,
+    ``active_users``, ``retained_next_month`` and ``retention`` (their ratio).
+    """
+    pairs = (
+        _distinct_pairs_join(sessions, times, ["userid"], period_column("month"), False)
+        .where(F.col("userid").isNotNull() & F.col("date").isNotNull())
+        .select("date", "userid")
+        .distinct()
+    )
+    again = pairs.select(F.add_months("date", -1).alias("date"), "userid", F.lit(True).alias("again"))
+    flagged = pairs.join(again, ["date", "userid"], "left")
+    counted = flagged.groupBy("date").agg(
+        F.count(F.lit(1)).alias("active_users"), F.count_if(F.col("again").isNotNull()).alias("retained_next_month")
+    )
+    return counted.select(
+        period_label("month").alias("month"),
+        "active_users",
+        "retained_next_month",
+        (F.col("retained_next_month") / F.col("active_users")).alias("retention"),
+    )
+
+
 def sessions_by_group(sessions: DataFrame, times: DataFrame, by: Sequence[str] = ("channel",)) -> DataFrame:
     """Distinct matched sessions per month and ``by`` columns, as ``sessions``."""
     pairs = _distinct_pairs_join(sessions, times, list(by), period_column("month"), False)
