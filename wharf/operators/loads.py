@@ -124,7 +124,7 @@ def _write_version(df: DataFrame, table: str, version: str, buckets: tuple[int,
     # new version folder; dropping that external entry leaves the files in place.
     spark = df.sparkSession
     scratch = f"{_database_of(spark, table)}.{unique_name('staging').replace('-', '_').lower()}"
-    df.write.bucketBy(buckets[0], *buckets[1]).option("path", version).saveAsTable(scratch)
+    df.write.format("parquet").bucketBy(buckets[0], *buckets[1]).option("path", version).saveAsTable(scratch)
     spark.sql(f"DROP TABLE {scratch}")
 
 
