@@ -5,13 +5,17 @@ time table ``(sessionid, ts)``. The plain join matches equal session ids,
 so NULL ids match nothing; the null-safe join also pairs every NULL-id row
 of one side with every NULL-id row of the other, as a dataframe merge does.
 
-The counting reports never build the full pair product. Each side is first
-reduced to its distinct ``(sessionid, value)`` pairs, with a map-side partial
-aggregate before the shuffle; because the shuffle hashes on both columns, a
-session holding a large share of all rows still spreads over many tasks.
-The join then sees at most one row per distinct pair, and the final
-distinct count is Spark's two-phase distinct aggregate, again partially
-aggregated before each shuffle, so a very active user is no hot spot.
+The counting reports never build the product of repeated rows. The time
+table is first reduced to its distinct ``(sessionid, period)`` pairs, with a
+map-side partial aggregate before a shuffle that hashes on both columns (so
+a session logged many times still spreads over many tasks). Each session
+row then meets at most one row per period its session started in, so the
+join's output stays linear in the session table, and a session id holding
+a large share of rows is a skewed join key that adaptive execution splits.
+The session table itself is not de-duplicated before the join: it is the
+largest input, and its repeats are absorbed by the final distinct count,
+Spark's two-phase distinct aggregate, partially aggregated before each
+shuffle, so a very active user is no hot spot either.
 """
 
 from __future__ import annotations
@@ -62,20 +66,19 @@ def join_sessions(sessions: DataFrame, times: DataFrame, null_safe: bool = False
     return joined.select(*SESSION_COLUMNS, "ts")
 
 
-def _distinct_pairs_join(
+def _session_periods_join(
     sessions: DataFrame,
     times: DataFrame,
     session_values: Sequence[str],
     time_value: Column,
     null_safe: bool,
 ) -> DataFrame:
-    """Join the distinct (sessionid, values) pairs of each side on sessionid."""
+    """Join session rows with the distinct (sessionid, period) pairs of the time table."""
     s = sessions.select("sessionid", *session_values)
     t = times.select("sessionid", time_value.alias("date"))
     if not null_safe:
         s = s.where(F.col("sessionid").isNotNull())
         t = t.where(F.col("sessionid").isNotNull())
-    s = s.distinct()
     t = t.distinct().withColumnRenamed("sessionid", "__t_sessionid")
     cond = s["sessionid"].eqNullSafe(t["__t_sessionid"]) if null_safe else s["sessionid"] == t["__t_sessionid"]
     return s.join(t, cond, "inner").drop("__t_sessionid")
@@ -96,7 +99,7 @@ def active_users(
     counts 0. With ``approx`` the count is a HyperLogLog++ estimate, merged
     from small per-partition sketches instead of an exact distinct.
     """
-    pairs = _distinct_pairs_join(sessions, times, ["userid", *by], period_column(period), null_safe)
+    pairs = _session_periods_join(sessions, times, ["userid", *by], period_column(period), null_safe)
     keys = ["date", *by]
     if approx:
         count = F.approx_count_distinct("userid", APPROX_RSD)
@@ -115,7 +118,7 @@ def retention(sessions: DataFrame, times: DataFrame) -> DataFrame:
     ``active_users``, ``retained_next_month`` and ``retention`` (their ratio).
     """
     pairs = (
-        _distinct_pairs_join(sessions, times, ["userid"], period_column("month"), False)
+        _session_periods_join(sessions, times, ["userid"], period_column("month"), False)
         .where(F.col("userid").isNotNull() & F.col("date").isNotNull())
         .select("date", "userid")
         .distinct()
@@ -135,7 +138,7 @@ def retention(sessions: DataFrame, times: DataFrame) -> DataFrame:
 
 def sessions_by_group(sessions: DataFrame, times: DataFrame, by: Sequence[str] = ("channel",)) -> DataFrame:
     """Distinct matched sessions per month and ``by`` columns, as ``sessions``."""
-    pairs = _distinct_pairs_join(sessions, times, list(by), period_column("month"), False)
+    pairs = _session_periods_join(sessions, times, list(by), period_column("month"), False)
     counted = pairs.groupBy("date", *by).agg(F.count_distinct("sessionid").alias("sessions"))
     return counted.select(period_label("month"), *by, "sessions")
 
