@@ -256,3 +256,11 @@ def test_merge_matches_brute_force(spark):
         assert sorted(tuple(r) for r in joined) == expected
 
     check()
+
+
+def test_require_rows_counts_or_refuses(spark):
+    from wharf.operators.loads import require_rows
+
+    assert require_rows(_nps(spark, [(1, T(2021, 1, 1), 5), (1, T(2021, 1, 1), 5)])) == 2
+    with pytest.raises(EmptyInput):
+        require_rows(_nps(spark, []))

@@ -37,7 +37,6 @@ from wharf.sources.stage import read_stage, write_stage
 from wharf.sources.tables import read_table
 
 NPS_SCHEMA = "id BIGINT, created_at TIMESTAMP_NTZ, score INT"
-NPS_SUMMARY_DDL = "positive FLOAT, negative FLOAT, nps INT"
 DEFAULT_LOAD_TIME = _dt.datetime(2022, 1, 1)
 BATCH_FIRST_DAY, BATCH_LAST_DAY = "2021-10-01", "2021-10-07"
 STAGE_FILES = 8  # a stage export is spread over at least this many part files
