@@ -173,3 +173,18 @@ def test_record_keeps_field_positions_with_nulls(spark):
     from wharf.functions.records import split_record
 
     assert tuple(record.select(*split_record("record")).first()) == (dt.date(2021, 12, 1), None, -2.0, 3.5)
+
+
+def test_conform_enforces_declared_widths(spark):
+    from wharf.operators.conform import conform
+    from wharf.operators.loads import create_table
+    from wharf.plans.name_gender import NAME_GENDER_DDL
+
+    ws = new_workspace(spark, "widths")
+    create_table(spark, ws.table("ng"), NAME_GENDER_DDL, ws.table_root("ng"))
+    target = spark.table(ws.table("ng")).schema
+    ok = spark.createDataFrame([("가" * 32, "F"), ("Kim", None)], "name STRING, gender STRING")
+    assert conform(ok, target).count() == 2
+    long = spark.createDataFrame([("x" * 33, "F")], "name STRING, gender STRING")
+    with pytest.raises(Exception):
+        conform(long, target).collect()
