@@ -23,6 +23,7 @@ CASES = [
     (jobs.forecast_history_upsert, jobs.FORECAST_HISTORY_UPSERT_SQL),
     (jobs.forecast_revision_spread, jobs.FORECAST_REVISION_SPREAD_SQL),
     (jobs.forecast_accuracy, jobs.FORECAST_ACCURACY_SQL),
+    (jobs.forecast_landing_report, jobs.FORECAST_LANDING_REPORT_SQL),
 ]
 
 

@@ -154,3 +154,34 @@ def accuracy_by_lead(days: DataFrame) -> DataFrame:
         F.avg("abs_error").alias("mean_abs_error"),
         F.max("abs_error").alias("max_abs_error"),
     )
+
+
+LATE_AFTER_SECONDS = 3600.0  # a payload landing more than an hour after its fetch is late
+
+
+def landing_report(payloads: DataFrame) -> DataFrame:
+    """Per location and fetch day: landed rows, payloads, usable payloads, late arrivals, worst delay.
+
+    ``payloads`` needs ``arrived_at`` besides the payload columns and body.
+    Copies of a payload collapse first in a partial aggregate per
+    ``payload_id`` (so a payload landed many times is one row per partition
+    before the shuffle), then the payloads are counted per location and day.
+    """
+    status = payload_status(parse_body("body"), "body")
+    delay = F.expr("timestampdiff(MICROSECOND, fetched_at, arrived_at)") / F.lit(1_000_000.0)
+    per_payload = payloads.select(*PAYLOAD_COLUMNS, delay.alias("delay"), (status == OK).alias("usable")).groupBy(
+        "payload_id"
+    ).agg(
+        F.first("location_id").alias("location_id"),
+        F.first("fetched_at").alias("fetched_at"),
+        F.first("delay").alias("delay"),
+        F.first("usable").alias("usable"),
+        F.count(F.lit(1)).alias("copies"),
+    )
+    return per_payload.groupBy("location_id", F.to_date("fetched_at").alias("fetch_day")).agg(
+        F.sum("copies").alias("rows"),
+        F.count(F.lit(1)).alias("payloads"),
+        F.count_if("usable").alias("usable"),
+        F.count_if(F.col("delay") > LATE_AFTER_SECONDS).alias("late"),
+        (F.max("delay") / F.lit(60.0)).alias("max_delay_minutes"),
+    )

@@ -24,6 +24,7 @@ from wharf.operators.conform import conform
 from wharf.operators.forecast import (
     FORECAST_COLUMNS,
     accuracy_by_lead,
+    landing_report,
     PAYLOAD_COLUMNS,
     SKIP_DAYS,
     flatten_days,
@@ -204,6 +205,12 @@ def forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accuracy_by_lead(_days(_payloads(spark, tables_dir)))
 
 
+def forecast_landing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per location and fetch day: what landed, how much of it is usable, and how late it came."""
+    landed = read_table(spark, tables_dir, "forecast_payloads", [*PAYLOAD_COLUMNS, "arrived_at", "body"])
+    return landing_report(landed)
+
+
 # Plain SQL for the tests. Statuses and loaded days of every distinct payload.
 _PAYLOAD_CTES = """
 p AS (SELECT DISTINCT payload_id, location_id, fetched_at, body FROM forecast_payloads),
@@ -299,3 +306,15 @@ SELECT CAST(lead_days AS INTEGER) AS lead_days, COUNT(*)::BIGINT AS forecasts, A
   MAX(abs_error) AS max_abs_error
 FROM e GROUP BY 1
 """
+
+FORECAST_LANDING_REPORT_SQL = f"""
+WITH {_PAYLOAD_CTES},
+r AS (SELECT payload_id, location_id, fetched_at, arrived_at, COUNT(*) AS copies
+      FROM forecast_payloads GROUP BY payload_id, location_id, fetched_at, arrived_at)
+SELECT r.location_id, CAST(r.fetched_at AS DATE) AS fetch_day, SUM(r.copies)::BIGINT AS rows,
+  COUNT(*)::BIGINT AS payloads, COUNT(CASE WHEN s.status = 'ok' THEN 1 END)::BIGINT AS usable,
+  COUNT(CASE WHEN epoch_us(r.arrived_at) - epoch_us(r.fetched_at) > 3600000000 THEN 1 END)::BIGINT AS late,
+  MAX(epoch_us(r.arrived_at) - epoch_us(r.fetched_at)) / 60000000.0 AS max_delay_minutes
+FROM r JOIN status s ON r.payload_id = s.payload_id
+GROUP BY 1, 2
+"""
