@@ -264,3 +264,13 @@ def test_require_rows_counts_or_refuses(spark):
     assert require_rows(_nps(spark, [(1, T(2021, 1, 1), 5), (1, T(2021, 1, 1), 5)])) == 2
     with pytest.raises(EmptyInput):
         require_rows(_nps(spark, []))
+
+
+def test_publish_keeps_earlier_versions_readable(spark):
+    ws = new_workspace(spark, "versions")
+    table, root = ws.table("t"), ws.table_root("t")
+    first = publish(_nps(spark, [(1, T(2021, 1, 1), 5)]), table, root)
+    second = publish(_nps(spark, [(2, T(2021, 1, 2), 6)]), table, root)
+    assert first != second
+    assert [r.id for r in spark.read.parquet(first).collect()] == [1]
+    assert [r.id for r in spark.table(table).collect()] == [2]
