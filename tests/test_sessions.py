@@ -149,3 +149,18 @@ def test_small_retention(spark):
     got = sorted(tuple(r) for r in retention(s, t).collect())
     # November: users 1 and 2; December: user 2 only (s4), so one of two stays.
     assert got == [("2021-11", 2, 1, 0.5), ("2021-12", 1, 0, 0.0)]
+
+
+def test_hot_session_on_both_sides_does_not_multiply(spark):
+    # Made-up skew: one session id on 3000 session rows and 3000 start times over three months.
+    n = 3000
+    sessions = spark.range(n).select(F.col("id").alias("userid"), F.lit("hot").alias("sessionid"), F.lit("web").alias("channel"))
+    months = F.element_at(F.array(*[F.lit(dt.datetime(2021, m, 5)).cast("timestamp_ntz") for m in (1, 2, 3)]),
+                          (F.col("id") % 3 + 1).cast("int"))
+    times = spark.range(n).select(F.lit("hot").alias("sessionid"), months.alias("ts"))
+    got = sorted(tuple(r) for r in active_users(sessions, times).collect())
+    assert got == [("2021-01", n), ("2021-02", n), ("2021-03", n)]
+    from wharf.operators.sessions import _session_periods_join
+
+    # The join sees at most one time row per (session, month): n session rows x 3 months.
+    assert _session_periods_join(sessions, times, ["userid"], F.trunc(F.to_date("ts"), "month"), False).count() == 3 * n
