@@ -117,8 +117,8 @@ def test_refresh_and_upsert_are_idempotent(spark, sf0001):
     from wharf.operators.loads import upsert
 
     ws = new_workspace(spark, "idempotent")
-    table = jobs._start_target(spark, sf0001, ws)
-    src = jobs._source(spark, sf0001)
+    table = jobs.seed_target(spark, sf0001, ws)
+    src = jobs.production_responses(spark, sf0001)
     order = [F.col("score").desc_nulls_last()]
     upsert(src, table, ws.table_root("nps"), ["id"], "created_at", order)
     once = sorted(tuple(r) for r in spark.table(table).collect())
@@ -132,8 +132,8 @@ def test_backfill_equals_daily_runs(spark, sf0001):
 
     order = [F.col("score").desc_nulls_last()]
     ws = new_workspace(spark, "daily_runs")
-    table = jobs._start_target(spark, sf0001, ws)
-    src = jobs._source(spark, sf0001)
+    table = jobs.seed_target(spark, sf0001, ws)
+    src = jobs.production_responses(spark, sf0001)
     day = dt.date(2021, 10, 1)
     while day <= dt.date(2021, 10, 10):
         upsert(src.where(on_days("created_at", day)), table, ws.table_root("nps"), ["id"], "created_at", order)
@@ -172,9 +172,9 @@ def test_bucketed_upsert_matches_general_and_skips_target_shuffle(spark, sf001):
     order = [F.col("score").desc_nulls_last()]
     ws = new_workspace(spark, "bucketed")
     table, root = ws.table("nps"), ws.table_root("nps")
-    publish(newest_version(jobs._loaded(spark, sf001)), table, root, buckets=(8, ["id"]))
+    publish(newest_version(jobs.warehouse_copy(spark, sf001)), table, root, buckets=(8, ["id"]))
     assert bucket_spec(spark, table) == (8, ["id"])
-    src = jobs._source(spark, sf001)
+    src = jobs.production_responses(spark, sf001)
     days = [("2021-10-01", "2021-10-10"), ("2021-10-05", "2021-12-31"), ("2021-01-01", "2022-12-31")]
     from wharf.functions.dates import on_days
 
@@ -182,7 +182,7 @@ def test_bucketed_upsert_matches_general_and_skips_target_shuffle(spark, sf001):
         upsert(src.where(on_days("created_at", first, last)), table, root, ["id"], "created_at", order)
     upsert(src, table, root, ["id"], "created_at", order)
     assert bucket_spec(spark, table) == (8, ["id"])
-    general = merge_latest(jobs._loaded(spark, sf001), src, ["id"], "created_at", order)
+    general = merge_latest(jobs.warehouse_copy(spark, sf001), src, ["id"], "created_at", order)
     assert sorted(tuple(r) for r in spark.table(table).collect()) == sorted(tuple(r) for r in general.collect())
 
     from wharf.operators.loads import merge_into_unique
@@ -210,7 +210,7 @@ def test_merge_into_unique_version_rules(spark):
 
 def test_upsert_independent_of_partitioning(spark, sf0001):
     order = [F.col("score").desc_nulls_last()]
-    src, loaded = jobs._source(spark, sf0001), jobs._loaded(spark, sf0001)
+    src, loaded = jobs.production_responses(spark, sf0001), jobs.warehouse_copy(spark, sf0001)
     results = []
     for n in ("3", "8", "17"):
         spark.conf.set("spark.sql.shuffle.partitions", n)

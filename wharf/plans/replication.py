@@ -48,15 +48,17 @@ def _tie_breaks():
     return [F.col("score").desc_nulls_last()]
 
 
-def _source(spark: SparkSession, tables_dir: str) -> DataFrame:
+def production_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The production survey table ``nps_source``."""
     return read_table(spark, tables_dir, "nps_source", list(NPS_COLUMNS))
 
 
-def _loaded(spark: SparkSession, tables_dir: str) -> DataFrame:
+def warehouse_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The warehouse copy ``nps_loaded`` as earlier loads left it."""
     return read_table(spark, tables_dir, "nps_loaded", list(NPS_COLUMNS))
 
 
-def _start_target(
+def seed_target(
     spark: SparkSession, tables_dir: str, ws: Workspace, name: str = "nps", buckets: int | None = None
 ) -> str:
     """Publish ``nps_loaded`` as the target's first version; return the table name.
@@ -67,9 +69,9 @@ def _start_target(
     """
     table = ws.table(name)
     if buckets:
-        publish(newest_version(_loaded(spark, tables_dir)), table, ws.table_root(name), buckets=(buckets, ["id"]))
+        publish(newest_version(warehouse_copy(spark, tables_dir)), table, ws.table_root(name), buckets=(buckets, ["id"]))
     else:
-        publish(_loaded(spark, tables_dir), table, ws.table_root(name))
+        publish(warehouse_copy(spark, tables_dir), table, ws.table_root(name))
     return table
 
 
@@ -82,14 +84,14 @@ def through_stage(df: DataFrame, ws: Workspace, schema: str = NPS_SCHEMA) -> Dat
 def csv_stage_roundtrip(spark: SparkSession, tables_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Production responses after a trip through a CSV stage: the same bag of rows."""
     ws = workspace_for(spark, "csv_stage_roundtrip", workspace)
-    return through_stage(_source(spark, tables_dir), ws)
+    return through_stage(production_responses(spark, tables_dir), ws)
 
 
 CSV_STAGE_ROUNDTRIP_SQL = "SELECT id, created_at, score FROM nps_source"
 
 
 def _weekly_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _source(spark, tables_dir).where(on_days("created_at", BATCH_FIRST_DAY, BATCH_LAST_DAY))
+    return production_responses(spark, tables_dir).where(on_days("created_at", BATCH_FIRST_DAY, BATCH_LAST_DAY))
 
 
 _WEEKLY_BATCH_SQL = f"""
@@ -101,7 +103,7 @@ WHERE created_at >= TIMESTAMP '{BATCH_FIRST_DAY} 00:00:00' AND created_at < TIME
 def load_append(spark: SparkSession, tables_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """The target after appending the first October week of responses twice."""
     ws = workspace_for(spark, "load_append", workspace)
-    table = _start_target(spark, tables_dir, ws)
+    table = seed_target(spark, tables_dir, ws)
     for _ in range(2):
         append(_weekly_batch(spark, tables_dir), table)
     return spark.table(table)
@@ -117,7 +119,7 @@ UNION ALL {_WEEKLY_BATCH_SQL}
 def load_full_refresh(spark: SparkSession, tables_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """The target after loading the first October week by full refresh twice."""
     ws = workspace_for(spark, "load_full_refresh", workspace)
-    table = _start_target(spark, tables_dir, ws)
+    table = seed_target(spark, tables_dir, ws)
     for _ in range(2):
         full_refresh(_weekly_batch(spark, tables_dir), table, ws.table_root("nps"))
     return spark.table(table)
@@ -139,8 +141,8 @@ WHERE rn = 1
 def load_upsert(spark: SparkSession, tables_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """The target after upserting every production row by id, newest ``created_at`` winning."""
     ws = workspace_for(spark, "load_upsert", workspace)
-    table = _start_target(spark, tables_dir, ws)
-    upsert(_source(spark, tables_dir), table, ws.table_root("nps"), ["id"], "created_at", _tie_breaks())
+    table = seed_target(spark, tables_dir, ws)
+    upsert(production_responses(spark, tables_dir), table, ws.table_root("nps"), ["id"], "created_at", _tie_breaks())
     return spark.table(table)
 
 
@@ -150,8 +152,8 @@ LOAD_UPSERT_SQL = _upsert_sql("SELECT id, created_at, score FROM nps_source")
 def nps_replicate_append(spark: SparkSession, tables_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Export all production rows to a CSV stage, read them back and append them to the target."""
     ws = workspace_for(spark, "nps_replicate_append", workspace)
-    table = _start_target(spark, tables_dir, ws)
-    append(through_stage(_source(spark, tables_dir), ws), table)
+    table = seed_target(spark, tables_dir, ws)
+    append(through_stage(production_responses(spark, tables_dir), ws), table)
     return spark.table(table)
 
 
@@ -163,8 +165,8 @@ SELECT id, created_at, score FROM nps_loaded UNION ALL SELECT id, created_at, sc
 def nps_replicate_refresh(spark: SparkSession, tables_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Replace the target with a full copy of production, passed through a fresh CSV stage."""
     ws = workspace_for(spark, "nps_replicate_refresh", workspace)
-    table = _start_target(spark, tables_dir, ws)
-    full_refresh(through_stage(_source(spark, tables_dir), ws), table, ws.table_root("nps"))
+    table = seed_target(spark, tables_dir, ws)
+    full_refresh(through_stage(production_responses(spark, tables_dir), ws), table, ws.table_root("nps"))
     return spark.table(table)
 
 
@@ -179,8 +181,8 @@ def nps_replicate_day_upsert(
 ) -> DataFrame:
     """Extract production rows of one day, stage them, and upsert them into the target by id."""
     ws = workspace_for(spark, "nps_replicate_day_upsert", workspace)
-    table = _start_target(spark, tables_dir, ws, buckets=NPS_BUCKETS)
-    batch = through_stage(_source(spark, tables_dir).where(on_days("created_at", day)), ws)
+    table = seed_target(spark, tables_dir, ws, buckets=NPS_BUCKETS)
+    batch = through_stage(production_responses(spark, tables_dir).where(on_days("created_at", day)), ws)
     upsert(batch, table, ws.table_root("nps"), ["id"], "created_at", _tie_breaks())
     return spark.table(table)
 
@@ -200,8 +202,8 @@ def nps_backfill_range(
 ) -> DataFrame:
     """Upsert production rows of days ``first`` to ``last`` in one load, as the daily job would."""
     ws = workspace_for(spark, "nps_backfill_range", workspace)
-    table = _start_target(spark, tables_dir, ws, buckets=NPS_BUCKETS)
-    batch = through_stage(_source(spark, tables_dir).where(on_days("created_at", first, last)), ws)
+    table = seed_target(spark, tables_dir, ws, buckets=NPS_BUCKETS)
+    batch = through_stage(production_responses(spark, tables_dir).where(on_days("created_at", first, last)), ws)
     upsert(batch, table, ws.table_root("nps"), ["id"], "created_at", _tie_breaks())
     return spark.table(table)
 
@@ -223,7 +225,7 @@ def table_from_query(
 ) -> DataFrame:
     """Rebuild a table from a parameterised query over the warehouse copy; run twice."""
     ws = workspace_for(spark, "table_from_query", workspace)
-    loaded = _loaded(spark, tables_dir)
+    loaded = warehouse_copy(spark, tables_dir)
     for _ in range(2):
         df = spark.sql(SNAPSHOT_QUERY, args={"start": start.isoformat(sep=" ")}, nps=loaded)
         publish(df, ws.table("temp_nps"), ws.table_root("temp_nps"))
@@ -243,7 +245,7 @@ def table_clone(
 ) -> DataFrame:
     """Clone the warehouse copy into a staging table with a ``loaded_at`` column filled by its default."""
     ws = workspace_for(spark, "table_clone", workspace)
-    source = _start_target(spark, tables_dir, ws, "nps")
+    source = seed_target(spark, tables_dir, ws, "nps")
     default = f"TIMESTAMP_NTZ'{load_time.isoformat(sep=' ')}'"
     clone_table(spark, source, ws.table("temp_nps"), f"loaded_at TIMESTAMP_NTZ DEFAULT {default}")
     return spark.table(ws.table("temp_nps"))
@@ -261,7 +263,7 @@ def nps_summary_publish(spark: SparkSession, tables_dir: str, workspace: Workspa
     an empty snapshot is refused and the previous summary stays.
     """
     ws = workspace_for(spark, "nps_summary_publish", workspace)
-    source = _start_target(spark, tables_dir, ws, "nps")
+    source = seed_target(spark, tables_dir, ws, "nps")
     snapshot = ws.table("temp_nps")
     replace_from_query(
         spark, f"SELECT id, created_at, score FROM {source}", snapshot, ws.table_root("temp_nps"), checks=[non_empty()]
