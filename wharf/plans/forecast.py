@@ -212,7 +212,7 @@ def forecast_landing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Plain SQL for the tests. Statuses and loaded days of every distinct payload.
-_PAYLOAD_CTES = """
+PAYLOAD_STATUS_CTES = """
 p AS (SELECT DISTINCT payload_id, location_id, fetched_at, body FROM forecast_payloads),
 shaped AS (
   SELECT *, CASE
@@ -249,17 +249,17 @@ days AS (
 """
 
 JSON_VALIDATE_SQL = f"""
-WITH {_PAYLOAD_CTES}
+WITH {PAYLOAD_STATUS_CTES}
 SELECT payload_id, location_id, fetched_at, status, n_days FROM status
 """
 
 FORECAST_FLATTEN_SQL = f"""
-WITH {_PAYLOAD_CTES}
+WITH {PAYLOAD_STATUS_CTES}
 SELECT payload_id, location_id, fetched_at, position, date, temp, min_temp, max_temp FROM days
 """
 
 DELIMITED_ROUNDTRIP_SQL = f"""
-WITH {_PAYLOAD_CTES}
+WITH {PAYLOAD_STATUS_CTES}
 SELECT payload_id, position,
   strftime(date, '%Y/%m/%d') || ',' || CAST(temp AS VARCHAR) || ',' || CAST(min_temp AS VARCHAR) || ','
     || CAST(max_temp AS VARCHAR) AS record,
@@ -267,12 +267,12 @@ SELECT payload_id, position,
 """
 
 LOAD_CONFORM_SQL = f"""
-WITH {_PAYLOAD_CTES}
+WITH {PAYLOAD_STATUS_CTES}
 SELECT payload_id, position, date, temp, min_temp, max_temp, TIMESTAMP '2022-01-01 00:00:00' AS created_at FROM days
 """
 
 FORECAST_SNAPSHOT_REFRESH_SQL = f"""
-WITH {_PAYLOAD_CTES},
+WITH {PAYLOAD_STATUS_CTES},
 latest AS (
   SELECT payload_id FROM (
     SELECT payload_id, ROW_NUMBER() OVER (PARTITION BY location_id ORDER BY fetched_at DESC, payload_id DESC) AS rn
@@ -282,14 +282,14 @@ FROM days d JOIN latest l ON d.payload_id = l.payload_id
 """
 
 FORECAST_HISTORY_UPSERT_SQL = f"""
-WITH {_PAYLOAD_CTES}
+WITH {PAYLOAD_STATUS_CTES}
 SELECT location_id, date, temp, min_temp, max_temp, TIMESTAMP '2022-01-01 00:00:00' AS created_at FROM (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY location_id, date ORDER BY fetched_at DESC, payload_id DESC) AS rn
   FROM days) WHERE rn = 1
 """
 
 FORECAST_REVISION_SPREAD_SQL = f"""
-WITH {_PAYLOAD_CTES}
+WITH {PAYLOAD_STATUS_CTES}
 SELECT location_id, date, COUNT(*)::BIGINT AS forecasts, MIN(fetched_at) AS first_fetched,
   MAX(fetched_at) AS last_fetched, MIN(temp) AS temp_low, MAX(temp) AS temp_high,
   arg_max(temp, (fetched_at, payload_id)) AS final_temp
@@ -297,7 +297,7 @@ FROM days GROUP BY location_id, date
 """
 
 FORECAST_ACCURACY_SQL = f"""
-WITH {_PAYLOAD_CTES},
+WITH {PAYLOAD_STATUS_CTES},
 e AS (
   SELECT date - CAST(fetched_at AS DATE) AS lead_days,
     abs(temp - FIRST_VALUE(temp) OVER (PARTITION BY location_id, date ORDER BY fetched_at DESC, payload_id DESC)) AS abs_error
@@ -308,7 +308,7 @@ FROM e GROUP BY 1
 """
 
 FORECAST_LANDING_REPORT_SQL = f"""
-WITH {_PAYLOAD_CTES},
+WITH {PAYLOAD_STATUS_CTES},
 r AS (SELECT payload_id, location_id, fetched_at, arrived_at, COUNT(*) AS copies
       FROM forecast_payloads GROUP BY payload_id, location_id, fetched_at, arrived_at)
 SELECT r.location_id, CAST(r.fetched_at AS DATE) AS fetch_day, SUM(r.copies)::BIGINT AS rows,
