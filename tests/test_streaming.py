@@ -167,3 +167,12 @@ def test_mau_stream_with_session_index(spark):
     spark.createDataFrame(rows, "sessionid STRING, ts TIMESTAMP_NTZ").write.mode("append").parquet(landing)
     _run(lambda: start_mau_stream(spark, landing, spark.table(ws.table("idx")), ck, table, root))
     assert sorted(tuple(r) for r in read_published(spark, table).collect()) == [("2021-05", 2), ("2021-06", 0)]
+
+
+def test_nps_upsert_stream_creates_an_absent_target(spark):
+    ws = new_workspace(spark, "nps_stream_new")
+    table, root = ws.table("nps"), ws.table_root("nps")
+    landing, ck = ws.folder("landing"), ws.folder("ck")
+    _nps(spark, ROWS).coalesce(1).write.mode("append").parquet(landing)
+    _run(lambda: start_nps_upsert_stream(spark, landing, ck, table, root))
+    assert sorted(tuple(r) for r in read_published(spark, table).collect()) == sorted(ROWS)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wharf.functions.nps import count_columns, score_columns
-from wharf.operators.loads import publish, upsert
+from wharf.operators.loads import create_table, publish, upsert
 
 NPS_LANDING_SCHEMA = "id BIGINT, created_at TIMESTAMP_NTZ, score INT"
 
@@ -35,7 +35,12 @@ def start_nps_upsert_stream(
     table_root: str,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Upsert every landed, unprocessed batch of responses into ``table`` by id, then stop."""
+    """Upsert every landed, unprocessed batch of responses into ``table`` by id, then stop.
+
+    An absent ``table`` is created empty with the response columns; a table
+    bucketed by ``id`` is merged without being shuffled.
+    """
+    create_table(spark, table, NPS_LANDING_SCHEMA, table_root)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         upsert(batch, table, table_root, ["id"], "created_at", [F.col("score").desc_nulls_last()])
