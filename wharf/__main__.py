@@ -71,7 +71,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="wharf", description="Run one wharf job and write its result.")
-    parser.add_argument("job", choices=sorted(JOBS))
+    parser.add_argument("job", choices=sorted(JOBS), metavar="JOB", help="one of: " + ", ".join(sorted(JOBS)))
     parser.add_argument("tables_dir", help="folder holding the raw tables as Parquet")
     parser.add_argument("output_dir", help="new folder for the result (must not exist)")
     args = parser.parse_args(argv)
