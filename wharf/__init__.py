@@ -17,6 +17,9 @@ Layout:
 - ``plans``: end-to-end jobs over a folder of raw tables, one function per
   job, each taking ``(spark, tables_dir)``.
 - ``streaming``: the same jobs fed by Structured Streaming with checkpoints.
+- ``storage``: the shared root, run folders and version folder names.
+
+``python -m wharf JOB TABLES_DIR OUTPUT_DIR`` runs one job and writes its result.
 """
 
 __all__ = ["sources", "functions", "operators", "plans", "streaming"]
