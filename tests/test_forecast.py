@@ -189,3 +189,20 @@ def test_conform_enforces_declared_widths(spark):
     long = spark.createDataFrame([("x" * 33, "F")], "name STRING, gender STRING")
     with pytest.raises(Exception):
         conform(long, target).collect()
+
+
+def test_skip_days_zero_keeps_the_fetch_day(spark):
+    from wharf.operators.forecast import flatten_days, valid_payloads
+
+    a, _ = _fixture_payloads(spark)
+    valid = valid_payloads(_payload_rows(spark, [a]))
+    assert [r.position for r in flatten_days(valid, 0).orderBy("position").collect()] == [0, 1, 2]
+    assert [r.position for r in flatten_days(valid).orderBy("position").collect()] == [1, 2]
+
+
+def test_fractional_epoch_seconds(spark):
+    from wharf.functions.dates import epoch_seconds_to_ntz
+
+    df = spark.createDataFrame([(1638374399.5,), (None,)], "dt DOUBLE")
+    got = [r[0] for r in df.select(epoch_seconds_to_ntz("dt")).collect()]
+    assert got == [dt.datetime(2021, 12, 1, 15, 59, 59, 500000), None]

@@ -274,3 +274,13 @@ def test_publish_keeps_earlier_versions_readable(spark):
     assert first != second
     assert [r.id for r in spark.read.parquet(first).collect()] == [1]
     assert [r.id for r in spark.table(table).collect()] == [2]
+
+
+def test_trends_group_null_times_together(spark):
+    from wharf.operators.nps import nps_trend
+
+    rows = [(1, None, 10), (2, None, 3), (3, T(2021, 12, 27, 8), 9), (4, T(2021, 12, 27, 20), None)]
+    day = {r.day: (r.responses, r.nps) for r in nps_trend(_nps(spark, rows), "day").collect()}
+    assert day == {None: (2, 0), dt.date(2021, 12, 27): (2, 50)}
+    month = {r.month: r.responses for r in nps_trend(_nps(spark, rows), "month").collect()}
+    assert month == {None: 2, "2021-12": 2}
