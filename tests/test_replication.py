@@ -284,3 +284,22 @@ def test_trends_group_null_times_together(spark):
     assert day == {None: (2, 0), dt.date(2021, 12, 27): (2, 50)}
     month = {r.month: r.responses for r in nps_trend(_nps(spark, rows), "month").collect()}
     assert month == {None: 2, "2021-12": 2}
+
+
+def test_drift_statuses_small(spark):
+    from wharf.operators.nps import replication_drift
+
+    source = _nps(spark, [(1, T(2021, 1, 1), 5), (2, T(2021, 1, 2), 5), (3, T(2021, 1, 1), 5), (4, None, 5),
+                          (5, T(2021, 1, 1), None), (6, T(2021, 1, 1), 5)])
+    target = _nps(spark, [(2, T(2021, 1, 1), 5), (3, T(2021, 1, 2), 5), (4, T(2021, 1, 1), 5), (5, T(2021, 1, 1), 7),
+                          (6, T(2021, 1, 1), 5), (6, T(2021, 1, 1), 5), (7, T(2021, 1, 1), 1)])
+    got = {r.id: r.status for r in replication_drift(source, target).collect()}
+    assert got == {1: "missing", 2: "stale", 3: "ahead", 4: "ahead", 5: "conflict", 7: "deleted"}
+
+
+def test_newest_version_ranks_null_times_last(spark):
+    from wharf.operators.nps import newest_version
+
+    rows = [(1, None, 9), (1, T(2021, 1, 1), 3), (2, T(2021, 1, 1), None), (2, T(2021, 1, 1), 4)]
+    got = {r.id: (r.created_at, r.score) for r in newest_version(_nps(spark, rows)).collect()}
+    assert got == {1: (T(2021, 1, 1), 3), 2: (T(2021, 1, 1), 4)}
