@@ -206,3 +206,12 @@ def test_fractional_epoch_seconds(spark):
     df = spark.createDataFrame([(1638374399.5,), (None,)], "dt DOUBLE")
     got = [r[0] for r in df.select(epoch_seconds_to_ntz("dt")).collect()]
     assert got == [dt.datetime(2021, 12, 1, 15, 59, 59, 500000), None]
+
+
+def test_statuses_of_null_daily_and_null_elements(spark):
+    # Made-up bodies: a JSON null daily, a null element, an integer temperature, a null temperature.
+    bodies = ['{"daily": null}', '{"daily": [null]}',
+              json.dumps({"daily": [{"dt": 1638327600, "temp": {"day": 1, "min": 0, "max": 2}}]}),
+              json.dumps({"daily": [{"dt": 1638327600, "temp": {"day": None, "min": 0, "max": 2}}]})]
+    got = {r.payload_id: r.status for r in validate_payloads(_payload_rows(spark, bodies)).collect()}
+    assert got == {0: "error", 1: "incomplete", 2: "ok", 3: "incomplete"}
