@@ -24,6 +24,7 @@ CASES = [
     (jobs.forecast_revision_spread, jobs.FORECAST_REVISION_SPREAD_SQL),
     (jobs.forecast_accuracy, jobs.FORECAST_ACCURACY_SQL),
     (jobs.forecast_landing_report, jobs.FORECAST_LANDING_REPORT_SQL),
+    (jobs.forecast_fetch_gaps, jobs.FORECAST_FETCH_GAPS_SQL),
 ]
 
 
@@ -215,3 +216,13 @@ def test_statuses_of_null_daily_and_null_elements(spark):
               json.dumps({"daily": [{"dt": 1638327600, "temp": {"day": None, "min": 0, "max": 2}}]})]
     got = {r.payload_id: r.status for r in validate_payloads(_payload_rows(spark, bodies)).collect()}
     assert got == {0: "error", 1: "incomplete", 2: "ok", 3: "incomplete"}
+
+
+def test_fetch_gaps_small(spark):
+    from wharf.operators.forecast import fetch_gaps
+
+    rows = [(1, 7, dt.datetime(2021, 12, 1, 9, 1), "{}"), (1, 7, dt.datetime(2021, 12, 1, 9, 1), "{}"),
+            (2, 7, dt.datetime(2021, 12, 1, 10, 1), "{}"), (3, 7, dt.datetime(2021, 12, 1, 13, 1), "{}")]
+    df = spark.createDataFrame(rows, "payload_id BIGINT, location_id BIGINT, fetched_at TIMESTAMP_NTZ, body STRING")
+    row = fetch_gaps(df).first()
+    assert (row.expected_hours, row.fetched_hours, row.missing_hours) == (5, 3, 2)

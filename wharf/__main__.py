@@ -62,6 +62,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "forecast_revision_spread": forecast.forecast_revision_spread,
     "forecast_accuracy": forecast.forecast_accuracy,
     "forecast_landing_report": forecast.forecast_landing_report,
+    "forecast_fetch_gaps": forecast.forecast_fetch_gaps,
     "csv_scan": name_gender.csv_scan,
     "name_gender_file_report": name_gender.name_gender_file_report,
     "name_gender_csv_refresh": name_gender.name_gender_csv_refresh,

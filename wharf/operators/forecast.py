@@ -185,3 +185,29 @@ def landing_report(payloads: DataFrame) -> DataFrame:
         F.count_if(F.col("delay") > LATE_AFTER_SECONDS).alias("late"),
         (F.max("delay") / F.lit(60.0)).alias("max_delay_minutes"),
     )
+
+
+def fetch_gaps(payloads: DataFrame) -> DataFrame:
+    """Per location: hourly slots from its first to its last fetch, how many saw a fetch, how many none.
+
+    Every landed payload counts as a fetch, usable or not; copies share their
+    fetch hour. One aggregate per location (the distinct hours are counted in
+    Spark's two-phase distinct aggregate, partial before each shuffle).
+    """
+    hour = F.date_trunc("HOUR", F.col("fetched_at"))
+    per_location = payloads.groupBy("location_id").agg(
+        F.min("fetched_at").alias("first_fetched"),
+        F.max("fetched_at").alias("last_fetched"),
+        F.min(hour).alias("_first_hour"),
+        F.max(hour).alias("_last_hour"),
+        F.count_distinct(hour).alias("fetched_hours"),
+    )
+    expected = (F.expr("timestampdiff(HOUR, _first_hour, _last_hour)") + F.lit(1)).cast("bigint")
+    return per_location.select(
+        "location_id",
+        "first_fetched",
+        "last_fetched",
+        expected.alias("expected_hours"),
+        F.col("fetched_hours").cast("bigint").alias("fetched_hours"),
+        (expected - F.col("fetched_hours")).cast("bigint").alias("missing_hours"),
+    )

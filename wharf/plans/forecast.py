@@ -24,6 +24,7 @@ from wharf.operators.conform import conform
 from wharf.operators.forecast import (
     FORECAST_COLUMNS,
     accuracy_by_lead,
+    fetch_gaps,
     landing_report,
     PAYLOAD_COLUMNS,
     SKIP_DAYS,
@@ -211,6 +212,22 @@ def forecast_landing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing_report(landed)
 
 
+def forecast_fetch_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per location: hours between its first and last fetch in which nothing was fetched."""
+    return fetch_gaps(read_table(spark, tables_dir, "forecast_payloads", ["location_id", "fetched_at"]))
+
+
+FORECAST_FETCH_GAPS_SQL = """
+SELECT location_id, MIN(fetched_at) AS first_fetched, MAX(fetched_at) AS last_fetched,
+  (date_diff('hour', MIN(date_trunc('hour', fetched_at)), MAX(date_trunc('hour', fetched_at))) + 1)::BIGINT
+    AS expected_hours,
+  COUNT(DISTINCT date_trunc('hour', fetched_at))::BIGINT AS fetched_hours,
+  (date_diff('hour', MIN(date_trunc('hour', fetched_at)), MAX(date_trunc('hour', fetched_at))) + 1
+    - COUNT(DISTINCT date_trunc('hour', fetched_at)))::BIGINT AS missing_hours
+FROM forecast_payloads GROUP BY location_id
+"""
+
+
 # Plain SQL for the tests. Statuses and loaded days of every distinct payload.
 PAYLOAD_STATUS_CTES = """
 p AS (SELECT DISTINCT payload_id, location_id, fetched_at, body FROM forecast_payloads),
