@@ -22,6 +22,7 @@ ORACLE_CASES = [
     (plans.session_join, plans.SESSION_JOIN_SQL, False),
     (plans.session_join_null_safe, plans.SESSION_JOIN_NULL_SAFE_SQL, False),
     (plans.session_join_quality, plans.SESSION_JOIN_QUALITY_SQL, False),
+    (plans.session_channel_conflicts, plans.SESSION_CHANNEL_CONFLICTS_SQL, False),
     (plans.date_labels, plans.DATE_LABELS_SQL, False),
     (plans.session_preview, plans.SESSION_PREVIEW_SQL, True),
 ]

@@ -31,6 +31,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "session_join": sessions.session_join,
     "session_join_null_safe": sessions.session_join_null_safe,
     "session_join_quality": sessions.session_join_quality,
+    "session_channel_conflicts": sessions.session_channel_conflicts,
     "date_labels": sessions.date_labels,
     "session_preview": sessions.session_preview,
     "nps_counts": nps.nps_counts,

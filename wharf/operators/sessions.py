@@ -136,6 +136,30 @@ def retention(sessions: DataFrame, times: DataFrame) -> DataFrame:
     )
 
 
+def conflicting_sessions(sessions: DataFrame, times: DataFrame) -> DataFrame:
+    """Per month: matched sessions, and those recorded under two or more users or channels.
+
+    Per (month, session) the least and greatest non-NULL user and channel are
+    taken in one partially aggregated pass; they differ exactly when there
+    are two or more distinct values. Returns ``month``, ``sessions``,
+    ``many_users``, ``many_channels`` and ``conflicting`` (either).
+    """
+    pairs = _session_periods_join(sessions, times, ["userid", "channel"], period_column("month"), False)
+    per_session = pairs.groupBy("date", "sessionid").agg(
+        (F.min("userid") < F.max("userid")).alias("users"),
+        (F.min("channel") < F.max("channel")).alias("channels"),
+    )
+    users = F.coalesce(F.col("users"), F.lit(False))
+    channels = F.coalesce(F.col("channels"), F.lit(False))
+    counted = per_session.groupBy("date").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if(users).alias("many_users"),
+        F.count_if(channels).alias("many_channels"),
+        F.count_if(users | channels).alias("conflicting"),
+    )
+    return counted.select(period_label("month").alias("month"), "sessions", "many_users", "many_channels", "conflicting")
+
+
 def sessions_by_group(sessions: DataFrame, times: DataFrame, by: Sequence[str] = ("channel",)) -> DataFrame:
     """Distinct matched sessions per month and ``by`` columns, as ``sessions``."""
     pairs = _session_periods_join(sessions, times, list(by), period_column("month"), False)
