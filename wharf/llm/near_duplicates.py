@@ -31,7 +31,7 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 SIGNATURE = "struct<content: binary, bands: array<bigint>, shingles: array<int>>"
 
 
-def _shingles(words: np.ndarray, first_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def shingle_hashes(words: np.ndarray, first_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each run of ``SHINGLE`` words and its text; a shorter text is one shingle."""
     sizes = np.diff(first_word)
     padded = np.append(words, np.zeros(SHINGLE, dtype=np.uint64))
@@ -91,7 +91,7 @@ def signatures(shingles: np.ndarray, text: np.ndarray, weights: np.ndarray, n_te
 
 def _signed(batch: TextBatch) -> pa.Array:
     words, n_texts = batch.word_hashes(), len(batch.bounds) - 1
-    shingles, text, repeat = _numbered(*_shingles(words, batch.first_word))
+    shingles, text, repeat = _numbered(*shingle_hashes(words, batch.first_word))
     # The n-th copy of a shingle in a text becomes an element of its own, so sets stand for bags.
     elements = (mixed(shingles + repeat.astype(np.uint64)) >> np.uint64(32)).astype(np.uint32).view(np.int32)
     first = np.flatnonzero(repeat == 0)

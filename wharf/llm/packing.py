@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wharf.llm.batches import slices
 from wharf.llm.bins import best_fit_decreasing, fewest_bins
 from wharf.llm.saved import saved
 
@@ -29,9 +30,8 @@ END_ID = 0
 #: A task packs this many tokens at a time, and the last task at most this many pieces.
 TOKENS_AT_ONCE = 1 << 23
 PIECES_AT_ONCE = 50_000
-#: Texts tokenised together, and words whose ids a Python process remembers.
-TEXTS_AT_ONCE = 1_000
-WORDS_KEPT = 600_000
+#: Words whose ids a Python process remembers.
+WORDS_KEPT = 500_000
 
 PIECES = T.StructType([
     T.StructField("doc_id", T.LongType()),
@@ -68,14 +68,13 @@ class _WordIds:
                           for word, parts in zip(new, split, strict=True))
 
     def of(self, texts: list[str | None]) -> Iterator[bytes]:
-        for at in range(0, len(texts), TEXTS_AT_ONCE):
-            split = [(text or "").replace("\n", " ").split(" ") for text in texts[at:at + TEXTS_AT_ONCE]]
-            if max(len(self.words), len(self.parts)) > WORDS_KEPT:
-                self.words.clear()
-                self.parts.clear()
-            self._learn([word for word in set().union(*split) if word not in self.words])
-            for found in split:
-                yield b"".join(map(self.words.__getitem__, found))
+        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
+        if max(len(self.words), len(self.parts)) > WORDS_KEPT:
+            self.words.clear()
+            self.parts.clear()
+        self._learn([word for word in set().union(*split) if word not in self.words])
+        for found in split:
+            yield b"".join(map(self.words.__getitem__, found))
 
 
 @lru_cache(maxsize=1)
@@ -97,16 +96,15 @@ def tokenize(docs: DataFrame, tokenizer_json: str, capacity: int = 2048) -> Data
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word_ids = _word_ids(tokenizer_json)
-        for batch in batches:
+        for part in (part for batch in batches for part in slices(batch)):
             out: list[tuple] = []
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), word_ids.of(batch["text"].to_pylist()), strict=True):
+            for doc_id, ids in zip(part["doc_id"].to_pylist(), word_ids.of(part["text"].to_pylist()), strict=True):
                 ids += end
                 out.extend((doc_id, k, at // 4, min(width, len(ids) - at) // 4, ids[at:at + width])
                            for k, at in enumerate(range(0, len(ids), width)))
-            columns = zip(*out, strict=True) if out else [[]] * 5
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()),
-                                                strict=True)],
+                [pa.array(c, t) for c, t in zip(zip(*out, strict=True), (pa.int64(), pa.int32(), pa.int64(), pa.int64(),
+                                                                        pa.binary()), strict=True)],
                 names=PIECES.names)
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, PIECES)

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wharf.llm import (decontamination, licenses, near_duplicates, packing, personal_data, quality, sharding,
-                       suffix_tree)
+from wharf.llm import (decontamination, licenses, near_duplicates, packing, personal_data, quality,
+                       repeated_passages, sharding, suffix_tree)
 from wharf.sources.tables import read_table
 
 #: Tokenizer used for packing, a file in the folder that TOKENIZER_DIR names.
@@ -62,6 +62,14 @@ def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
                         listed(F.col("spans")).alias("spans"))
 
 
+def shared_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Passages of 50 words and more that documents share, each with an earlier document that has it."""
+    return repeated_passages.repeated_passages(_documents(spark, sf_dir)).select(
+        F.col("id").alias("doc_id"), F.col("start").alias("start_word"), F.col("end").alias("end_word"),
+        F.col("source_id").alias("source_doc_id"), F.col("source_start").alias("source_start_word"),
+        F.col("source_end").alias("source_end_word"))
+
+
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents dealt into 16 shards of nearly equal bytes, equal texts together."""
     crc = F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")
