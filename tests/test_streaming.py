@@ -126,28 +126,6 @@ def test_mau_stream_counts_late_rows_in_their_month(spark):
     assert got == expected == [("", 0), ("2021-11", 2), ("2021-12", 2)]
 
 
-def test_mau_stream_late_limit_drops_only_records_past_it(spark):
-    sessions = spark.createDataFrame(
-        [(1, "s1", "web"), (2, "s2", "web"), (3, "s3", "web"), (4, "s4", "web")],
-        "userid BIGINT, sessionid STRING, channel STRING",
-    )
-    first = [("s1", T(2021, 1, 5)), ("s2", T(2021, 3, 5))]
-    late = [("s3", T(2021, 1, 20)), ("s4", T(2021, 2, 10))]
-    results = {}
-    for limit in (None, "40 days"):
-        ws = new_workspace(spark, "mau_late")
-        table, root = ws.table("mau"), ws.table_root("mau")
-        create_table(spark, table, "date STRING, user_count BIGINT", root)
-        landing, ck = ws.folder("landing"), ws.folder("ck")
-        for chunk in (first, late):
-            spark.createDataFrame(chunk, "sessionid STRING, ts TIMESTAMP_NTZ").coalesce(1).write.mode("append").parquet(landing)
-            _run(lambda: start_mau_stream(spark, landing, sessions, ck, table, root, late_limit=limit))
-        results[limit] = sorted(tuple(r) for r in read_published(spark, table).collect())
-    assert results[None] == [("2021-01", 2), ("2021-02", 1), ("2021-03", 1)]
-    # The watermark trails March by 40 days, so January's late record is ignored; February's is kept.
-    assert results["40 days"] == [("2021-01", 1), ("2021-02", 1), ("2021-03", 1)]
-
-
 def test_mau_stream_with_session_index(spark):
     from wharf.streaming.sessions import build_session_index
 

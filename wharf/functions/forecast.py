@@ -50,7 +50,10 @@ STATUSES = (MALFORMED, ERROR, EMPTY, INCOMPLETE, OK)
 def parse_body(body: str | Column = "body") -> Column:
     """Parse a body with the declared schema; bad input marks the corrupt field."""
     b = F.col(body) if isinstance(body, str) else body
-    return F.from_json(b, BODY_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
+    return F.from_json(b, BODY_SCHEMA, {
+        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD,
+        "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+    })
 
 
 def _element_complete(e: Column) -> Column:
@@ -67,9 +70,9 @@ def payload_status(parsed: Column, body: str | Column = "body") -> Column:
     """Status of one payload from its parsed struct and raw body.
 
     A type mismatch inside an otherwise readable object also sets the
-    corrupt field, so only in that rare case is the body checked again, with
-    ``json_object_keys``, to tell text that is not an object from an object
-    whose ``daily`` is not an array.
+    corrupt field, so only in that rare case is the body parsed again, to tell
+    text that is not an object from an object whose ``daily`` is not an array,
+    or is one of other things than days.
     """
     b = F.col(body) if isinstance(body, str) else body
     daily = parsed["daily"]
@@ -77,7 +80,10 @@ def payload_status(parsed: Column, body: str | Column = "body") -> Column:
     return (
         F.when(
             daily.isNull(),
-            F.when(corrupt.isNotNull() & F.json_object_keys(b).isNull(), F.lit(MALFORMED)).otherwise(F.lit(ERROR)),
+            F.when(corrupt.isNull(), F.lit(ERROR))
+            .when(~F.coalesce(F.schema_of_variant(F.try_parse_json(b)).startswith("OBJECT"), F.lit(False)), F.lit(MALFORMED))
+            .when(F.json_array_length(F.get_json_object(b, "$.daily")) > 0, F.lit(INCOMPLETE))
+            .otherwise(F.lit(ERROR)),
         )
         .when(F.size(daily) == 0, F.lit(EMPTY))
         .when(~F.forall(daily, _element_complete), F.lit(INCOMPLETE))

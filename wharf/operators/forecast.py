@@ -168,7 +168,7 @@ def landing_report(payloads: DataFrame) -> DataFrame:
     before the shuffle), then the payloads are counted per location and day.
     """
     status = payload_status(parse_body("body"), "body")
-    delay = F.expr("timestampdiff(MICROSECOND, fetched_at, arrived_at)") / F.lit(1_000_000.0)
+    delay = F.expr("CAST(CAST(arrived_at - fetched_at AS INTERVAL SECOND) AS DECIMAL(18, 6))").cast("double")
     per_payload = payloads.select(*PAYLOAD_COLUMNS, delay.alias("delay"), (status == OK).alias("usable")).groupBy(
         "payload_id"
     ).agg(
@@ -194,7 +194,8 @@ def fetch_gaps(payloads: DataFrame) -> DataFrame:
     fetch hour. One aggregate per location (the distinct hours are counted in
     Spark's two-phase distinct aggregate, partial before each shuffle).
     """
-    hour = F.date_trunc("HOUR", F.col("fetched_at"))
+    # Hours are numbered by calendar day, so the session's time zone plays no part.
+    hour = F.unix_date(F.to_date("fetched_at")) * 24 + F.hour("fetched_at")
     per_location = payloads.groupBy("location_id").agg(
         F.min("fetched_at").alias("first_fetched"),
         F.max("fetched_at").alias("last_fetched"),
@@ -202,7 +203,7 @@ def fetch_gaps(payloads: DataFrame) -> DataFrame:
         F.max(hour).alias("_last_hour"),
         F.count_distinct(hour).alias("fetched_hours"),
     )
-    expected = (F.expr("timestampdiff(HOUR, _first_hour, _last_hour)") + F.lit(1)).cast("bigint")
+    expected = (F.col("_last_hour") - F.col("_first_hour") + F.lit(1)).cast("bigint")
     return per_location.select(
         "location_id",
         "first_fetched",

@@ -103,6 +103,11 @@ def create_table(
     return True
 
 
+def default_buckets(spark: SparkSession) -> int:
+    """Buckets of a new table that is merged into: as many as the session's shuffle partitions."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def bucket_spec(spark: SparkSession, table: str) -> tuple[int, list[str]] | None:
     """``(number of buckets, bucket columns)`` of a bucketed table, else None."""
     info = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
@@ -128,6 +133,14 @@ def _write_version(df: DataFrame, table: str, version: str, buckets: tuple[int,
     spark.sql(f"DROP TABLE {scratch}")
 
 
+def _in_shape_of(table: DataFrame, df: DataFrame) -> DataFrame:
+    """``df`` with the columns of ``table``, matched by name, in its order and types."""
+    missing, extra = sorted(set(table.columns) - set(df.columns)), sorted(set(df.columns) - set(table.columns))
+    if missing or extra:
+        raise CheckFailed(f"the new rows lack columns {missing} and bring unknown columns {extra}")
+    return df.select(*[F.col(f"`{field.name}`").cast(field.dataType) for field in table.schema.fields])
+
+
 def publish(
     df: DataFrame,
     table: str,
@@ -139,11 +152,14 @@ def publish(
 
     Returns the new version folder. On a failed write or check the table
     keeps its previous location and rows, and the error is raised. An
-    existing table keeps its own layout; ``buckets`` (count, columns) lays
+    existing table keeps its own columns and layout, and rows with other
+    columns are refused; ``buckets`` (count, columns) lays
     out a table created by this call.
     """
     spark = df.sparkSession
     exists = table_exists(spark, table)
+    if exists:
+        df = _in_shape_of(spark.table(table), df)
     spec = bucket_spec(spark, table) if exists else (
         (int(buckets[0]), list(buckets[1])) if buckets is not None else None
     )
@@ -262,6 +278,8 @@ def upsert(
     target = spark.table(table)
     spec = bucket_spec(spark, table)
     if spec is not None and sorted(spec[1]) == sorted(keys):
+        # Appended rows may repeat a key; within its bucket the newest is found without a shuffle.
+        target = latest_per_key(target, keys, [F.col(version).desc_nulls_last(), *tie_breaks])
         merged = merge_into_unique(target, batch, keys, version, tie_breaks, spec[0])
     else:
         merged = merge_latest(target, batch, keys, version, tie_breaks)
@@ -276,8 +294,20 @@ def table_from_query(
     args: dict[str, object] | None = None,
     checks: Sequence[Check] = (),
 ) -> str:
-    """Replace ``table`` with the result of ``query``; parameters are bound as ``:name`` markers."""
-    return publish(spark.sql(query, args=args or {}), table, table_root, checks)
+    """Replace ``table`` with the result of ``query``; parameters are bound as ``:name`` markers.
+
+    A result with other columns or types than the table's is first published beside it under a
+    passing name, so the table is dropped only when its successor stands.
+    """
+    result = spark.sql(query, args=args or {})
+    if not table_exists(spark, table) or [(f.name, f.dataType) for f in spark.table(table).schema] == [
+            (f.name, f.dataType) for f in result.schema]:
+        return publish(result, table, table_root, checks)
+    successor = f"{_database_of(spark, table)}.{unique_name('successor').replace('-', '_').lower()}"
+    version = publish(result, successor, table_root, checks)
+    spark.sql(f"DROP TABLE {table}")
+    spark.sql(f"ALTER TABLE {successor} RENAME TO {table}")
+    return version
 
 
 def clone_table(

@@ -25,6 +25,7 @@ from wharf.functions.nps import count_columns, score_columns
 from wharf.operators.loads import (
     append,
     clone_table,
+    default_buckets,
     full_refresh,
     non_empty,
     publish,
@@ -39,9 +40,6 @@ from wharf.sources.tables import read_table
 NPS_SCHEMA = "id BIGINT, created_at TIMESTAMP_NTZ, score INT"
 DEFAULT_LOAD_TIME = _dt.datetime(2022, 1, 1)
 BATCH_FIRST_DAY, BATCH_LAST_DAY = "2021-10-01", "2021-10-07"
-STAGE_FILES = 8  # a stage export is spread over at least this many part files
-# Buckets of the recurring upsert target; size so one bucket holds a few hundred MB.
-NPS_BUCKETS = 16
 
 
 def _tie_breaks():
@@ -77,7 +75,7 @@ def seed_target(
 
 def through_stage(df: DataFrame, ws: Workspace, schema: str = NPS_SCHEMA) -> DataFrame:
     """Export ``df`` to a fresh CSV stage folder and read it back by position into ``schema``."""
-    folder = write_stage(df, ws.folder("stage"), min_files=STAGE_FILES)
+    folder = write_stage(df, ws.folder("stage"))
     return read_stage(df.sparkSession, folder, schema)
 
 
@@ -181,7 +179,7 @@ def nps_replicate_day_upsert(
 ) -> DataFrame:
     """Extract production rows of one day, stage them, and upsert them into the target by id."""
     ws = workspace_for(spark, "nps_replicate_day_upsert", workspace)
-    table = seed_target(spark, tables_dir, ws, buckets=NPS_BUCKETS)
+    table = seed_target(spark, tables_dir, ws, buckets=default_buckets(spark))
     batch = through_stage(production_responses(spark, tables_dir).where(on_days("created_at", day)), ws)
     upsert(batch, table, ws.table_root("nps"), ["id"], "created_at", _tie_breaks())
     return spark.table(table)
@@ -202,7 +200,7 @@ def nps_backfill_range(
 ) -> DataFrame:
     """Upsert production rows of days ``first`` to ``last`` in one load, as the daily job would."""
     ws = workspace_for(spark, "nps_backfill_range", workspace)
-    table = seed_target(spark, tables_dir, ws, buckets=NPS_BUCKETS)
+    table = seed_target(spark, tables_dir, ws, buckets=default_buckets(spark))
     batch = through_stage(production_responses(spark, tables_dir).where(on_days("created_at", first, last)), ws)
     upsert(batch, table, ws.table_root("nps"), ["id"], "created_at", _tie_breaks())
     return spark.table(table)

@@ -16,6 +16,8 @@ from pyspark.sql import types as T
 
 from wharf.storage import unique_name
 
+FILE_ROWS = 1_000_000
+
 # CSV options used on both sides of a stage; together they round-trip values exactly.
 STAGE_OPTIONS = {
     "header": "false",
@@ -32,24 +34,13 @@ STAGE_OPTIONS = {
 }
 
 
-def _partitions(df: DataFrame) -> int:
-    try:
-        return df.rdd.getNumPartitions()
-    except Exception:  # no RDD view of this DataFrame: spread it regardless
-        return 0
-
-
-def write_stage(df: DataFrame, stage_root: str, min_files: int | None = None) -> str:
+def write_stage(df: DataFrame, stage_root: str) -> str:
     """Export ``df`` as CSV into a fresh folder under ``stage_root``; return the folder.
 
-    Part files follow the DataFrame's partitions. ``min_files`` spreads a
-    DataFrame with fewer partitions over that many files, since a
-    multi-line CSV file is read by a single task.
+    A multi-line CSV file is read by one task, so no part file gets more than ``FILE_ROWS`` rows.
     """
-    if min_files and _partitions(df) < min_files:
-        df = df.repartition(min_files)
     folder = f"{stage_root.rstrip('/')}/{unique_name('stage')}"
-    df.write.options(**STAGE_OPTIONS).csv(folder)
+    df.write.options(**STAGE_OPTIONS).option("maxRecordsPerFile", FILE_ROWS).csv(folder)
     return folder
 
 

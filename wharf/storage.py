@@ -2,8 +2,8 @@
 
 Every write goes to a folder that did not exist before, so a failed or
 repeated run never damages data written earlier. The shared root is the
-folder the cluster names in ``spark.checkpoint.dir`` (or, when that is
-unset, the session's warehouse folder); it is read from the session and
+folder the cluster names in ``spark.checkpoint.dir`` (or, in a local session
+without it, the warehouse folder); it is read from the session and
 never invented here.
 """
 
@@ -24,8 +24,9 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job output.
 
     Uses the directory set with ``SparkContext.setCheckpointDir``, the
-    ``spark.checkpoint.dir`` setting, or else the session's warehouse folder
-    (``spark.sql.warehouse.dir``), where Spark itself keeps managed tables.
+    ``spark.checkpoint.dir`` setting. Only a local session may do without: it uses
+    its warehouse folder (``spark.sql.warehouse.dir``), which on a cluster could
+    lie on one machine's disk.
     """
     try:
         root = spark.sparkContext.getCheckpointDir()
@@ -33,7 +34,7 @@ def shared_root(spark: SparkSession) -> str:
         root = None
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
+    if not root and spark.conf.get("spark.master", "local").startswith("local"):
         root = spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
         raise StorageNotConfigured(

@@ -46,8 +46,8 @@ def read_payload_stream(spark: SparkSession, landing_dir: str, max_files_per_tri
 
 
 def _quarantine(parsed: DataFrame, quarantine_dir: str, batch_id: int) -> None:
-    # "ignore" keeps a replayed batch from writing its rejects twice.
-    rejected(parsed).write.mode("ignore").parquet(f"{quarantine_dir}/batch={batch_id}")
+    # A replayed batch writes its rejects to the same folder again, whole even if the first try broke off.
+    rejected(parsed).write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}")
 
 
 def _days_with_version(valid: DataFrame) -> DataFrame:

@@ -5,12 +5,9 @@ stream-static join), reduced to distinct ``(month, userid)`` pairs held in
 the checkpointed state store, and counted per month. After each batch the
 complete, small result is published as the report table.
 
-By default no watermark is set: a record of any lateness still counts in
+No watermark is set: a record of any lateness still counts in
 its own month, and the state grows with the number of distinct user-months
-(a RocksDB state store suits that). With ``late_limit`` (for example
-``"45 days"``) the watermark trails the newest month seen by that much:
-de-duplication state of older months is dropped and their records, arriving
-later still, are ignored.
+(a RocksDB state store suits that).
 """
 
 from __future__ import annotations
@@ -20,14 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wharf.operators.sessions import period_column, period_label
-from wharf.operators.loads import publish
-
-INDEX_BUCKETS = 16  # buckets of the session index; size so one holds a few hundred MB
+from wharf.operators.loads import default_buckets, publish
 
 TIME_LANDING_SCHEMA = "sessionid STRING, ts TIMESTAMP_NTZ"
 
 
-def build_session_index(sessions: DataFrame, table: str, table_root: str, buckets: int = INDEX_BUCKETS) -> str:
+def build_session_index(sessions: DataFrame, table: str, table_root: str, buckets: int | None = None) -> str:
     """Publish the distinct ``(sessionid, userid)`` pairs, bucketed by ``sessionid``.
 
     A stream joins each micro-batch with this index: the index is read
@@ -35,7 +30,7 @@ def build_session_index(sessions: DataFrame, table: str, table_root: str, bucket
     whole session table on every batch.
     """
     pairs = sessions.select("sessionid", "userid").where(F.col("sessionid").isNotNull()).distinct()
-    return publish(pairs, table, table_root, buckets=(buckets, ["sessionid"]))
+    return publish(pairs, table, table_root, buckets=(buckets or default_buckets(sessions.sparkSession), ["sessionid"]))
 
 
 def start_mau_stream(
@@ -46,7 +41,6 @@ def start_mau_stream(
     table: str,
     table_root: str,
     max_files_per_trigger: int | None = None,
-    late_limit: str | None = None,
 ) -> StreamingQuery:
     """Count distinct users per month over all landed start records, then stop.
 
@@ -59,17 +53,7 @@ def start_mau_stream(
     times = reader.parquet(landing_dir).where(F.col("sessionid").isNotNull())
     users = sessions.select("sessionid", "userid").where(F.col("sessionid").isNotNull())
     pairs = times.join(users, "sessionid", "inner").select(period_column("month").alias("date"), "userid")
-    if late_limit is None:
-        distinct_pairs = pairs.dropDuplicates(["date", "userid"])
-    else:
-        # Watermarks need an instant; the month's first day at 00:00 UTC, from epoch days, needs no zone.
-        month_start = F.timestamp_seconds(F.unix_date("date").cast("bigint") * 86400)
-        distinct_pairs = (
-            pairs.withColumn("__month_start", month_start)
-            .withWatermark("__month_start", late_limit)
-            .dropDuplicates(["date", "userid", "__month_start"])
-        )
-    counts = distinct_pairs.groupBy("date").agg(F.count("userid").alias("user_count"))
+    counts = pairs.dropDuplicates(["date", "userid"]).groupBy("date").agg(F.count("userid").alias("user_count"))
 
     def each_batch(result: DataFrame, batch_id: int) -> None:
         publish(result.select(period_label("month"), "user_count"), table, table_root)
