@@ -42,7 +42,9 @@ def fewest_bins(sizes: np.ndarray, capacity: int) -> float:
         return 0.0
     ordered = np.sort(np.minimum(sizes, capacity))
     sums = np.concatenate([[0], np.cumsum(ordered)])
-    thresholds = np.unique(np.concatenate([[0], ordered[ordered <= capacity // 2]]))
+    half = capacity // 2
+    thresholds = np.unique(np.concatenate([[0], ordered[ordered <= half], capacity + 1 - ordered[ordered > half + 1]]))
+    thresholds = thresholds[thresholds <= half]
     low = np.searchsorted(ordered, thresholds, side="left")
     high = np.searchsorted(ordered, capacity - thresholds, side="right")
     return float(((len(ordered) - high) + (sums[high] - sums[low]) / capacity).max())
