@@ -75,7 +75,7 @@ def _placed(rows: DataFrame, n_shards: int) -> DataFrame:
     capacity = max(1, -(-total // (n_shards * BUNDLES_PER_SHARD)))
     bundles = saved(_bundled(groups, capacity), "shard-bundles")
     # At most about two bundles for each one that a shard needs, and one for each task.
-    sizes = bundles.groupBy("bundle").agg(F.sum("weight").alias("weight")).orderBy("bundle").toPandas()
+    sizes = bundles.groupBy("bundle").agg(F.sum("weight").alias("weight")).orderBy("bundle").toArrow().to_pandas()
     shard_of = spark.createDataFrame(
         pd.DataFrame({"bundle": sizes["bundle"].astype(np.int64),
                       "shard": even_bins(sizes["weight"].to_numpy(dtype=np.int64), n_shards)}),

@@ -85,7 +85,7 @@ class _Table:
     """Values by 64-bit key in open addressing, looked up for whole arrays."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
-        self.shift = np.uint64(64 - max(4, (3 * len(keys)).bit_length()))
+        self.shift = np.uint64(64 - max(4, (3 * len(keys) // 2).bit_length()))
         size = 1 << (64 - int(self.shift))
         self.keys, self.values = np.zeros(size, dtype=np.uint64), np.zeros(size, dtype=np.float32)
         left, at = np.arange(len(keys)), self._slot(keys)
@@ -174,7 +174,7 @@ def grow(counts: DataFrame) -> SuffixTree:
         F.sum(F.col("n") * F.ln(F.col("n") / F.col("total") / F.col("expected"))).alias("gain"),
         F.first("symbols").alias("symbols")).where(F.col("gain") >= LEAST_GAIN * F.col("symbols"))
     held = gains.orderBy(F.desc("gain"), "depth", "context").limit(MOST_CONTEXTS).select("depth", "context")
-    rows = nodes.join(held, ["depth", "context"]).unionByName(nodes.where("depth = 0")).toPandas()
+    rows = nodes.join(held, ["depth", "context"]).unionByName(nodes.where("depth = 0")).toArrow().to_pandas()
 
     tree = SuffixTree(*(np.empty(0, dtype=t) for t in (np.uint64, np.float32) * 2))
     for depth, level in sorted(rows.groupby("depth")) if len(rows) else []:
@@ -208,7 +208,7 @@ def score(docs: DataFrame, training: DataFrame, text: str = "text") -> DataFrame
     n_words, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tokens = n_words + n_texts
     whole = max(tokens + 0.5 * (distinct + (n_texts > 0) + 1), 1.0)
-    frequent = words.orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS).select("key", "n").toPandas()
+    frequent = words.orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS).select("key", "n").toArrow().to_pandas()
     table = _Table(frequent["key"].to_numpy(dtype=np.int64).view(np.uint64),
                    np.log10((frequent["n"].to_numpy(dtype=float) + 0.5) / whole))
     end_score = math.log10((n_texts + 0.5) / whole)
