@@ -13,7 +13,7 @@ _SPACE = 32
 #: White space becomes a space, and A to Z lower case; all other characters stay.
 FOLD_CASE = bytes(c + 32 if 65 <= c <= 90 else _SPACE if 9 <= c <= 13 else c for c in range(256))
 #: Texts are worked on in slices of about this many bytes, so that arrays stay small.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))

@@ -26,6 +26,9 @@ LEAST_SIMILARITY = 0.8
 #: At similarity 0.8, twenty bands of four registers miss a pair once in 38,000.
 BANDS, ROWS = 20, 4
 
+#: Points of Poisson processes drawn at a time.
+POINTS_AT_ONCE = 1 << 18
+
 _REGISTERS = BANDS * ROWS
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 SIGNATURE = "struct<content: binary, bands: array<bigint>, shingles: array<int>>"
@@ -76,7 +79,10 @@ def signatures(shingles: np.ndarray, text: np.ndarray, weights: np.ndarray, n_te
         count = np.arange(step + 1, step + points + 1, dtype=np.uint64)
         random = mixed(state[:, None] + count * _STEP)
         gaps = -np.log(((random >> np.uint64(20)) + np.uint64(1)) * 2.0 ** -44)
-        times = time[:, None] + np.cumsum(gaps, axis=1) / width[:, None]
+        gaps /= width[:, None]
+        gaps[:, 0] += time
+        # Added one by one, so that the times don't depend on how many points are drawn at once.
+        times = np.cumsum(gaps, axis=1)
         register = (((random & np.uint64(0xFFFFF)) * np.uint64(_REGISTERS)) >> np.uint64(20)).astype(np.int64)
         weight = (mixed(random) >> np.uint64(11)) * 2.0 ** -53 * width[:, None]
         counts = weight < room[:, None]
@@ -85,7 +91,7 @@ def signatures(shingles: np.ndarray, text: np.ndarray, weights: np.ndarray, n_te
         going = time < registers.max(axis=1)[row]
         state, room, row, time, width = (x[going] for x in (state, room, row, time, width))
         step += points
-        points = min(64, 2 * points) if step > 3 else 1
+        points = max(1, min(64, 2 * points, POINTS_AT_ONCE // max(1, len(state)))) if step > 3 else 1
     return registers
 
 
