@@ -206,6 +206,8 @@ def keep_one(docs: DataFrame, id_column: str = "doc_id", text: str = "text") ->
     """
     classes = saved(near_duplicates(docs, id_column, text).select(
         "class_row", F.struct(F.col("id").isNull().alias("no_id"), "id", "row").alias("rank")), "duplicate-classes")
-    extra = classes.join(classes.groupBy("class_row").agg(F.min("rank").alias("first")), "class_row").where("rank <> first")
+    classes = classes.select("class_row", "rank", F.col("rank.row").alias("row"))
+    firsts = classes.groupBy("class_row").agg(F.min("rank").alias("first")).select(F.col("first.row").alias("row"))
+    extra = classes.join(firsts, "row", "left_anti").select("row")
     return docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")).join(
-        extra.select("rank.row"), "row", "left_anti").select("doc.*")
+        extra, "row", "left_anti").select("doc.*")
