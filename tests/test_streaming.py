@@ -11,7 +11,7 @@ from wharf.operators.loads import create_table, merge_latest, publish, read_publ
 from wharf.operators.nps import nps_summary
 from wharf.operators.sessions import active_users
 from wharf.plans.workspace import new_workspace
-from wharf.streaming.forecast import start_forecast_refresh_stream, start_forecast_upsert_stream
+from wharf.streaming.forecast import current_forecast, start_forecast_refresh_stream, start_forecast_upsert_stream
 from wharf.streaming.nps import start_nps_summary_stream, start_nps_upsert_stream
 from wharf.streaming.sessions import start_mau_stream
 
@@ -70,6 +70,13 @@ def test_forecast_refresh_stream_ignores_late_older_payload(spark):
     got = sorted((r.date.isoformat(), r.temp, r.payload_id) for r in read_published(spark, table).collect())
     assert got == [("2021-12-03", 6.5, 2), ("2021-12-04", 2.0, 2)]
 
+    # The newest payload has only the day that is never loaded, and an older one lands after it.
+    one_day = (4, 7, T(2021, 12, 5), T(2021, 12, 5), json.dumps({"daily": [_day(1638673200, 3.0)]}))
+    for batch in ([one_day], [A]):
+        _payloads(spark, batch).coalesce(1).write.mode("append").parquet(landing)
+        _run(start)
+        assert current_forecast(spark, table).count() == 0
+
 
 def _nps(spark, rows):
     return spark.createDataFrame(rows, "id BIGINT, created_at TIMESTAMP_NTZ, score INT")

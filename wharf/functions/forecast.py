@@ -66,23 +66,31 @@ def _element_complete(e: Column) -> Column:
     )
 
 
+def daily_length(body: Column) -> Column:
+    """Number of elements of a body's ``daily`` array, whatever they are; NULL if it isn't an array."""
+    return F.json_array_length(F.get_json_object(body, "$.daily"))
+
+
 def payload_status(parsed: Column, body: str | Column = "body") -> Column:
     """Status of one payload from its parsed struct and raw body.
 
     A type mismatch inside an otherwise readable object also sets the
     corrupt field, so only in that rare case is the body parsed again, to tell
     text that is not an object from an object whose ``daily`` is not an array,
-    or is one of other things than days.
+    or is one of other things than days. Text after an object makes the body malformed.
     """
     b = F.col(body) if isinstance(body, str) else body
     daily = parsed["daily"]
     corrupt = parsed[CORRUPT_FIELD]
+    # from_json stops after the first value; as the elements of an array, all of the text is read.
+    one_value = F.coalesce(F.json_array_length(F.concat(F.lit("["), b, F.lit("]"))) == 1, b.isNull())
     return (
-        F.when(
+        F.when(~one_value, F.lit(MALFORMED))
+        .when(
             daily.isNull(),
             F.when(corrupt.isNull(), F.lit(ERROR))
             .when(~F.coalesce(F.schema_of_variant(F.try_parse_json(b)).startswith("OBJECT"), F.lit(False)), F.lit(MALFORMED))
-            .when(F.json_array_length(F.get_json_object(b, "$.daily")) > 0, F.lit(INCOMPLETE))
+            .when(daily_length(b) > 0, F.lit(INCOMPLETE))
             .otherwise(F.lit(ERROR)),
         )
         .when(F.size(daily) == 0, F.lit(EMPTY))

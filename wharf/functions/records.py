@@ -22,6 +22,12 @@ def number_text(c: Column) -> Column:
     return c.cast("string")
 
 
+def converted(source: Column, value: Column, what: str) -> Column:
+    """``value``, failing the task where it is NULL though its ``source`` is not."""
+    fits = source.isNull() | value.isNotNull()
+    return F.when(F.assert_true(fits, F.concat(F.lit(f"not a valid {what}: "), source.cast("string"))).isNull(), value)
+
+
 def join_record(date: Column, temp: Column, min_temp: Column, max_temp: Column) -> Column:
     """``yyyy/MM/dd,temp,min,max`` text for one forecast day."""
     fields = F.struct(
@@ -37,7 +43,7 @@ def split_record(record: str | Column = "record") -> list[Column]:
     """Typed ``date, temp, min_temp, max_temp`` from a record.
 
     ``assert_true`` fails the task on a record with other than four fields;
-    ANSI casts fail it on text that is not a number or a date.
+    text that is not a number or a date fails it too, in any SQL mode.
     """
     r = F.col(record) if isinstance(record, str) else record
     parts = F.split(r, ",")
@@ -47,8 +53,7 @@ def split_record(record: str | Column = "record") -> list[Column]:
     )
     field = [F.nullif(checked[i], F.lit("")) for i in range(len(RECORD_FIELDS))]  # empty field: NULL
     return [
-        F.to_date(field[0], RECORD_DATE_FORMAT).alias("date"),
-        field[1].cast("double").alias("temp"),
-        field[2].cast("double").alias("min_temp"),
-        field[3].cast("double").alias("max_temp"),
+        converted(field[0], F.try_to_date(field[0], RECORD_DATE_FORMAT), "date").alias("date"),
+        *[converted(text, text.try_cast("double"), name).alias(name)
+          for name, text in zip(RECORD_FIELDS[1:], field[1:], strict=True)],
     ]

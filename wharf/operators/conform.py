@@ -1,7 +1,7 @@
 """Conform text or loosely typed rows to a typed target table.
 
-Each target column is cast with ANSI semantics, so a value that does not fit
-fails the job instead of turning into NULL. Dates given as text use an
+Each target column is cast with ANSI semantics, whatever the session's SQL mode, so
+a value that does not fit fails the job instead of turning into NULL. Dates given as text use an
 explicit pattern. Text columns declared ``VARCHAR(n)`` or ``CHAR(n)`` fail the
 job on a value longer than ``n`` characters, since rows written by path do
 not pass through the catalog's own length check. A target column the rows
@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wharf.functions.records import converted
+
 DEFAULT_METADATA_KEY = "CURRENT_DEFAULT"  # where Spark keeps a column's DEFAULT expression
 WIDTH_METADATA_KEY = "__CHAR_VARCHAR_TYPE_STRING"  # where Spark keeps a declared CHAR/VARCHAR width
 
@@ -59,9 +61,11 @@ def conform(
             continue
         c = F.col(field.name)
         if isinstance(field.dataType, T.DateType) and date_format and isinstance(rows.schema[field.name].dataType, T.StringType):
-            typed = F.to_date(c, date_format)
+            typed = converted(c, F.try_to_date(c, date_format), field.name)
+        elif rows.schema[field.name].dataType == field.dataType:
+            typed = c
         else:
-            typed = c.cast(field.dataType)
+            typed = converted(c, c.try_cast(field.dataType), field.name)
         width = declared_width(field)
         if width is not None:
             typed = within_width(typed, field.name, width)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wharf.functions.dates import epoch_seconds_to_local_date, epoch_seconds_to_utc_date
-from wharf.functions.forecast import OK, parse_body, payload_status
+from wharf.functions.forecast import EMPTY, INCOMPLETE, OK, daily_length, parse_body, payload_status
 from wharf.operators.latest import latest_per_key
 
 PAYLOAD_COLUMNS = ("payload_id", "location_id", "fetched_at")
@@ -42,7 +42,9 @@ def parse_payloads(payloads: DataFrame, keep_rejected_body: bool = False) -> Dat
         F.col("_p")["daily"].alias("daily"),
         status.alias("status"),
         "body",
-    ).withColumn("n_days", F.when(F.col("daily").isNotNull(), F.size("daily")).cast("int"))
+    ).withColumn("n_days", F.when(
+        F.col("status").isin(EMPTY, INCOMPLETE, OK),
+        F.when(F.col("daily").isNotNull(), F.size("daily")).otherwise(daily_length(F.col("body")))).cast("int"))
     if keep_rejected_body:
         return out.withColumn("body", F.when(F.col("status") != OK, F.col("body")))
     return out.drop("body")

@@ -22,6 +22,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -278,9 +280,12 @@ def upsert(
     target = spark.table(table)
     spec = bucket_spec(spark, table)
     if spec is not None and sorted(spec[1]) == sorted(keys):
+        # A join matches no NULL keys, so the few rows with one are merged apart.
+        keyed = reduce(and_, [F.col(key).isNotNull() for key in keys])
+        keyless = merge_latest(target.where(~keyed), batch.where(~keyed), keys, version, tie_breaks)
         # Appended rows may repeat a key; within its bucket the newest is found without a shuffle.
-        target = latest_per_key(target, keys, [F.col(version).desc_nulls_last(), *tie_breaks])
-        merged = merge_into_unique(target, batch, keys, version, tie_breaks, spec[0])
+        target = latest_per_key(target.where(keyed), keys, [F.col(version).desc_nulls_last(), *tie_breaks])
+        merged = merge_into_unique(target, batch.where(keyed), keys, version, tie_breaks, spec[0]).unionByName(keyless)
     else:
         merged = merge_latest(target, batch, keys, version, tie_breaks)
     return publish(merged, table, table_root, checks)

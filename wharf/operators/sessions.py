@@ -112,9 +112,9 @@ def active_users(
 def retention(sessions: DataFrame, times: DataFrame) -> DataFrame:
     """Per month: distinct active users and how many of them are active again the next month.
 
-    Distinct ``(month, userid)`` pairs (non-NULL users and months, matched sessions) are
-    joined with the same pairs shifted back one month, on both columns, so a
-    very active user is just one key per month. Returns ``month``,
+    Each distinct ``(month, userid)`` pair (non-NULL users and months, matched sessions) counts
+    for its own month and, as a return, for the month before, so the sessions
+    are joined once. Returns ``month``,
     ``active_users``, ``retained_next_month`` and ``retention`` (their ratio).
     """
     pairs = (
@@ -123,10 +123,12 @@ def retention(sessions: DataFrame, times: DataFrame) -> DataFrame:
         .select("date", "userid")
         .distinct()
     )
-    again = pairs.select(F.add_months("date", -1).alias("date"), "userid", F.lit(True).alias("again"))
-    flagged = pairs.join(again, ["date", "userid"], "left")
-    counted = flagged.groupBy("date").agg(
-        F.count(F.lit(1)).alias("active_users"), F.count_if(F.col("again").isNotNull()).alias("retained_next_month")
+    own = F.struct("date", F.lit(True).alias("active"))
+    before = F.struct(F.add_months("date", -1).alias("date"), F.lit(False).alias("active"))
+    months = pairs.select("userid", F.inline(F.array(own, before))).groupBy("date", "userid").agg(
+        F.bool_or("active").alias("active"), F.bool_or(~F.col("active")).alias("again"))
+    counted = months.where("active").groupBy("date").agg(
+        F.count(F.lit(1)).alias("active_users"), F.count_if("again").alias("retained_next_month")
     )
     return counted.select(
         period_label("month").alias("month"),
@@ -139,16 +141,16 @@ def retention(sessions: DataFrame, times: DataFrame) -> DataFrame:
 def conflicting_sessions(sessions: DataFrame, times: DataFrame) -> DataFrame:
     """Per month: matched sessions, and those recorded under two or more users or channels.
 
-    Per (month, session) the least and greatest non-NULL user and channel are
-    taken in one partially aggregated pass; they differ exactly when there
-    are two or more distinct values. Returns ``month``, ``sessions``,
+    The least and greatest non-NULL user and channel of each session are
+    taken before the join, so a session with very many rows joins as one; they differ
+    exactly when there are two or more distinct values. Returns ``month``, ``sessions``,
     ``many_users``, ``many_channels`` and ``conflicting`` (either).
     """
-    pairs = _session_periods_join(sessions, times, ["userid", "channel"], period_column("month"), False)
-    per_session = pairs.groupBy("date", "sessionid").agg(
+    values = sessions.groupBy("sessionid").agg(
         (F.min("userid") < F.max("userid")).alias("users"),
         (F.min("channel") < F.max("channel")).alias("channels"),
     )
+    per_session = _session_periods_join(values, times, ["users", "channels"], period_column("month"), False)
     users = F.coalesce(F.col("users"), F.lit(False))
     channels = F.coalesce(F.col("channels"), F.lit(False))
     counted = per_session.groupBy("date").agg(
@@ -161,9 +163,13 @@ def conflicting_sessions(sessions: DataFrame, times: DataFrame) -> DataFrame:
 
 
 def sessions_by_group(sessions: DataFrame, times: DataFrame, by: Sequence[str] = ("channel",)) -> DataFrame:
-    """Distinct matched sessions per month and ``by`` columns, as ``sessions``."""
-    pairs = _session_periods_join(sessions, times, list(by), period_column("month"), False)
-    counted = pairs.groupBy("date", *by).agg(F.count_distinct("sessionid").alias("sessions"))
+    """Distinct matched sessions per month and ``by`` columns, as ``sessions``.
+
+    Repeated rows are dropped before the join, so each joined row is one session of its group.
+    """
+    different = sessions.select("sessionid", *by).distinct()
+    pairs = _session_periods_join(different, times, list(by), period_column("month"), False)
+    counted = pairs.groupBy("date", *by).agg(F.count(F.lit(1)).alias("sessions"))
     return counted.select(period_label("month"), *by, "sessions")
 
 

@@ -25,7 +25,7 @@ from wharf.operators.forecast import (
     rejected,
     usable,
 )
-from wharf.operators.loads import create_table, publish
+from wharf.operators.loads import create_table, publish, read_published
 
 PAYLOAD_LANDING_SCHEMA = (
     "payload_id BIGINT, location_id BIGINT, fetched_at TIMESTAMP_NTZ, arrived_at TIMESTAMP_NTZ, body STRING"
@@ -67,9 +67,17 @@ def upsert_batch(valid: DataFrame, table: str, table_root: str) -> None:
 
 
 def refresh_batch(valid: DataFrame, table: str, table_root: str) -> None:
-    """Keep, per location, only the days of the newest usable payload seen so far."""
+    """Keep, per location, only the days of the newest usable payload seen so far.
+
+    If that payload has no day to load, one row without a date stands for it, so that older
+    payloads stay out; ``current_forecast`` leaves such rows out.
+    """
     spark = valid.sparkSession
-    new_days = _days_with_version(latest_payload_per_location(valid))
+    newest_payloads = latest_payload_per_location(valid)
+    without_days = newest_payloads.where(F.size("daily") <= SKIP_DAYS).select(
+        "location_id", *[F.lit(None).alias(c) for c in FORECAST_COLUMNS if c != "location_id"],
+        F.col("fetched_at").alias("created_at"), "payload_id")
+    new_days = _days_with_version(newest_payloads).unionByName(without_days)
     old_days = spark.table(table).select(*TARGET_COLUMNS)
     newest = Window.partitionBy("location_id").orderBy(F.col("created_at").desc(), F.col("payload_id").desc())
     ranked = old_days.unionByName(new_days).withColumn("__rank", F.dense_rank().over(newest))
@@ -78,6 +86,11 @@ def refresh_batch(valid: DataFrame, table: str, table_root: str) -> None:
     publish(kept.select(*TARGET_COLUMNS), table, table_root)
 
 
+def current_forecast(spark: SparkSession, table: str) -> DataFrame:
+    """The forecast days in a table that the refresh stream keeps."""
+    return read_published(spark, table).where(F.col("date").isNotNull())
+
+
 def _start(
     spark: SparkSession,
     landing_dir: str,
