@@ -61,6 +61,22 @@ def test_near_duplicates_join_copies_with_small_changes_only(spark, tmp_path):
     assert {r["id"]: r["class_id"] for r in found} == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 5, 7: 7}
 
 
+def test_the_right_rows_are_dropped_when_files_are_split_anew(spark, tmp_path):
+    docs = [(k, prose(100 + k // 2 if k < 6 else 100 + k, 60 + k // 2)) for k in range(24)]
+    spark.createDataFrame(docs, "doc_id BIGINT, text STRING").repartition(12, "doc_id").write.parquet(str(tmp_path / "docs"))
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    try:
+        spark.conf.set(setting, "1000")
+        kept = near_duplicates.keep_one(spark.read.parquet(str(tmp_path / "docs")))
+        spark.conf.set(setting, "100000000")
+        spark.conf.set("spark.sql.files.minPartitionNum", "1")
+        assert sorted(r["doc_id"] for r in kept.collect()) == [0, 2, 4, *range(6, 24)]
+    finally:
+        spark.conf.set(setting, before)
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(1)
     shingles = rng.integers(1, 1 << 62, 300).astype(np.uint64)

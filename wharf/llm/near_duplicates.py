@@ -177,17 +177,9 @@ def _linked(members: DataFrame, shingles: DataFrame) -> DataFrame:
     return components(links.unionByName(more)) if more.head(1) else labels
 
 
-def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """``row, id, class_id, class_row`` for each row of ``docs``: the least id of its class, and the class itself.
-
-    Texts are near-duplicates if the bags of their five-word shingles have a Jaccard similarity of 0.8 or
-    more; classes join all that are linked by such pairs. White space and the case of A to Z are
-    ignored. Texts under five words are alike only if equal; so are NULL and empty ones. Rows with equal
-    or NULL ids are documents of their own; a class without any id has none. ``row`` is
-    ``monotonically_increasing_id()`` of ``docs``, which should be read from files, so that it stays the same.
-    """
-    rows = saved(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), F.col(text).alias("text"))
-                 .select("row", "id", F.arrow_udf(_signature, SIGNATURE)("text").alias("s")).select("row", "id", "s.*"), "duplicate-signatures")
+def _classes(docs: DataFrame) -> DataFrame:
+    """``row, id, class_id, class_row`` of the ``row, id, text`` of ``docs``, which are read once."""
+    rows = saved(docs.select("row", "id", F.arrow_udf(_signature, SIGNATURE)("text").alias("s")).select("row", "id", "s.*"), "duplicate-signatures")
     nodes = saved(rows.groupBy("content").agg(F.min("row").alias("node"), F.min("id").alias("least")), "duplicate-contents")
     firsts = rows.join(nodes.select(F.col("node").alias("row")), "row", "left_semi")
     keys = saved(firsts.select(F.col("row").alias("node"), F.explode("bands").alias("band")), "duplicate-bands")
@@ -199,15 +191,28 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     return rows.select("row", "id", "content").join(classes, "content").select("row", "id", "class_id", "class_row")
 
 
+def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """``row, id, class_id, class_row`` for each row of ``docs``: the least id of its class, and the class itself.
+
+    Texts are near-duplicates if the bags of their five-word shingles have a Jaccard similarity of 0.8 or
+    more; classes join all that are linked by such pairs. White space and the case of A to Z are
+    ignored. Texts under five words are alike only if equal; so are NULL and empty ones. Rows with equal
+    or NULL ids are documents of their own; a class without any id has none. ``row`` tells the rows of this
+    result apart; another read of ``docs`` may number them differently.
+    """
+    return _classes(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), F.col(text).alias("text")))
+
+
 def keep_one(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` without further members of a class of near-duplicates, with their own columns.
 
     The row with the least id stays, a row with an id before one without, and of equal ids the first.
+    The rows are saved with their numbers, since a second read may split the files differently.
     """
-    classes = saved(near_duplicates(docs, id_column, text).select(
+    docs = saved(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "duplicate-documents")
+    classes = saved(_classes(docs.select("row", F.col("doc")[id_column].alias("id"), F.col("doc")[text].alias("text"))).select(
         "class_row", F.struct(F.col("id").isNull().alias("no_id"), "id", "row").alias("rank")), "duplicate-classes")
     classes = classes.select("class_row", "rank", F.col("rank.row").alias("row"))
     firsts = classes.groupBy("class_row").agg(F.min("rank").alias("first")).select(F.col("first.row").alias("row"))
     extra = classes.join(firsts, "row", "left_anti").select("row")
-    return docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")).join(
-        extra, "row", "left_anti").select("doc.*")
+    return docs.join(extra, "row", "left_anti").select("doc.*")
