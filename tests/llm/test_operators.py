@@ -107,6 +107,28 @@ def test_repeated_passages_have_their_places(spark, tmp_path):
             for r in found} == {frozenset([(1, 30, 100), (2, 90, 160)])}
 
 
+def test_passages_are_found_when_files_are_split_anew(spark, tmp_path, monkeypatch):
+    docs = [(k, f"{prose(200 + k, 20)} {prose(300 + k // 2, 80)}") for k in range(24)]
+    spark.createDataFrame(docs, "doc_id BIGINT, text STRING").repartition(12, "doc_id").write.parquet(str(tmp_path / "docs"))
+    setting, save = "spark.sql.files.maxPartitionBytes", repeated_passages.saved
+    before = spark.conf.get(setting)
+
+    def saved_then_split_anew(df, label):
+        table = save(df, label)
+        spark.conf.set(setting, "100000000")
+        spark.conf.set("spark.sql.files.minPartitionNum", "1")
+        return table
+
+    monkeypatch.setattr(repeated_passages, "saved", saved_then_split_anew)
+    try:
+        spark.conf.set(setting, "1000")
+        found = repeated_passages.repeated_passages(spark.read.parquet(str(tmp_path / "docs"))).collect()
+    finally:
+        spark.conf.set(setting, before)
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert {frozenset([r["id"], r["source_id"]]) for r in found} == {frozenset([k, k + 1]) for k in range(0, 24, 2)}
+
+
 def test_archives_become_warc_records_with_revisits(spark, tmp_path):
     page, small = "<p>" + "x" * 1500, "<p>small"
     records = [("http://a.example/1", page), ("http://a.example/ 2", page), ("http://a.example/3", small),
