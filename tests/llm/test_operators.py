@@ -107,6 +107,17 @@ def test_repeated_passages_have_their_places(spark, tmp_path):
             for r in found} == {frozenset([(1, 30, 100), (2, 90, 160)])}
 
 
+def test_passages_are_found_behind_partial_quotes(spark, tmp_path):
+    docs = []
+    for k in range(0, 120, 3):
+        passage = prose(1000 + k, 50)
+        quote = " ".join(passage.split()[:45])
+        docs += [(k, f"{quote} {prose(2000 + k, 40)}"), (k + 1, f"{prose(3000 + k, 40)} {passage}"), (k + 2, f"{passage} {prose(4000 + k, 40)}")]
+    spark.createDataFrame(docs, "doc_id BIGINT, text STRING").coalesce(1).write.parquet(str(tmp_path / "docs"))
+    found = repeated_passages.repeated_passages(spark.read.parquet(str(tmp_path / "docs"))).collect()
+    assert {(r["source_id"], r["id"]) for r in found} >= {(k + 1, k + 2) for k in range(0, 120, 3)}
+
+
 def test_passages_are_found_when_files_are_split_anew(spark, tmp_path, monkeypatch):
     docs = [(k, f"{prose(200 + k, 20)} {prose(300 + k // 2, 80)}") for k in range(24)]
     spark.createDataFrame(docs, "doc_id BIGINT, text STRING").repartition(12, "doc_id").write.parquet(str(tmp_path / "docs"))
