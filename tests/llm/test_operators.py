@@ -118,6 +118,18 @@ def test_passages_are_found_behind_partial_quotes(spark, tmp_path):
     assert {(r["source_id"], r["id"]) for r in found} >= {(k + 1, k + 2) for k in range(0, 120, 3)}
 
 
+def test_passages_with_a_changed_word_are_found(spark, tmp_path):
+    docs = []
+    for k in range(0, 1000, 2):
+        passage = prose(5000 + k, 50).split()
+        changed = [*passage[:5 + k % 40], "changed", *passage[6 + k % 40:]]
+        docs += [(k, f"{prose(7000 + k, 40)} {' '.join(passage)} {prose(9000 + k, 40)}"),
+                 (k + 1, f"{prose(11000 + k, 40)} {' '.join(changed)} {prose(13000 + k, 40)}")]
+    spark.createDataFrame(docs, "doc_id BIGINT, text STRING").coalesce(1).write.parquet(str(tmp_path / "docs"))
+    found = repeated_passages.repeated_passages(spark.read.parquet(str(tmp_path / "docs"))).collect()
+    assert len({r["id"] // 2 for r in found if r["id"] // 2 == r["source_id"] // 2}) >= 495
+
+
 def test_passages_are_found_when_files_are_split_anew(spark, tmp_path, monkeypatch):
     docs = [(k, f"{prose(200 + k, 20)} {prose(300 + k // 2, 80)}") for k in range(24)]
     spark.createDataFrame(docs, "doc_id BIGINT, text STRING").repartition(12, "doc_id").write.parquet(str(tmp_path / "docs"))
