@@ -202,6 +202,14 @@ def test_the_model_finds_numbers_that_strict_patterns_miss(spark):
     assert [[(s["kind"], s["strict"]) for s in r["spans"]] for r in found] == [[("phone", False), ("email", True)], []]
 
 
+def test_the_tree_keeps_all_contexts_that_differ(spark):
+    # Five-byte contexts, each with a byte of its own after it that the last four don't tell.
+    first, others = F.expr("97 + id % 16"), F.expr("(id div 16) + 1633771873")
+    counts = spark.range(160_000).select(F.lit(1).alias("kind"), (
+        F.shiftleft(first.cast("long"), 40) + F.shiftleft(others.cast("long"), 8) + first).alias("key"), F.lit(20).cast("long").alias("n"))
+    assert len(suffix_tree.grow(counts).contexts) > 160_000
+
+
 def test_likely_texts_score_higher(spark):
     training = spark.createDataFrame([(k, prose(k, 100)) for k in range(100)], "doc_id BIGINT, text STRING")
     docs = spark.createDataFrame([(1, prose(900, 50)), (2, " ".join(w[::-1] for w in prose(900, 50).split()))], "doc_id BIGINT, text STRING")

@@ -25,8 +25,6 @@ DEPTH = 5
 #: Gain in log-likelihood that a context must bring for each byte seen after it, and its least count.
 LEAST_GAIN = 3.0
 LEAST_COUNT = 8
-#: Contexts in a tree: those with the greatest gain.
-MOST_CONTEXTS = 150_000
 #: Words whose counts are sent to every task.
 FREQUENT_WORDS = 250_000
 
@@ -156,8 +154,9 @@ class SuffixTree:
 def grow(counts: DataFrame) -> SuffixTree:
     """The tree of the byte runs counted by ``count_corpus``.
 
-    The contexts are tested where the counts lie. Those held, a bounded number, come to the driver,
-    where each distribution is smoothed with that of the longest shorter context held.
+    The contexts are tested where the counts lie. All that pass are held and come to the driver, where
+    each distribution is smoothed with that of the longest shorter context held. So the tree, which is
+    sent to every task, grows with the variety of the corpus.
     """
     grams = counts.where(F.col("kind") == _BYTES)
     by_depth = grams.select(F.explode(F.expr(f"sequence(0, {DEPTH})")).alias("depth"), "key", "n").select(
@@ -172,8 +171,8 @@ def grow(counts: DataFrame) -> SuffixTree:
         "suffix", F.expr("context & (shiftleft(1L, 8 * (depth - 1)) - 1)")).join(
         shorter, ["depth", "suffix", "symbol"]).groupBy("depth", "context").agg(
         F.sum(F.col("n") * F.ln(F.col("n") / F.col("total") / F.col("expected"))).alias("gain"),
-        F.first("symbols").alias("symbols")).where(F.col("gain") >= LEAST_GAIN * F.col("symbols"))
-    held = gains.orderBy(F.desc("gain"), "depth", "context").limit(MOST_CONTEXTS).select("depth", "context")
+        F.first("symbols").alias("symbols"))
+    held = gains.where(F.col("gain") >= LEAST_GAIN * F.col("symbols")).select("depth", "context")
     rows = nodes.join(held, ["depth", "context"]).unionByName(nodes.where("depth = 0")).toArrow().to_pandas()
 
     tree = SuffixTree(*(np.empty(0, dtype=t) for t in (np.uint64, np.float32) * 2))
