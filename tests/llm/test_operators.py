@@ -98,6 +98,15 @@ def test_reordered_benchmark_passages_are_found(spark):
     assert [(r["doc_id"], r["l"]["item_id"], r["l"]["coverage"], r["l"]["n_tiles"]) for r in found] == [(1, 4, 1.0, 2)]
 
 
+def test_the_longest_match_comes_first_in_very_long_texts(spark):
+    item = prose(14, 15).split()
+    text = " ".join([*item[4:11], prose(15, 60_000), *item])
+    docs = spark.createDataFrame([(1, text)], "doc_id BIGINT, text STRING")
+    benchmark = spark.createDataFrame([(4, " ".join(item))], "item_id BIGINT, text STRING")
+    found = decontamination.with_leaks(docs, benchmark).select(F.explode("leaks").alias("l")).collect()
+    assert [(r["l"]["item_id"], r["l"]["coverage"], r["l"]["n_tiles"]) for r in found] == [(4, 1.0, 1)]
+
+
 def test_repeated_passages_have_their_places(spark, tmp_path):
     passage = prose(9, 70)
     docs = [(1, f"{prose(10, 30)} {passage}"), (2, f"{prose(11, 90)} {passage} {prose(12, 20)}"), (3, prose(13, 200))]

@@ -23,7 +23,7 @@ LEAST_RUN = 5
 LEAST_COVERAGE = 0.6
 #: Words of benchmark text held at once by a task.
 BLOCK_WORDS = 2_000_000
-#: Longer texts are tiled in parts of this many words, which go on marking the same items.
+#: Shared runs of longer texts are looked up in parts of this many words.
 WORDS_AT_ONCE = 50_000
 
 LEAKS = "array<struct<item_id: bigint, coverage: double, n_tiles: int>>"
@@ -91,18 +91,18 @@ class _Block:
 
     def leaks(self, text: np.ndarray, at: np.ndarray, hashes: np.ndarray) -> list[dict]:
         """Items that ``text`` covers; ``at`` and ``hashes`` are its runs that may be shared."""
-        used: dict[int, np.ndarray] = {}
-        tiles: dict[int, int] = {}
-        for part in np.split(np.arange(len(at)), np.flatnonzero(np.diff(at // WORDS_AT_ONCE)) + 1):
-            t, item, place = self._pairs(text, at[part], hashes[part])
-            order = np.argsort(item, kind="stable")
-            for group in np.split(order, np.flatnonzero(np.diff(item[order])) + 1):
-                if len(group):
-                    i, begin = int(item[group[0]]), int(t[group].min())
-                    marks = used.setdefault(i, np.zeros(self.lengths[i], dtype=bool))
-                    text_used = np.zeros(int(t[group].max()) - begin + LEAST_RUN, dtype=bool)
-                    tiles[i] = tiles.get(i, 0) + _tiles(place[group], t[group] - begin, marks, text_used)
-        found = [{"item_id": self.ids[i], "coverage": float(marks.mean()), "n_tiles": tiles[i]} for i, marks in used.items()]
+        parts = np.split(np.arange(len(at)), np.flatnonzero(np.diff(at // WORDS_AT_ONCE)) + 1)
+        pairs = [self._pairs(text, at[part], hashes[part]) for part in parts]
+        t, item, place = (np.concatenate(x) for x in zip(*pairs, strict=True))
+        order = np.argsort(item, kind="stable")
+        found = []
+        for group in np.split(order, np.flatnonzero(np.diff(item[order])) + 1):
+            if len(group):
+                i, begin = int(item[group[0]]), int(t[group].min())
+                marks = np.zeros(self.lengths[i], dtype=bool)
+                text_used = np.zeros(int(t[group].max()) - begin + LEAST_RUN, dtype=bool)
+                tiles = _tiles(place[group], t[group] - begin, marks, text_used)
+                found.append({"item_id": self.ids[i], "coverage": float(marks.mean()), "n_tiles": tiles})
         return sorted((x for x in found if x["coverage"] >= LEAST_COVERAGE), key=lambda x: x["item_id"])
 
 
