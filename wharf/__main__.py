@@ -16,7 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wharf.plans import forecast, name_gender, nps, replication, sessions
+from wharf.plans import forecast, name_gender, nps, nps_history, replication, session_table, sessions
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "monthly_active_users": sessions.monthly_active_users,
@@ -38,6 +38,12 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "nps_summary": nps.nps_summary,
     "nps_daily_trend": nps.nps_daily_trend,
     "nps_monthly_trend": nps.nps_monthly_trend,
+    "nps_by_channel": nps.nps_by_channel,
+    "nps_history_refresh": nps_history.nps_history_refresh,
+    "nps_as_reported": nps_history.nps_as_reported,
+    "session_table_refresh": session_table.session_table_refresh,
+    "user_channel_attribution": session_table.user_channel_attribution,
+    "channel_cohort_retention": session_table.channel_cohort_retention,
     "nps_score_distribution": nps.nps_score_distribution,
     "filter_day": nps.filter_day,
     "latest_version_per_id": nps.latest_version_per_id,

@@ -73,6 +73,11 @@ def ntz_literal(value: _dt.datetime) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def valid_start(ts: str | Column) -> Column:
+    """True for times other than NULL and 1970-01-01 00:00:00, which broken clocks record."""
+    return F.coalesce(_col(ts) != F.expr(_EPOCH_NTZ), F.lit(False))
+
+
 def epoch_seconds_to_ntz(seconds: str | Column) -> Column:
     """UTC wall-clock ``TIMESTAMP_NTZ`` of epoch seconds (fractions kept to the microsecond)."""
     micros = F.floor(_col(seconds) * F.lit(1_000_000))

@@ -87,3 +87,19 @@ def replication_drift(source: DataFrame, target: DataFrame) -> DataFrame:
         j.select("id", status.alias("status"), "source_created_at", "target_created_at", "source_score", "target_score")
         .where(F.col("status").isNotNull())
     )
+
+
+def nps_by_channel(responses: DataFrame, respondents: DataFrame, sessions: DataFrame) -> DataFrame:
+    """NPS per channel, each response counted once in every channel of its user.
+
+    ``respondents`` links a response's ``id`` to its ``userid``; a user's channels are the distinct
+    ones of all their rows in ``sessions``, NULL being a channel too. Responses are first counted
+    per user, so neither a user with very many responses nor one with very many sessions
+    multiplies rows: the last join has one row per user on one side and one per user and channel on the other.
+    """
+    linked = respondents.where(F.col("userid").isNotNull()).select("id", "userid").distinct()
+    per_user = responses.join(linked, "id").groupBy("userid").agg(*count_columns("score"))
+    channels = sessions.where(F.col("userid").isNotNull()).select("userid", "channel").distinct()
+    sums = [F.sum(c).alias(c) for c in ("total", "promoters", "detractors")]
+    counted = per_user.join(channels, "userid").groupBy("channel").agg(*sums)
+    return counted.select("channel", F.col("total").alias("responses"), *score_columns())

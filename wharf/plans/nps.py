@@ -15,6 +15,7 @@ from wharf.functions.dates import on_days
 from wharf.operators.nps import (
     NPS_COLUMNS,
     newest_version,
+    nps_by_channel as summarise_by_channel,
     nps_counts as count_responses,
     nps_summary as summarise,
     nps_trend,
@@ -90,6 +91,25 @@ FROM nps_source GROUP BY 1
 """
 
 
+def nps_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NPS per acquisition channel of the users who responded."""
+    respondents = read_table(spark, tables_dir, "nps_respondents", ["id", "userid"])
+    sessions = read_table(spark, tables_dir, "user_session_channel", ["userid", "channel"])
+    return summarise_by_channel(_source(spark, tables_dir), respondents, sessions)
+
+
+NPS_BY_CHANNEL_SQL = """
+WITH r AS (
+  SELECT DISTINCT c.channel, s.id, s.score
+  FROM nps_source s JOIN nps_respondents r ON s.id = r.id JOIN user_session_channel c ON r.userid = c.userid)
+SELECT channel, COUNT(*)::BIGINT AS responses,
+       CAST(100.0 * COUNT(CASE WHEN score >= 9 THEN 1 END) / COUNT(*) AS FLOAT) AS positive,
+       CAST(100.0 * COUNT(CASE WHEN score <= 6 THEN 1 END) / COUNT(*) AS FLOAT) AS negative,
+       CAST(round_even(100.0 * COUNT(CASE WHEN score >= 9 THEN 1 END) / COUNT(*) - 100.0 * COUNT(CASE WHEN score <= 6 THEN 1 END) / COUNT(*), 0) AS INT) AS nps
+FROM r GROUP BY channel
+"""
+
+
 def nps_score_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Responses per score value with the value's NPS class and range flag."""
     return score_distribution(_source(spark, tables_dir))
