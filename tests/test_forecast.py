@@ -226,3 +226,14 @@ def test_fetch_gaps_small(spark):
     df = spark.createDataFrame(rows, "payload_id BIGINT, location_id BIGINT, fetched_at TIMESTAMP_NTZ, body STRING")
     row = fetch_gaps(df).first()
     assert (row.expected_hours, row.fetched_hours, row.missing_hours) == (5, 3, 2)
+
+
+def test_a_landing_of_errors_leaves_the_forecast_as_it_is(spark, sf0001, tmp_path):
+    # An API error body made up for the test.
+    bad = spark.read.parquet(f"{sf0001}/forecast_payloads.parquet").limit(3).withColumn("body", F.lit('{"cod": 401}'))
+    bad.write.parquet(str(tmp_path / "forecast_payloads.parquet"))
+    for job in (jobs.forecast_snapshot_refresh, jobs.forecast_history_upsert):
+        assert job(spark, str(tmp_path)).count() == 0
+        ws = new_workspace(spark, "errors_only")
+        before = sorted(map(str, job(spark, sf0001, workspace=ws).collect()))
+        assert sorted(map(str, job(spark, str(tmp_path), workspace=ws).collect())) == before

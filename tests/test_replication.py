@@ -303,3 +303,29 @@ def test_newest_version_ranks_null_times_last(spark):
     rows = [(1, None, 9), (1, T(2021, 1, 1), 3), (2, T(2021, 1, 1), None), (2, T(2021, 1, 1), 4)]
     got = {r.id: (r.created_at, r.score) for r in newest_version(_nps(spark, rows)).collect()}
     assert got == {1: (T(2021, 1, 1), 3), 2: (T(2021, 1, 1), 4)}
+
+
+def test_a_stage_holds_one_export_and_a_failed_one_keeps_it(spark):
+    import os
+
+    ws = new_workspace(spark, "stage_cleared")
+    stage = ws.folder("stage")
+    for score in (1, 2):
+        rows = [(1, T(2021, 1, 1), score)]
+        assert [tuple(r) for r in jobs.through_stage(_nps(spark, rows), ws).collect()] == rows
+        kept = os.listdir(stage.removeprefix("file:"))
+        assert len(kept) == 1
+    failing = _nps(spark, rows).selectExpr("id", "created_at", "1 div (score - 2) AS score")
+    with pytest.raises(Exception):
+        jobs.through_stage(failing, ws)
+    assert kept[0] in os.listdir(stage.removeprefix("file:"))
+
+
+def test_only_folders_of_this_run_are_removed(spark, tmp_path):
+    from wharf.storage import new_folder, remove_folder
+
+    other, own = str(tmp_path / "other"), new_folder(str(tmp_path), "own")
+    for folder in (other, own):
+        spark.range(1).write.parquet(folder)
+    assert (remove_folder(spark, other), remove_folder(spark, own), remove_folder(spark, own)) == (False, True, False)
+    assert [p.name for p in tmp_path.iterdir()] == ["other"]

@@ -161,3 +161,53 @@ def test_nps_upsert_stream_creates_an_absent_target(spark):
     _nps(spark, ROWS).coalesce(1).write.mode("append").parquet(landing)
     _run(lambda: start_nps_upsert_stream(spark, landing, ck, table, root))
     assert sorted(tuple(r) for r in read_published(spark, table).collect()) == sorted(ROWS)
+
+
+def test_corrections_stream_counts_each_response_by_its_newest_version(spark):
+    from wharf.streaming.nps import start_nps_corrections_stream
+
+    ws = new_workspace(spark, "corrections")
+    table, root = ws.table("s"), ws.table_root("s")
+    copies, production = ws.folder("copies"), ws.folder("production")
+    landed = {copies: [], production: []}
+
+    def land(folder, *rows):
+        other = production if folder == copies else copies
+        _nps(spark, list(rows)).coalesce(1).write.mode("append").parquet(folder)
+        _nps(spark, []).coalesce(1).write.mode("append").parquet(other)
+        _run(lambda: start_nps_corrections_stream(spark, copies, production, ws.folder("ck"), table, root, ids_per_range=3))
+        landed[folder] += rows
+        got = [(r.responses, r.nps) for r in read_published(spark, table).collect()]
+        # The same by a plain loop over everything landed so far.
+        newest = {}
+        for from_production, where in enumerate((copies, production)):
+            for i, at, score in landed[where]:
+                rank = (at or T.min, from_production, -99 if score is None else score)
+                newest[i] = max(newest.get(i, rank), rank)
+        scores = [rank[2] for rank in newest.values()]
+        up, down = sum(s >= 9 for s in scores), sum(-99 < s <= 6 for s in scores)
+        assert got == ([(len(scores), round(100 * (up - down) / len(scores)))] if scores else [])
+
+    land(copies)
+    land(production, *ROWS)
+    land(copies, *TARGET)
+    land(production, *ROWS)
+    land(production, (1, T(2021, 12, 28), 3), (4, T(2021, 12, 1), 10))
+    files = set(spark.table(f"{table}_responses").inputFiles())
+    land(production, (1, T(2021, 12, 28), 3), (4, T(2021, 12, 1), 10))
+    assert set(spark.table(f"{table}_responses").inputFiles()) == files
+
+
+def test_upsert_stream_rewrites_only_changed_ranges_of_ids(spark):
+    from wharf.plans.replication import IDS_PER_RANGE, seed_ranges
+
+    ws = new_workspace(spark, "nps_ranges")
+    far = IDS_PER_RANGE * 3 + 1
+    _nps(spark, [(1, T(2021, 1, 1), 5), (far, T(2021, 1, 1), 5)]).write.parquet(ws.folder("raw/nps_loaded.parquet"))
+    table = seed_ranges(spark, ws.folder("raw"), ws)
+    old = set(spark.table(table).where("id_range = 0").inputFiles())
+    _nps(spark, [(far, T(2021, 1, 1), 7), (1, T(2020, 1, 1), 9)]).write.parquet(ws.folder("landing"))
+    _run(lambda: start_nps_upsert_stream(spark, ws.folder("landing"), ws.folder("ck"), table, ws.table_root("nps")))
+    got = read_published(spark, table)
+    assert sorted((r.id, r.score) for r in got.collect()) == [(1, 5), (far, 7)]
+    assert set(got.where("id_range = 0").inputFiles()) == old

@@ -16,7 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wharf.plans import forecast, name_gender, nps, nps_history, replication, session_table, sessions
+from wharf.plans import forecast, forecast_increments, name_gender, nps, nps_history, replication, session_table, sessions
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "monthly_active_users": sessions.monthly_active_users,
@@ -66,6 +66,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "load_conform": forecast.load_conform,
     "forecast_snapshot_refresh": forecast.forecast_snapshot_refresh,
     "forecast_history_upsert": forecast.forecast_history_upsert,
+    "forecast_incremental_upsert": forecast_increments.forecast_incremental_upsert,
     "forecast_revision_spread": forecast.forecast_revision_spread,
     "forecast_accuracy": forecast.forecast_accuracy,
     "forecast_landing_report": forecast.forecast_landing_report,

@@ -135,7 +135,7 @@ def _write_version(df: DataFrame, table: str, version: str, buckets: tuple[int,
     spark.sql(f"DROP TABLE {scratch}")
 
 
-def _in_shape_of(table: DataFrame, df: DataFrame) -> DataFrame:
+def in_shape_of(table: DataFrame, df: DataFrame) -> DataFrame:
     """``df`` with the columns of ``table``, matched by name, in its order and types."""
     missing, extra = sorted(set(table.columns) - set(df.columns)), sorted(set(df.columns) - set(table.columns))
     if missing or extra:
@@ -161,7 +161,7 @@ def publish(
     spark = df.sparkSession
     exists = table_exists(spark, table)
     if exists:
-        df = _in_shape_of(spark.table(table), df)
+        df = in_shape_of(spark.table(table), df)
     spec = bucket_spec(spark, table) if exists else (
         (int(buckets[0]), list(buckets[1])) if buckets is not None else None
     )
@@ -298,13 +298,16 @@ def table_from_query(
     table_root: str,
     args: dict[str, object] | None = None,
     checks: Sequence[Check] = (),
+    **inputs: DataFrame,
 ) -> str:
     """Replace ``table`` with the result of ``query``; parameters are bound as ``:name`` markers.
 
+    The query can read ``inputs`` by their names in braces, as in ``SELECT * FROM {rows}``.
+
     A result with other columns or types than the table's is first published beside it under a
     passing name, so the table is dropped only when its successor stands.
     """
-    result = spark.sql(query, args=args or {})
+    result = spark.sql(query, args=args or {}, **inputs)
     if not table_exists(spark, table) or [(f.name, f.dataType) for f in spark.table(table).schema] == [
             (f.name, f.dataType) for f in result.schema]:
         return publish(result, table, table_root, checks)

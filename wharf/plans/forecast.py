@@ -38,7 +38,7 @@ from wharf.operators.forecast import (
     valid_payloads,
     validation,
 )
-from wharf.operators.loads import create_table, non_empty, publish
+from wharf.operators.loads import create_table, publish
 from wharf.plans.workspace import Workspace, workspace_for
 from wharf.sources.tables import read_table
 from wharf.storage import unique_name
@@ -161,7 +161,8 @@ def forecast_snapshot_refresh(
     snapshot = snapshot_days(usable(parsed)).select(
         *FORECAST_COLUMNS, ntz_literal(load_time).alias("created_at")
     )
-    publish(snapshot, table, root, checks=[non_empty()])
+    if not usable(parsed).isEmpty():  # a landing of errors only leaves the forecast as it is
+        publish(snapshot, table, root)
     return spark.table(table)
 
 
@@ -177,7 +178,7 @@ def fold_history(valid: DataFrame, table: str, table_root: str, load_time: _dt.d
     old_days = spark.table(table).select(*columns)
     merged = newest_day_per_location(old_days.unionByName(new_days))
     stamped = merged.select(*FORECAST_COLUMNS, ntz_literal(load_time).alias("created_at"), *VERSION_COLUMNS)
-    return publish(stamped, table, table_root, checks=[non_empty()])
+    return publish(stamped, table, table_root)
 
 
 def forecast_history_upsert(

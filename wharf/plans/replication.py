@@ -4,6 +4,9 @@ The production table is ``nps_source``; the warehouse copy as earlier loads
 left it is ``nps_loaded``. Each job starts its target from ``nps_loaded`` in
 a workspace, runs one load strategy, and returns the published table.
 
+The daily upsert and the backfill load into a table partitioned by ranges of
+ids and rewrite only the ranges they change.
+
 Strategies: append (loading twice duplicates rows), full refresh (the
 target becomes the batch), latest-wins upsert by ``id`` with ``created_at``
 as the version (a batch row beats a target row at an equal version, then
@@ -25,7 +28,6 @@ from wharf.functions.nps import count_columns, score_columns
 from wharf.operators.loads import (
     append,
     clone_table,
-    default_buckets,
     full_refresh,
     non_empty,
     publish,
@@ -33,11 +35,14 @@ from wharf.operators.loads import (
     upsert,
 )
 from wharf.operators.nps import NPS_COLUMNS, newest_version
+from wharf.operators.partitions import create_partitioned_table, replace_partitions, upsert_partitions
 from wharf.plans.workspace import Workspace, workspace_for
-from wharf.sources.stage import read_stage, write_stage
+from wharf.sources.stage import read_stage, replace_stage
 from wharf.sources.tables import read_table
 
 NPS_SCHEMA = "id BIGINT, created_at TIMESTAMP_NTZ, score INT"
+#: Ids in one partition of a table that is loaded day by day: some 100 MB of responses.
+IDS_PER_RANGE = 10_000_000
 DEFAULT_LOAD_TIME = _dt.datetime(2022, 1, 1)
 BATCH_FIRST_DAY, BATCH_LAST_DAY = "2021-10-01", "2021-10-07"
 
@@ -73,9 +78,37 @@ def seed_target(
     return table
 
 
+def with_id_range(responses: DataFrame, ids_per_range: int = IDS_PER_RANGE) -> DataFrame:
+    """Responses with the range that their id lies in.
+
+    Ids grow with time, so the new and the lately edited responses of a load lie in few ranges,
+    and an edit never moves a response to another one, as a partition by day would.
+    """
+    return responses.withColumn("id_range", F.floor(F.col("id") / F.lit(ids_per_range)))
+
+
+def seed_ranges(
+    spark: SparkSession, tables_dir: str, ws: Workspace, name: str = "nps", ids_per_range: int = IDS_PER_RANGE
+) -> str:
+    """Publish the newest row of each id in ``nps_loaded``, partitioned by id range; return the table name."""
+    table, root = ws.table(name), ws.table_root(name)
+    create_partitioned_table(spark, table, f"{NPS_SCHEMA}, id_range BIGINT", "id_range", root)
+    replace_partitions(with_id_range(newest_version(warehouse_copy(spark, tables_dir)), ids_per_range), table, root, "id_range")
+    return table
+
+
+def upsert_ranges(batch: DataFrame, table: str, table_root: str, ids_per_range: int = IDS_PER_RANGE) -> list[object]:
+    """Upsert responses by id into a table partitioned by id range; return the ranges rewritten."""
+    return upsert_partitions(with_id_range(batch, ids_per_range), table, table_root, ["id"], ["created_at"], "id_range",
+                             tie_breaks=["score"], batch_wins_ties=True)
+
+
 def through_stage(df: DataFrame, ws: Workspace, schema: str = NPS_SCHEMA) -> DataFrame:
-    """Export ``df`` to a fresh CSV stage folder and read it back by position into ``schema``."""
-    folder = write_stage(df, ws.folder("stage"))
+    """Export ``df`` to the cleared CSV stage and read it back by position into ``schema``.
+
+    The result reads the stage, so load it before the next export.
+    """
+    folder = replace_stage(df, ws.folder("stage"))
     return read_stage(df.sparkSession, folder, schema)
 
 
@@ -179,10 +212,10 @@ def nps_replicate_day_upsert(
 ) -> DataFrame:
     """Extract production rows of one day, stage them, and upsert them into the target by id."""
     ws = workspace_for(spark, "nps_replicate_day_upsert", workspace)
-    table = seed_target(spark, tables_dir, ws, buckets=default_buckets(spark))
+    table = seed_ranges(spark, tables_dir, ws)
     batch = through_stage(production_responses(spark, tables_dir).where(on_days("created_at", day)), ws)
-    upsert(batch, table, ws.table_root("nps"), ["id"], "created_at", _tie_breaks())
-    return spark.table(table)
+    upsert_ranges(batch, table, ws.table_root("nps"))
+    return spark.table(table).select(*NPS_COLUMNS)
 
 
 NPS_REPLICATE_DAY_UPSERT_SQL = _upsert_sql(
@@ -200,10 +233,10 @@ def nps_backfill_range(
 ) -> DataFrame:
     """Upsert production rows of days ``first`` to ``last`` in one load, as the daily job would."""
     ws = workspace_for(spark, "nps_backfill_range", workspace)
-    table = seed_target(spark, tables_dir, ws, buckets=default_buckets(spark))
+    table = seed_ranges(spark, tables_dir, ws)
     batch = through_stage(production_responses(spark, tables_dir).where(on_days("created_at", first, last)), ws)
-    upsert(batch, table, ws.table_root("nps"), ["id"], "created_at", _tie_breaks())
-    return spark.table(table)
+    upsert_ranges(batch, table, ws.table_root("nps"))
+    return spark.table(table).select(*NPS_COLUMNS)
 
 
 NPS_BACKFILL_RANGE_SQL = _upsert_sql(
@@ -225,8 +258,8 @@ def table_from_query(
     ws = workspace_for(spark, "table_from_query", workspace)
     loaded = warehouse_copy(spark, tables_dir)
     for _ in range(2):
-        df = spark.sql(SNAPSHOT_QUERY, args={"start": start.isoformat(sep=" ")}, nps=loaded)
-        publish(df, ws.table("temp_nps"), ws.table_root("temp_nps"))
+        replace_from_query(spark, SNAPSHOT_QUERY, ws.table("temp_nps"), ws.table_root("temp_nps"),
+                           args={"start": start.isoformat(sep=" ")}, nps=loaded)
     return spark.table(ws.table("temp_nps"))
 
 

@@ -7,7 +7,8 @@ with a backslash gets a second one so it never turns into NULL, timestamps
 keep their microseconds, spaces are kept, and quoted multi-line values
 survive. Every export goes to a new folder, so a stage never holds rows of
 an earlier export and an export that fails leaves no partial stage behind
-for a reader to pick up.
+for a reader to pick up. ``replace_stage`` also removes the earlier exports
+of the same run, once the new one is complete.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wharf.storage import unique_name
+from wharf.storage import made_in, new_folder, remove_folder
 
 FILE_ROWS = 1_000_000
 
@@ -49,12 +50,25 @@ def write_stage(df: DataFrame, stage_root: str) -> str:
 
     A multi-line CSV file is read by one task, so no part file gets more than ``FILE_ROWS`` rows.
     """
-    folder = f"{stage_root.rstrip('/')}/{unique_name('stage')}"
+    folder = new_folder(stage_root, "stage")
     escaped = _with_text(df, lambda text: F.concat(F.lit("\\"), text))
     escaped.write.options(**STAGE_OPTIONS).option("maxRecordsPerFile", FILE_ROWS).csv(folder)
     return folder
 
 
+def replace_stage(df: DataFrame, stage_root: str) -> str:
+    """Export ``df`` like ``write_stage``, then clear the stage of this run's earlier exports.
+
+    An export that fails leaves the one before it in place. Exports of other runs are not
+    touched; a reader never meets them, since it is given the new folder.
+    """
+    earlier = made_in(stage_root)
+    folder = write_stage(df, stage_root)
+    for old in earlier:
+        remove_folder(df.sparkSession, old)
+    return folder
+
+
 def read_stage(spark: SparkSession, folder: str, schema: T.StructType | str) -> DataFrame:
     """Read a stage folder by position into ``schema``; a field that does not parse fails the read."""
     staged = spark.read.options(**STAGE_OPTIONS).option("mode", "FAILFAST").schema(schema).csv(folder)

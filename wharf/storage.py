@@ -15,6 +15,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+#: Folders that this process named for its own output; only these may be removed again.
+_made: set[str] = set()
+
 
 class StorageNotConfigured(RuntimeError):
     """Raised when the session names no shared folder for job output."""
@@ -53,12 +56,34 @@ def unique_name(label: str) -> str:
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared root for one run of one job."""
-    return f"{shared_root(spark)}/wharf-runs/{unique_name(label)}"
+    return new_folder(f"{shared_root(spark)}/wharf-runs", label)
+
+
+def new_folder(parent: str, label: str) -> str:
+    """A fresh folder in ``parent`` that ``remove_folder`` may remove later in the same run."""
+    folder = f"{parent.rstrip('/')}/{unique_name(label)}"
+    _made.add(folder)
+    return folder
+
+
+def made_in(parent: str) -> list[str]:
+    """The folders in ``parent`` that this run made and has not removed, oldest first."""
+    return sorted(folder for folder in _made if folder.rsplit("/", 1)[0] == parent.rstrip("/"))
+
+
+def remove_folder(spark: SparkSession, folder: str) -> bool:
+    """Remove a folder that this run made itself; leave any other in place. True if removed."""
+    if folder not in _made:
+        return False
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+    _made.discard(folder)
+    return True
 
 
 def new_version_dir(table_root: str) -> str:
     """A fresh version folder under a table's root folder."""
-    return f"{table_root.rstrip('/')}/{unique_name('v')}"
+    return new_folder(table_root, "v")
 
 
 def new_database(spark: SparkSession, location: str, label: str = "wharf") -> str:

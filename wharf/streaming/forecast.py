@@ -2,8 +2,9 @@
 
 Both jobs read the landing folder with a declared schema and a checkpoint,
 so a restart reads only files it has not processed. Each micro-batch is
-applied with ``foreachBatch`` and published whole through a new table
-version. Versions come from the payload itself (``fetched_at``, then
+applied with ``foreachBatch``. The keyed table is partitioned by forecast date
+and rewritten only on the dates a batch changes; the snapshot, which is as small
+as the current forecasts, is published whole. Versions come from the payload itself (``fetched_at``, then
 ``payload_id``), never from the clock, so a replayed, repeated or late batch
 cannot replace newer data and the result does not depend on how arrivals
 were cut into batches.
@@ -20,12 +21,12 @@ from wharf.operators.forecast import (
     SKIP_DAYS,
     flatten_days,
     latest_payload_per_location,
-    newest_day_per_location,
     parse_payloads,
     rejected,
     usable,
 )
 from wharf.operators.loads import create_table, publish, read_published
+from wharf.operators.partitions import create_partitioned_table, upsert_partitions
 
 PAYLOAD_LANDING_SCHEMA = (
     "payload_id BIGINT, location_id BIGINT, fetched_at TIMESTAMP_NTZ, arrived_at TIMESTAMP_NTZ, body STRING"
@@ -58,12 +59,7 @@ def _days_with_version(valid: DataFrame) -> DataFrame:
 
 def upsert_batch(valid: DataFrame, table: str, table_root: str) -> None:
     """Fold one batch of usable payloads into the keyed table: newest payload per location and date."""
-    spark = valid.sparkSession
-    new_days = _days_with_version(valid)
-    old_days = spark.table(table).select(*TARGET_COLUMNS)
-    both = old_days.unionByName(new_days).withColumnRenamed("created_at", "fetched_at")
-    merged = newest_day_per_location(both).withColumnRenamed("fetched_at", "created_at")
-    publish(merged.select(*TARGET_COLUMNS), table, table_root)
+    upsert_partitions(_days_with_version(valid), table, table_root, ["location_id", "date"], ["created_at", "payload_id"], "date")
 
 
 def refresh_batch(valid: DataFrame, table: str, table_root: str) -> None:
@@ -101,7 +97,6 @@ def _start(
     apply,
     max_files_per_trigger: int | None,
 ) -> StreamingQuery:
-    create_table(spark, table, STREAM_TARGET_DDL, table_root)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         # The batch is parsed once and reused by the quarantine and the merge.
@@ -130,7 +125,11 @@ def start_forecast_upsert_stream(
     table_root: str,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Process all landed, unprocessed payload files into the keyed forecast table, then stop."""
+    """Process all landed, unprocessed payload files into the keyed forecast table, then stop.
+
+    An absent table is created, partitioned by ``date``.
+    """
+    create_partitioned_table(spark, table, STREAM_TARGET_DDL, "date", table_root)
     return _start(
         spark, landing_dir, checkpoint_dir, quarantine_dir, table, table_root, upsert_batch, max_files_per_trigger
     )
@@ -146,6 +145,7 @@ def start_forecast_refresh_stream(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Process landed, unprocessed payload files into the newest-forecast snapshot, then stop."""
+    create_table(spark, table, STREAM_TARGET_DDL, table_root)
     return _start(
         spark, landing_dir, checkpoint_dir, quarantine_dir, table, table_root, refresh_batch, max_files_per_trigger
     )
