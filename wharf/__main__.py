@@ -16,7 +16,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wharf.plans import forecast, forecast_increments, name_gender, nps, nps_history, replication, session_table, sessions
+from wharf.plans import (active_days, forecast, forecast_archive, forecast_increments, name_gender, nps, nps_history, replication,
+                         returning, session_table, sessions)
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "monthly_active_users": sessions.monthly_active_users,
@@ -38,6 +39,10 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "nps_summary": nps.nps_summary,
     "nps_daily_trend": nps.nps_daily_trend,
     "nps_monthly_trend": nps.nps_monthly_trend,
+    "active_user_windows": active_days.active_user_windows,
+    "monthly_channel_users_stored": active_days.monthly_channel_users_stored,
+    "user_return_prediction": returning.user_return_prediction,
+    "forecast_payload_archive": forecast_archive.forecast_payload_archive,
     "nps_by_channel": nps.nps_by_channel,
     "nps_history_refresh": nps_history.nps_history_refresh,
     "nps_as_reported": nps_history.nps_as_reported,

@@ -66,7 +66,7 @@ def join_sessions(sessions: DataFrame, times: DataFrame, null_safe: bool = False
     return joined.select(*SESSION_COLUMNS, "ts")
 
 
-def _session_periods_join(
+def session_periods_join(
     sessions: DataFrame,
     times: DataFrame,
     session_values: Sequence[str],
@@ -99,7 +99,7 @@ def active_users(
     counts 0. With ``approx`` the count is a HyperLogLog++ estimate, merged
     from small per-partition sketches instead of an exact distinct.
     """
-    pairs = _session_periods_join(sessions, times, ["userid", *by], period_column(period), null_safe)
+    pairs = session_periods_join(sessions, times, ["userid", *by], period_column(period), null_safe)
     keys = ["date", *by]
     if approx:
         count = F.approx_count_distinct("userid", APPROX_RSD)
@@ -118,7 +118,7 @@ def retention(sessions: DataFrame, times: DataFrame) -> DataFrame:
     ``active_users``, ``retained_next_month`` and ``retention`` (their ratio).
     """
     pairs = (
-        _session_periods_join(sessions, times, ["userid"], period_column("month"), False)
+        session_periods_join(sessions, times, ["userid"], period_column("month"), False)
         .where(F.col("userid").isNotNull() & F.col("date").isNotNull())
         .select("date", "userid")
         .distinct()
@@ -150,7 +150,7 @@ def conflicting_sessions(sessions: DataFrame, times: DataFrame) -> DataFrame:
         (F.min("userid") < F.max("userid")).alias("users"),
         (F.min("channel") < F.max("channel")).alias("channels"),
     )
-    per_session = _session_periods_join(values, times, ["users", "channels"], period_column("month"), False)
+    per_session = session_periods_join(values, times, ["users", "channels"], period_column("month"), False)
     users = F.coalesce(F.col("users"), F.lit(False))
     channels = F.coalesce(F.col("channels"), F.lit(False))
     counted = per_session.groupBy("date").agg(
@@ -168,7 +168,7 @@ def sessions_by_group(sessions: DataFrame, times: DataFrame, by: Sequence[str] =
     Repeated rows are dropped before the join, so each joined row is one session of its group.
     """
     different = sessions.select("sessionid", *by).distinct()
-    pairs = _session_periods_join(different, times, list(by), period_column("month"), False)
+    pairs = session_periods_join(different, times, list(by), period_column("month"), False)
     counted = pairs.groupBy("date", *by).agg(F.count(F.lit(1)).alias("sessions"))
     return counted.select(period_label("month"), *by, "sessions")
 
