@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wharf.llm import (decontamination, licenses, near_duplicates, packing, personal_data, quality,
+from wharf.llm import (decontamination, licenses, main_text, near_duplicates, packing, personal_data, quality,
                        repeated_passages, sharding, suffix_tree)
 from wharf.sources.tables import read_table
 
@@ -117,3 +117,10 @@ def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
         listed(exact).alias("base_labels"), listed(F.concat(exact, near)).alias("labels"),
         F.when(F.size("phrases") > 0, 1.0).otherwise(
             F.coalesce(F.array_max(F.transform("notices", lambda n: n["likeness"])), F.lit(0.0))).alias("score"))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of each web page, without menus, adverts, comments and other surroundings."""
+    pages = read_table(spark, sf_dir, "pages", ["page_id", "url", "html"])
+    return main_text.with_main_text(pages).select(
+        "doc.page_id", "doc.url", F.col("main_text").alias("text"), F.char_length("main_text").cast("long").alias("n_chars"))
