@@ -189,73 +189,34 @@ def join_quality(sessions: DataFrame, times: DataFrame) -> DataFrame:
     ``repeated_rows``: rows of either table beyond the first copy of an
     identical row, NULLs equal.
 
-    Each part is an aggregate computed with partial aggregation; the parts
-    are combined by a union and a final sum, not by joining single rows.
+    Each table is read once: identical rows are counted first, then summed up per session, and all
+    figures come from the join of these two summaries. NULL session ids are one row of each
+    summary, which matches nothing.
     """
-    zero = F.lit(0).cast("bigint")
-    metrics = [
-        "usc_rows", "st_rows", "usc_null_sessions", "st_null_sessions", "matched",
-        "without_time", "without_user", "many_users", "many_times", "repeated_rows",
-    ]
-
-    def part(df: DataFrame, **values: Column) -> DataFrame:
-        return df.select(*[values.get(m, zero).cast("bigint").alias(m) for m in metrics])
-
-    s = sessions.select(*SESSION_COLUMNS)
-    t = times.select(*TIME_COLUMNS)
-
-    s_copies = s.groupBy(*SESSION_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    t_copies = t.groupBy(*TIME_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    s_stats = part(
-        s_copies.agg(
-            F.sum("n").alias("rows"),
-            F.sum(F.when(F.col("sessionid").isNull(), F.col("n"))).alias("nulls"),
-            F.sum(F.col("n") - 1).alias("repeats"),
-        ),
-        usc_rows=F.coalesce(F.col("rows"), zero),
-        usc_null_sessions=F.coalesce(F.col("nulls"), zero),
-        repeated_rows=F.coalesce(F.col("repeats"), zero),
-    )
-    t_stats = part(
-        t_copies.agg(
-            F.sum("n").alias("rows"),
-            F.sum(F.when(F.col("sessionid").isNull(), F.col("n"))).alias("nulls"),
-            F.sum(F.col("n") - 1).alias("repeats"),
-        ),
-        st_rows=F.coalesce(F.col("rows"), zero),
-        st_null_sessions=F.coalesce(F.col("nulls"), zero),
-        repeated_rows=F.coalesce(F.col("repeats"), zero),
-    )
-
-    # Two or more distinct non-NULL values exactly when the least and greatest differ,
-    # which one partially aggregated shuffle per table finds, without a distinct count.
-    users = (
-        s.where(F.col("sessionid").isNotNull())
-        .groupBy("sessionid")
-        .agg((F.min("userid") < F.max("userid")).alias("many_users"), F.lit(True).alias("in_s"))
-    )
-    starts = (
-        t.where(F.col("sessionid").isNotNull())
-        .groupBy("sessionid")
-        .agg((F.min("ts") < F.max("ts")).alias("many_times"), F.lit(True).alias("in_t"))
-    )
-    ids = users.join(starts, "sessionid", "full_outer")
-    in_s = F.col("in_s").isNotNull()
-    in_t = F.col("in_t").isNotNull()
-    id_stats = part(
-        ids.agg(
-            F.count_if(in_s & in_t).alias("matched"),
-            F.count_if(in_s & ~in_t).alias("without_time"),
-            F.count_if(~in_s & in_t).alias("without_user"),
-            F.count_if(F.coalesce(F.col("many_users"), F.lit(False))).alias("many_users"),
-            F.count_if(F.coalesce(F.col("many_times"), F.lit(False))).alias("many_times"),
-        ),
-        matched=F.col("matched"),
-        without_time=F.col("without_time"),
-        without_user=F.col("without_user"),
-        many_users=F.col("many_users"),
-        many_times=F.col("many_times"),
-    )
-    return s_stats.unionByName(t_stats).unionByName(id_stats).agg(
-        *[F.sum(m).cast("bigint").alias(m) for m in metrics]
+    def per_session(df: DataFrame, value: str, prefix: str) -> DataFrame:
+        copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+        # Two or more distinct non-NULL values exactly when the least and greatest differ.
+        return copies.groupBy("sessionid").agg(
+            F.sum("n").alias(f"{prefix}_n"), F.sum(F.col("n") - 1).alias(f"{prefix}_repeats"),
+            F.coalesce(F.min(value) < F.max(value), F.lit(False)).alias(f"{prefix}_many"))
+
+    both = per_session(sessions.select(*SESSION_COLUMNS), "userid", "usc").join(
+        per_session(times.select(*TIME_COLUMNS), "ts", "st"), "sessionid", "full_outer")
+    known, in_s, in_t = F.col("sessionid").isNotNull(), F.col("usc_n").isNotNull(), F.col("st_n").isNotNull()
+
+    def total(column: Column) -> Column:
+        return F.coalesce(F.sum(column), F.lit(0)).cast("bigint")
+
+    repeats = F.coalesce("usc_repeats", F.lit(0)) + F.coalesce("st_repeats", F.lit(0))
+    return both.agg(
+        total(F.col("usc_n")).alias("usc_rows"),
+        total(F.col("st_n")).alias("st_rows"),
+        total(F.when(~known, F.col("usc_n"))).alias("usc_null_sessions"),
+        total(F.when(~known, F.col("st_n"))).alias("st_null_sessions"),
+        F.count_if(known & in_s & in_t).alias("matched"),
+        F.count_if(known & in_s & ~in_t).alias("without_time"),
+        F.count_if(known & ~in_s & in_t).alias("without_user"),
+        F.count_if(known & F.col("usc_many")).alias("many_users"),
+        F.count_if(known & F.col("st_many")).alias("many_times"),
+        total(repeats).alias("repeated_rows"),
     )
