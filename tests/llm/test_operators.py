@@ -224,3 +224,47 @@ def test_likely_texts_score_higher(spark):
     docs = spark.createDataFrame([(1, prose(900, 50)), (2, " ".join(w[::-1] for w in prose(900, 50).split()))], "doc_id BIGINT, text STRING")
     scores = {r["doc"]["doc_id"]: r["score"] for r in suffix_tree.score(docs, training).collect()}
     assert scores[1] > scores[2] + 20
+
+
+def test_token_ids_equal_those_of_the_tokenizer(spark):
+    import os
+
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        json_text = file.read()
+    tokenizer = Tokenizer.from_str(json_text)
+    texts = [None, "", "Plain words, twice: plain words.", "l'eau  «x».. I'll 12,5 é x\ty_z", "́a b\x1ec \x1e", "ÉCOLE ﬁn ǅ ß ²³ ½ 漢字かな", "a" * 3000,
+             prose(31, 3000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING")
+    pieces = packing.tokenize(docs, json_text, capacity=64).orderBy("doc_id", "piece").collect()
+    for k, text in enumerate(texts):
+        ids = [i for p in pieces if p.doc_id == k for i in np.frombuffer(p.ids, "<u4").tolist()]
+        assert ids == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+        assert [(p.start, p.length) for p in pieces if p.doc_id == k] == [(s, min(64, len(ids) - s)) for s in range(0, len(ids), 64)]
+
+
+def test_classes_equal_comparing_all_pairs(spark, tmp_path):
+    rng = random.Random(8)
+    texts = []
+    for group in range(12):
+        base = prose(300 + group, rng.randint(40, 120)).split()
+        for _ in range(4):
+            changed = list(base)
+            for _ in range(rng.randint(0, 2)):
+                changed[rng.randrange(len(changed))] = "changed"
+            texts.append(" ".join(changed[:len(changed) - rng.choice([0, 0, 3, 30])]))
+
+    def bag(text):
+        words = text.split()
+        return {(*words[k:k + 5], sum(words[j:j + 5] == words[k:k + 5] for j in range(k))) for k in range(len(words) - 4)}
+
+    bags, label = [bag(t) for t in texts], list(range(len(texts)))
+    for _ in texts:
+        for i, a in enumerate(bags):
+            label[i] = min(label[j] for j, b in enumerate(bags) if len(a & b) >= 0.8 * len(a | b))
+    spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING").write.parquet(str(tmp_path / "docs"))
+    got = {r["id"]: r["class_id"] for r in near_duplicates.near_duplicates(spark.read.parquet(str(tmp_path / "docs"))).collect()}
+    assert all(label[k] == label[c] for k, c in got.items())  # nothing is joined that isn't alike
+    assert sum(got[k] == label[k] for k in got) >= 0.95 * len(texts)

@@ -66,10 +66,10 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """``batch`` in parts with about ``SLICE_BYTES`` bytes of text each."""
+def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """``batch`` in parts with about ``size`` bytes of text each."""
     sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False)
-    parts = np.cumsum(sizes) // SLICE_BYTES
+    parts = np.cumsum(sizes) // size
     edges = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(sizes)]
     for start, end in zip(edges, edges[1:], strict=False):
         if end > start:

@@ -9,7 +9,6 @@ again, until one task holds the rest. So texts are never shuffled.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -31,7 +30,9 @@ END_ID = 0
 TOKENS_AT_ONCE = 1 << 23
 PIECES_AT_ONCE = 50_000
 #: Words whose ids a Python process remembers.
-WORDS_KEPT = 500_000
+WORDS_KEPT = 750_000
+#: Texts are tokenised in slices of about this many bytes: more in a slice are fewer words to look up again.
+TOKENIZED_AT_ONCE = 1 << 21
 
 PIECES = T.StructType([
     T.StructField("doc_id", T.LongType()),
@@ -45,33 +46,53 @@ PIECES = T.StructType([
 class _WordIds:
     """The ids of texts, from remembered ids of their words as little-endian 32-bit numbers."""
 
-    #: A run of letters and digits, then one of ASCII punctuation other than the apostrophe.
-    PARTS = re.compile(r"([^\W_]+)([!-&(-/:-@\[-`{-~]+)")
+    #: ASCII punctuation other than the apostrophe. The tokenizer parts it from a letter or digit before it.
+    PUNCTUATION = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum() and chr(c) != "'")
+    #: What marks the last token of a word in the vocabulary.
+    WORD_END = "</w>"
+    WORDS_AT_ONCE = 2000
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends_word[[k for token, k in vocabulary.items() if token.endswith(self.WORD_END)]] = True
         self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {"": b""}
+
+    def _tokenized(self, parts: list[str]) -> list[bytes]:
+        """The ids of each part. Plain words are tokenised as one text, which their last tokens divide."""
+        if all(map(str.isalpha, parts)):
+            found = self.tokenizer.encode_batch_fast([" ".join(parts)], add_special_tokens=False)[0]
+            ids = np.array(found.ids, dtype="<u4")
+            ends = ((np.flatnonzero(self.ends_word[ids]) + 1) * 4).tolist()
+            if len(ends) == len(parts):
+                text = ids.tobytes()
+                return [text[start:end] for start, end in zip([0, *ends], ends, strict=False)]
+        return [np.array(found.ids, dtype="<u4").tobytes()
+                for found in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
 
     def _learn(self, new: list[str]) -> None:
         """Remember the ids of ``new`` words, most of which are a known part and its punctuation."""
-        split = [m.groups() if (m := self.PARTS.fullmatch(word)) else (word,) for word in new]
-        unknown = list({part for parts in split for part in parts}.difference(self.parts))
-        if unknown:
-            found = self.tokenizer.encode(unknown, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, dtype="<u4")
-            ends = np.searchsorted(np.array(found.word_ids, dtype=np.int64), np.arange(len(unknown) + 1)).tolist()
-            self.parts.update((part, ids[ends[k]:ends[k + 1]].tobytes()) for k, part in enumerate(unknown))
-        self.words.update((word, b"".join(map(self.parts.__getitem__, parts)))
-                          for word, parts in zip(new, split, strict=True))
+        split = []
+        for word in new:
+            part = word.rstrip(self.PUNCTUATION)
+            split.append((part, word[len(part):]) if part and part[-1].isalnum() else (word, ""))
+        unknown = {part for parts in split for part in parts}.difference(self.parts)
+        plain = [part for part in unknown if part.isalpha()]
+        for some in (plain, list(unknown.difference(plain))):
+            for k in range(0, len(some), self.WORDS_AT_ONCE):
+                self.parts.update(zip(some[k:k + self.WORDS_AT_ONCE], self._tokenized(some[k:k + self.WORDS_AT_ONCE]), strict=True))
+        known = self.parts
+        self.words.update(zip(new, [known[part] + known[rest] for part, rest in split], strict=True))
 
     def of(self, texts: list[str | None]) -> Iterator[bytes]:
         split = [(text or "").replace("\n", " ").split(" ") for text in texts]
         if max(len(self.words), len(self.parts)) > WORDS_KEPT:
             self.words.clear()
-            self.parts.clear()
+            self.parts = {"": b""}
         self._learn([word for word in set().union(*split) if word not in self.words])
         for found in split:
             yield b"".join(map(self.words.__getitem__, found))
@@ -96,7 +117,7 @@ def tokenize(docs: DataFrame, tokenizer_json: str, capacity: int = 2048) -> Data
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word_ids = _word_ids(tokenizer_json)
-        for part in (part for batch in batches for part in slices(batch)):
+        for part in (part for batch in batches for part in slices(batch, size=TOKENIZED_AT_ONCE)):
             out: list[tuple] = []
             for doc_id, ids in zip(part["doc_id"].to_pylist(), word_ids.of(part["text"].to_pylist()), strict=True):
                 ids += end
