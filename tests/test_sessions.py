@@ -161,7 +161,7 @@ def test_hot_session_on_both_sides_does_not_multiply(spark):
     times = spark.range(n).select(F.lit("hot").alias("sessionid"), months.alias("ts"))
     got = sorted(tuple(r) for r in active_users(sessions, times).collect())
     assert got == [("2021-01", n), ("2021-02", n), ("2021-03", n)]
-    from wharf.operators.sessions import _session_periods_join
+    from wharf.operators.sessions import session_periods_join
 
     # The join sees at most one time row per (session, month): n session rows x 3 months.
-    assert _session_periods_join(sessions, times, ["userid"], F.trunc(F.to_date("ts"), "month"), False).count() == 3 * n
+    assert session_periods_join(sessions, times, ["userid"], F.trunc(F.to_date("ts"), "month"), False).count() == 3 * n
