@@ -268,3 +268,10 @@ def test_classes_equal_comparing_all_pairs(spark, tmp_path):
     got = {r["id"]: r["class_id"] for r in near_duplicates.near_duplicates(spark.read.parquet(str(tmp_path / "docs"))).collect()}
     assert all(label[k] == label[c] for k, c in got.items())  # nothing is joined that isn't alike
     assert sum(got[k] == label[k] for k in got) >= 0.95 * len(texts)
+
+
+def test_quality_measures_are_taken_once(spark, odd_docs):
+    plan = quality.keep_good(odd_docs)._jdf.queryExecution().executedPlan().toString()
+    judged = quality.judge(odd_docs)._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.count("split(") <= judged.count("split(")
+    assert "Python" not in plan

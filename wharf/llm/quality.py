@@ -132,4 +132,7 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text")
 
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
     """The rows of ``docs`` that ``judge`` keeps, with their own columns."""
-    return judge(docs, rules, text).where("kept").select("doc.*")
+    # Spark would move a plain filter below the measures and take these again for every use in it. It
+    # moves none below a row number, which is never negative.
+    kept = F.col("kept") & (F.monotonically_increasing_id() >= 0)
+    return judge(docs, rules, text).select("doc", kept.alias("kept")).where("kept").select("doc.*")
