@@ -1,60 +1,84 @@
 """Find short licence notices in texts, spelling errors included.
 
 A notice with k errors still holds one of its k + 1 parts unchanged. So whole batches of texts are
-searched for these parts, and only the surroundings of a hit are matched with errors allowed.
+searched for all parts at once, and only the surroundings of a hit are matched with errors allowed.
 """
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wharf.llm.batches import TextBatch
+from wharf.llm.batches import TextBatch, slices
 
 #: Phrases that name a licence wherever their words follow each other.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
+#: Characters of a notice for each wrong one that it may have.
+CHARACTERS_PER_ERROR = 11
 
 
 @dataclass(frozen=True)
 class Notice:
-    """A notice in lower case without punctuation, cut into parts that are rare in other texts.
+    """A notice in lower case without punctuation.
 
-    It is found with one wrong character fewer than it has parts, so one part is always unchanged.
+    The words of ``name`` must stand unchanged, since other short words are one letter away from them.
     """
 
     label: str
-    parts: tuple[str, ...]
+    text: str
+    name: str = ""
 
     @property
-    def text(self) -> str:
-        return "".join(self.parts)
+    def errors(self) -> int:
+        """How many characters may be wrong, missing or added."""
+        return max(1, len(self.text) // CHARACTERS_PER_ERROR)
 
     @property
-    def errors(self) -> int:
-        return len(self.parts) - 1
+    def parts(self) -> list[str]:
+        """The text in one part more than it may have errors, so one part is always unchanged."""
+        edges = [len(self.text) * k // (self.errors + 1) for k in range(self.errors + 2)]
+        return [self.text[a:b] for a, b in zip(edges, edges[1:], strict=False)]
 
 
+#: Names of licences, the opening words of their notices, and their tags in source files.
 NOTICES = (
-    Notice("mit", ("mit l", "icense")),
-    Notice("apache", ("apache l", "icense")),
-    Notice("gpl", ("general p", "ublic l", "icense")),
-    Notice("mpl", ("mozilla", " public l", "icense")),
-    Notice("bsd", ("bsd l", "icense")),
-    Notice("cc", ("licensed u", "nder cc by")),
-    Notice("cc", ("creative c", "ommons at", "tribution")),
+    Notice("mit", "mit license", "mit"),
+    Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy"),
+    Notice("mit", "spdx license identifier mit", "mit"),
+    Notice("apache", "apache license"),
+    Notice("apache", "spdx license identifier apache"),
+    Notice("gpl", "general public license"),
+    Notice("gpl", "spdx license identifier gpl", "gpl"),
+    Notice("lgpl", "lesser general public license"),
+    Notice("lgpl", "spdx license identifier lgpl", "lgpl"),
+    Notice("mpl", "mozilla public license"),
+    Notice("mpl", "spdx license identifier mpl", "mpl"),
+    Notice("epl", "eclipse public license"),
+    Notice("bsd", "bsd license", "bsd"),
+    Notice("bsd", "bsd 2 clause license", "bsd 2"),
+    Notice("bsd", "bsd 3 clause license", "bsd 3"),
+    Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
+    Notice("bsd", "spdx license identifier bsd", "bsd"),
+    Notice("isc", "isc license", "isc"),
+    Notice("isc", "permission to use copy modify and or distribute this software for any purpose"),
+    Notice("isc", "spdx license identifier isc", "isc"),
+    Notice("bsl", "boost software license"),
+    Notice("unlicense", "this is free and unencumbered software released into the public domain"),
+    Notice("cc", "licensed under cc by", "cc by"),
+    Notice("cc", "creative commons attribution"),
 )
 
 #: Word characters are ASCII letters and digits and all other scripts; letters become lower case.
 _FOLD = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
-_SPACE = 32
 
 FOUND = ("struct<n_words: bigint, phrases: array<struct<label: string, word: bigint>>, "
          "notices: array<struct<label: string, start: bigint, end: bigint, likeness: double>>>")
@@ -66,66 +90,87 @@ _FOUND = pa.struct([
 ])
 
 
-def _rows_with(batch: TextBatch, part: bytes) -> dict[int, list[int]]:
-    """The places of ``part`` by row, as bytes from the row's start."""
-    found = defaultdict(list)
-    for match in re.finditer(part.replace(b" ", b" +"), batch.text):
-        row = int(np.searchsorted(batch.bounds, match.start(), side="right")) - 1
-        found[row].append(match.start() - int(batch.bounds[row]))
-    return found
+class _Words:
+    """The words of a batch with a space between them and a line break after each text, whatever stood there."""
+
+    def __init__(self, texts: pa.Array):
+        self.batch = batch = TextBatch(texts, _FOLD)
+        sizes = batch.ends - batch.starts
+        self.at = np.append(0, np.cumsum(sizes + 1))
+        joined = np.full(self.at[-1], 32, dtype=np.uint8)
+        word = np.repeat(np.arange(len(sizes)), sizes)
+        joined[np.arange(len(word)) + word] = batch.bytes[batch.in_word]
+        joined[self.at[batch.first_word[batch.first_word > 0]] - 1] = 10
+        self.text = joined.tobytes()
+
+    def word_at(self, place: int) -> int:
+        return int(np.searchsorted(self.at, place, side="right")) - 1
+
+    def row_of(self, word: int) -> int:
+        return int(np.searchsorted(self.batch.first_word, word, side="right")) - 1
 
+    @cached_property
+    def _characters(self) -> np.ndarray:
+        """Characters of the batch before each byte."""
+        return np.append(0, np.cumsum((np.frombuffer(self.batch.raw, dtype=np.uint8) & 0xC0) != 0x80))
 
-def _windows(hits: set[int], reach: int) -> Iterator[tuple[int, int]]:
-    """The surroundings of ``hits``, joined where they meet."""
-    ordered = np.array(sorted(hits))
-    for group in np.split(ordered, np.flatnonzero(np.diff(ordered) > 2 * reach) + 1):
-        yield max(0, int(group[0]) - reach), int(group[-1]) + reach
+    def span(self, row: int, start: int, end: int) -> tuple[int, int]:
+        """Where the joined text's ``start`` to ``end`` lies in the row's own text, in characters."""
+        first, last = self.word_at(start), self.word_at(end - 1)
+        edges = self.batch.starts[first] + start - self.at[first], self.batch.starts[last] + end - self.at[last]
+        before = self._characters[self.batch.bounds[row]]
+        return tuple(int(self._characters[edge] - before) for edge in edges)
 
 
 class _Search:
-    """Compiled phrases and notices, with the notices that hold each unchanged part."""
+    """Phrases and notices, and one automaton for the phrases and all parts of notices."""
 
     def __init__(self, notices: tuple[Notice, ...]):
-        self.phrases = [(re.compile(rb"(?<![^ ])" + rb" +".join(p.encode().split()) + rb"(?![^ ])"), label)
-                        for p, label in PHRASES.items()]
-        self.phrase_ends = {p.split()[-1].encode() for p in PHRASES}
-        self.notices = [(n, regex.compile(rb"(?b)(?<![^ ])(?:%s){e<=%d}(?![^ ])" % (n.text.encode(), n.errors)))
+        self.notices = [(n, regex.compile(rb"(?e)(?<![^ ])(?:%s){e<=%d}(?![^ ])" % (n.text.encode(), n.errors)))
                         for n in notices]
-        self.parts: dict[bytes, list[int]] = defaultdict(list)
+        wanted: dict[str, tuple[list[str], list[int]]] = defaultdict(lambda: ([], []))
+        for phrase, label in PHRASES.items():
+            wanted[phrase][0].append(label)
         for k, notice in enumerate(notices):
             for part in notice.parts:
-                self.parts[part.encode()].append(k)
+                wanted[part][1].append(k)
+        self.automaton = ahocorasick.Automaton()
+        for text, (labels, numbers) in wanted.items():
+            self.automaton.add_word(text, (len(text), labels, numbers))
+        self.automaton.make_automaton()
 
     def in_batch(self, texts: pa.Array) -> pa.Array:
-        batch = TextBatch(texts, _FOLD)
-        found = [{"n_words": int(n), "phrases": [], "notices": []} for n in np.diff(batch.first_word)]
-        for row in {row for end in self.phrase_ends for row in _rows_with(batch, end)}:
-            start, stop = int(batch.bounds[row]), int(batch.bounds[row + 1])
-            text = batch.text[start:stop]
-            for pattern, label in self.phrases:
-                for match in pattern.finditer(text):
-                    word = int(np.searchsorted(batch.starts, start + match.start())) - int(batch.first_word[row])
-                    found[row]["phrases"].append({"label": label, "word": word})
-        hits: dict[tuple[int, int], set[int]] = defaultdict(set)
-        for part, notices in self.parts.items():
-            for row, places in _rows_with(batch, part).items():
-                for k in notices:
-                    hits[row, k].update(places)
+        words = _Words(texts)
+        first_word = words.batch.first_word
+        found = [{"n_words": int(n), "phrases": [], "notices": []} for n in np.diff(first_word)]
+        hits: dict[tuple[int, int], list[int]] = defaultdict(list)
+        # Latin-1 keeps one character for each byte.
+        for last, (size, labels, numbers) in self.automaton.iter(words.text.decode("latin-1")):
+            start = last + 1 - size
+            word = words.word_at(start)
+            row = words.row_of(word)
+            if start == words.at[word] and words.text[last + 1] <= 32:
+                found[row]["phrases"].extend({"label": label, "word": word - int(first_word[row])} for label in labels)
+            for k in numbers:
+                hits[row, k].append(start)
         for (row, k), places in sorted(hits.items()):
-            start, stop = int(batch.bounds[row]), int(batch.bounds[row + 1])
-            found[row]["notices"].extend(self._near(batch.raw[start:stop], batch.text[start:stop], k, places))
+            found[row]["notices"].extend(self._near(words, row, k, places))
         return pa.array(found, _FOUND)
 
-    def _near(self, raw: bytes, text: bytes, k: int, places: set[int]) -> Iterator[dict]:
+    def _near(self, words: _Words, row: int, k: int, places: list[int]) -> Iterator[dict]:
+        """Matches of notice ``k`` around ``places``, in windows of whole words that hold every match there."""
         notice, pattern = self.notices[k]
-        for start, end in _windows(places, 2 * len(notice.text) + 16):
-            window = np.frombuffer(text[start:end], dtype=np.uint8)
-            kept = np.flatnonzero(np.append(True, (window[1:] != _SPACE) | (window[:-1] != _SPACE)))
-            for match in pattern.finditer(window[kept].tobytes()):
-                first, last = start + int(kept[match.start()]), start + int(kept[match.end() - 1]) + 1
-                yield {"label": notice.label, "start": len(raw[:first].decode("utf-8", "ignore")),
-                       "end": len(raw[:last].decode("utf-8", "ignore")),
-                       "likeness": 1 - sum(match.fuzzy_counts) / len(notice.text)}
+        reach = len(notice.text) + notice.errors + 1
+        first, last = (int(w) for w in words.batch.first_word[row:row + 2])
+        ordered = np.sort(places)
+        for group in np.split(ordered, np.flatnonzero(np.diff(ordered) > 2 * reach) + 1):
+            start = int(words.at[max(first, words.word_at(max(0, int(group[0]) - reach)))])
+            end = int(words.at[min(last, words.word_at(int(group[-1]) + reach) + 1)]) - 1
+            for match in pattern.finditer(words.text[start:end]):
+                if set(notice.name.encode().split()) <= set(match.group().split()):
+                    first_character, end_character = words.span(row, start + match.start(), start + match.end())
+                    yield {"label": notice.label, "start": first_character, "end": end_character,
+                           "likeness": 1 - sum(match.fuzzy_counts) / len(notice.text)}
 
 
 def scan_notices(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES, text: str = "text") -> DataFrame:
@@ -133,8 +178,8 @@ def scan_notices(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES, text: s
 
     ``n_words`` counts the words, ``phrases`` has the label and first word of each place where a
     phrase's words follow each other, and ``notices`` the matches with errors: label, span in
-    characters (end exclusive) and likeness, 1 for a match without error. White space and punctuation
-    between words are ignored. A NULL text counts as empty and holds nothing. Repeated rows are
+    characters (end exclusive) and likeness, 1 for a match without error. Any amount of white space and
+    punctuation between words is ignored. A NULL text counts as empty and holds nothing. Repeated rows are
     searched each; an empty table gives an empty result.
     """
     search = _Search(notices)
@@ -142,6 +187,7 @@ def scan_notices(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES, text: s
     @F.arrow_udf(FOUND)
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield search.in_batch(batch)
+            parts = slices(pa.RecordBatch.from_arrays([batch], names=["text"]))
+            yield pa.concat_arrays([pa.array([], _FOUND), *(search.in_batch(part["text"]) for part in parts)])
 
     return docs.select(F.struct("*").alias("doc"), scan(F.col(text)).alias("found")).select("doc", "found.*")
