@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import os
 import random
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wharf.llm import (archives, bins, decontamination, licenses, near_duplicates, packing, personal_data, quality,
                        repeated_passages, sharding, suffix_tree)
+from wharf.storage import new_run_dir
 
 WORDS = [a + b for a in "bdfglmnprst" for b in ("a", "en", "io", "un", "ar", "os", "ith", "el")]
 
@@ -139,6 +141,28 @@ def test_passages_with_a_changed_word_are_found(spark, tmp_path):
     assert len({r["id"] // 2 for r in found if r["id"] // 2 == r["source_id"] // 2}) >= 495
 
 
+@pytest.mark.parametrize("quoted", [0, 45])
+def test_passages_with_a_change_anywhere_are_found_behind_partial_quotes(spark, tmp_path, quoted):
+    docs = []
+    for k in range(0, 900, 3):
+        passage = prose(15_000 + k, 50).split()
+        changed = [*passage[:k // 3 % 50], "changed", *passage[k // 3 % 50 + 1:]]
+        docs += [(k, f"{prose(17_000 + k, 40)} {' '.join(passage[:quoted])} {prose(19_000 + k, 40)}"),
+                 (k + 1, f"{prose(21_000 + k, 40)} {' '.join(passage)} {prose(23_000 + k, 40)}"),
+                 (k + 2, f"{prose(25_000 + k, 40)} {' '.join(changed)} {prose(27_000 + k, 40)}")]
+    spark.createDataFrame(docs, "doc_id BIGINT, text STRING").coalesce(1).write.parquet(str(tmp_path / "docs"))
+    found = repeated_passages.repeated_passages(spark.read.parquet(str(tmp_path / "docs"))).collect()
+    assert len({r["id"] for r in found if r["id"] % 3 == 2 and r["source_id"] == r["id"] - 1}) >= 270
+
+
+def test_only_the_result_is_left_behind(spark, odd_docs):
+    folder = new_run_dir(spark, "x").rsplit("/", 1)[0].removeprefix("file:")
+    os.makedirs(folder, exist_ok=True)
+    before = set(os.listdir(folder))
+    repeated_passages.repeated_passages(odd_docs).count()
+    assert [name.split("-")[0] for name in set(os.listdir(folder)) - before] == ["passages"]
+
+
 def test_passages_are_found_when_files_are_split_anew(spark, tmp_path, monkeypatch):
     docs = [(k, f"{prose(200 + k, 20)} {prose(300 + k // 2, 80)}") for k in range(24)]
     spark.createDataFrame(docs, "doc_id BIGINT, text STRING").repartition(12, "doc_id").write.parquet(str(tmp_path / "docs"))

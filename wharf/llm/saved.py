@@ -2,17 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from wharf.storage import new_run_dir
+from pyspark.sql import DataFrame, SparkSession
+
+from wharf.storage import new_run_dir, remove_folder
+
+_folders: ContextVar[list[str] | None] = ContextVar("folders", default=None)
+
+
+@contextmanager
+def only_last_kept(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables saved inside the block at its end, but for the last one, which is its result."""
+    folders: list[str] = []
+    token = _folders.set(folders)
+    try:
+        yield
+        folders.pop()
+    finally:
+        _folders.reset(token)
+        for folder in folders:
+            remove_folder(spark, folder)
 
 
 def saved(df: DataFrame, label: str) -> DataFrame:
     """``df`` written as Parquet to a new folder under the session's shared folder, and read back.
 
     This cuts the lineage: if executors are lost later, their work restarts from the files.
-    The folder is left in place, since the returned DataFrame reads it.
+    The folder is left in place, since the returned DataFrame reads it, unless ``only_last_kept`` ends.
     """
     path = new_run_dir(df.sparkSession, label)
+    if (folders := _folders.get()) is not None:
+        folders.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
