@@ -85,7 +85,7 @@ class _Table:
     def __init__(self, keys: np.ndarray, values: np.ndarray):
         self.shift = np.uint64(64 - max(4, (3 * len(keys) // 2).bit_length()))
         size = 1 << (64 - int(self.shift))
-        self.keys, self.values = np.zeros(size, dtype=np.uint64), np.zeros(size, dtype=np.float32)
+        self.keys, self.values = np.zeros(size, dtype=np.uint64), np.zeros(size, dtype=values.dtype)
         left, at = np.arange(len(keys)), self._slot(keys)
         while len(left):
             free = np.flatnonzero(self.keys[at] == 0)
@@ -236,12 +236,14 @@ def _scored(batch: TextBatch, tree: SuffixTree, table: _Table, end_score: float)
     by_byte = np.add.reduceat(tree.log_probabilities(_grams(symbols, bounds)), bounds[:-1])
     hashes = batch.word_hashes()
     values, frequent = table.find(hashes)
-    values = np.append(np.cumsum(np.append(0.0, np.where(frequent, values, 0))), 0)
+    text = np.repeat(np.arange(len(bounds) - 1), np.diff(batch.first_word))
+    # Summed text by text, since differences of sums over the whole batch lose digits.
+    by_word = np.bincount(text, np.where(frequent, values, 0), minlength=len(bounds) - 1)
     known = np.append(0, np.cumsum(frequent))
     first, last = batch.first_word[:-1], batch.first_word[1:]
     rare = np.append(0, np.cumsum(~frequent))[batch.first_word]
     return pa.StructArray.from_arrays(
-        [pa.array(by_byte), pa.array(values[last] - values[first] + end_score), pa.array(last - first),
+        [pa.array(by_byte), pa.array(by_word + end_score), pa.array(last - first),
          pa.array(known[last] - known[first]),
          pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(hashes[~frequent].view(np.int64)))],
         names=["score", "word_score", "n_words", "n_frequent", "rare"])
