@@ -155,6 +155,14 @@ def test_passages_with_a_change_anywhere_are_found_behind_partial_quotes(spark,
     assert len({r["id"] for r in found if r["id"] % 3 == 2 and r["source_id"] == r["id"] - 1}) >= 270
 
 
+def test_short_texts_have_their_places_in_long_ones(spark, tmp_path):
+    long = prose(31, 9000).split()
+    docs = [(1, " ".join(long[4000:4080])), (2, " ".join(long)), (3, f"{prose(32, 30)} {' '.join(long[8900:])}")]
+    spark.createDataFrame(docs, "doc_id BIGINT, text STRING").coalesce(1).write.parquet(str(tmp_path / "docs"))
+    found = repeated_passages.repeated_passages(spark.read.parquet(str(tmp_path / "docs"))).collect()
+    assert {tuple(r) for r in found} == {(2, 4000, 4080, 1, 0, 80), (3, 30, 130, 2, 8900, 9000)}
+
+
 def test_only_the_result_is_left_behind(spark, odd_docs):
     folder = new_run_dir(spark, "x").rsplit("/", 1)[0].removeprefix("file:")
     os.makedirs(folder, exist_ok=True)
