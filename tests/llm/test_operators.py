@@ -155,6 +155,18 @@ def test_passages_with_a_change_anywhere_are_found_behind_partial_quotes(spark,
     assert len({r["id"] for r in found if r["id"] % 3 == 2 and r["source_id"] == r["id"] - 1}) >= 270
 
 
+def test_passages_are_found_between_texts_that_only_quote_them(spark, tmp_path):
+    docs = []
+    for k in range(0, 400, 4):
+        passage = prose(40_000 + k, 50).split()
+        changed = [*passage[:k // 4 % 50], "changed", *passage[k // 4 % 50 + 1:]]
+        parts = [passage[:45], passage, changed, passage[:45]]
+        docs += [(k + i, f"{prose(50_000 + k + i, 40)} {' '.join(part)} {prose(60_000 + k + i, 40)}") for i, part in enumerate(parts)]
+    spark.createDataFrame(docs, "doc_id BIGINT, text STRING").coalesce(1).write.parquet(str(tmp_path / "docs"))
+    found = repeated_passages.repeated_passages(spark.read.parquet(str(tmp_path / "docs"))).collect()
+    assert len({r["id"] for r in found if r["id"] % 4 == 2 and r["source_id"] == r["id"] - 1}) >= 90
+
+
 def test_short_texts_have_their_places_in_long_ones(spark, tmp_path):
     long = prose(31, 9000).split()
     docs = [(1, " ".join(long[4000:4080])), (2, " ".join(long)), (3, f"{prose(32, 30)} {' '.join(long[8900:])}")]

@@ -45,8 +45,8 @@ class TextBatch:
 
     def word_hashes(self) -> np.ndarray:
         """A 64-bit hash of each word: a polynomial of its bytes, from sums over the whole batch."""
-        powers, inverses = _powers(len(self.bytes))
-        sums = np.append(np.uint64(0), np.cumsum((self.bytes + np.uint64(1)) * powers[:len(self.bytes)]))
+        bases, inverses = powers(len(self.bytes))
+        sums = np.append(np.uint64(0), np.cumsum((self.bytes + np.uint64(1)) * bases[:len(self.bytes)]))
         return mixed((sums[self.ends] - sums[self.starts]) * inverses[self.starts])
 
 
@@ -55,7 +55,7 @@ def _powers_to(size: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.cumprod(np.append(np.uint64(1), np.full(size, base))) for base in (_BASE, _INVERSE))
 
 
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers_to(max(2 * SLICE_BYTES, 1 << size.bit_length()))
 
 

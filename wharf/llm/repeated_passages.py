@@ -5,21 +5,22 @@ are compact windows: all passages around the window's least shingle that stay wi
 min-hash. Texts whose windows share a min-hash under any function are aligned there and compared word
 by word. All texts with a min-hash are compared with the first of them, so a passage in many texts
 costs a pair for each. That first text may hold the shingle without the passage. So windows that lie in
-no unchanged passage of the first text are compared with the last text of their hash too. And each run of 50
-words whose min-hashes all occur in other texts, but which no such passage holds, is looked up
-as a whole and compared with the first text that has the same run.
+no unchanged passage of the first text are compared with the last text of their hash too. And the parts of texts
+that are in shared windows, but in no such passage, are looked up once more: two passages
+of 50 words that differ in one word have 25 words in a row in common, and are equal without that word.
+All texts that share such a passage without a word are compared with the first of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wharf.llm.batches import TextBatch, mixed, slices
+from wharf.llm.batches import TextBatch, mixed, powers, slices
 from wharf.llm.near_duplicates import SHINGLE, shingle_hashes
 from wharf.llm.saved import only_last_kept, saved
 
@@ -33,14 +34,21 @@ WORDS_AT_ONCE = 100_000
 #: Changed words between two equal runs of one passage.
 MOST_CHANGED = 8
 
+#: Equal words in a row that two passages have at least, if one word of ``LEAST_WORDS`` is changed.
+_HALF = LEAST_WORDS // 2
+#: Parts of a passage that may hold its changed word.
+GAPS = [(0, 12), (12, 25), (25, 37), (37, 50)]
 _WIDTH = LEAST_WORDS - SHINGLE + 1
 #: ``at`` packs a window into one number: see ``_packed``.
 WINDOWS = "array<struct<hash: bigint, at: bigint>>"
-RUNS = "array<struct<hash: bigint, place: int>>"
+HALVES = "array<struct<hash: bigint, place: int, known: boolean>>"
+#: Passages without one of their words, with their first and last other word.
+RUNS = "array<struct<hash: bigint, first: int, last: int, at: int>>"
 #: Passages that two texts share, and the parts of them that are equal word for word and long enough.
 ALIGNED = ("struct<passages: array<struct<start: int, end: int, source_start: int, source_end: int>>, "
            "equal: array<struct<start: int, end: int>>>")
 _RANGE = [("start", pa.int32()), ("end", pa.int32())]
+_RUNS = pa.list_(pa.struct([("hash", pa.int64()), ("first", pa.int32()), ("last", pa.int32()), ("at", pa.int32())]))
 _ALIGNED = pa.struct([
     ("passages", pa.list_(pa.struct([*_RANGE, ("source_start", pa.int32()), ("source_end", pa.int32())]))),
     ("equal", pa.list_(pa.struct(_RANGE)))])
@@ -152,48 +160,115 @@ def _covered(low: np.ndarray, high: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(np.bincount(low, minlength=size + 1) - np.bincount(high + 1, minlength=size + 1))[:size] > 0
 
 
-def _open_starts(windows: np.ndarray, equal: list[dict] | None) -> np.ndarray:
-    """Where runs of ``LEAST_WORDS`` words start that lie in ``windows`` of all functions, but in no ``equal`` range."""
-    place, before, after, function = windows >> 14, (windows >> 8) & 63, (windows >> 2) & 63, windows & 3
+def _open_places(windows: np.ndarray, equal: list[dict] | None, found: list[dict] | None) -> np.ndarray:
+    """Where halves of passages start that lie in ``windows``, but in no ``equal`` range.
+
+    Each place is doubled, and one more if the half lies in a ``found`` passage.
+    """
+
+    def inside(ranges: list[dict] | None, length: int) -> np.ndarray:
+        start = np.minimum([r["start"] for r in ranges or []], size).astype(np.int64)
+        end = np.minimum([r["end"] - length for r in ranges or []], size - 1).astype(np.int64)
+        return _covered(start[start <= end], end[start <= end], size)
+
+    place, before, after = windows >> 14, (windows >> 8) & 63, (windows >> 2) & 63
     low, high = place - before, place + after - _WIDTH + 1
-    size = int(high.max(initial=0)) + 1
-    inside = np.ones(size, dtype=bool)
-    for k in range(FUNCTIONS):
-        inside &= _covered(low[function == k], high[function == k], size)
-    if equal:
-        start = np.minimum([e["start"] for e in equal], size)
-        end = np.minimum([e["end"] - LEAST_WORDS for e in equal], size - 1)
-        inside &= ~_covered(start[start <= end], end[start <= end], size)
-    return np.flatnonzero(inside)
+    size = int(high.max(initial=0)) + LEAST_WORDS
+    starts = np.flatnonzero(_covered(low, high, size) & ~inside(equal, LEAST_WORDS))
+    halves = np.union1d(starts, starts + LEAST_WORDS - _HALF)
+    return 2 * halves + inside(found, _HALF)[np.minimum(halves, size - 1)]
+
 
+def _places(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+    for columns in batches:
+        yield pa.array([_open_places(w.values.to_numpy(), e.as_py(), f.as_py()).astype(np.int32)
+                        for w, e, f in zip(*columns, strict=True)], pa.list_(pa.int32()))
 
-def _starts(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    for windows, equal in batches:
-        yield pa.array([_open_starts(w.values.to_numpy(), e.as_py()).astype(np.int32) for w, e in zip(windows, equal, strict=True)],
-                       pa.list_(pa.int32()))
 
+def _sums(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums of a polynomial of the ``words`` before each place, and what moves a part of it to the front."""
+    bases, inverses = powers(len(words) + 1)
+    return np.append(np.uint64(0), np.cumsum(mixed(words + np.uint64(1)) * bases[:len(words)])), inverses
 
-def _runs(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    """Hash and place of the runs of ``LEAST_WORDS`` words that begin at given places of each text."""
-    for texts, starts in batches:
+
+def _listed(sizes: np.ndarray, **columns: np.ndarray) -> pa.Array:
+    rows = pa.StructArray.from_arrays([pa.array(x) for x in columns.values()], names=list(columns))
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), rows)
+
+
+def _halves(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """Hash and place of the half passages that begin at given places of each text."""
+    for texts, places in batches:
         words, first_word = _flat(texts)
-        place = starts.flatten().to_numpy()
-        sizes = starts.value_lengths().to_numpy()
-        at = np.repeat(first_word[:-1], sizes) + place
-        total = np.zeros(len(at), dtype=np.uint64)
-        for k in range(LEAST_WORDS):
-            total = mixed(total + words[at + k])
-        rows = pa.StructArray.from_arrays([pa.array(total.view(np.int64)), pa.array(place)], names=["hash", "place"])
-        yield pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), rows)
+        sums, inverses = _sums(words)
+        packed, text = places.flatten().to_numpy(), np.repeat(np.arange(len(texts)), places.value_lengths().to_numpy())
+        at = first_word[text] + (packed >> 1)
+        fits = at + _HALF <= first_word[text + 1]
+        at, packed, text = at[fits], packed[fits], text[fits]
+        hashes = mixed((sums[at + _HALF] - sums[at]) * inverses[at])
+        yield _listed(np.bincount(text, minlength=len(texts)), hash=hashes.view(np.int64), place=packed >> 1, known=(packed & 1) > 0)
+
 
+def _without(words: np.ndarray, start: np.ndarray, low: np.ndarray, high: np.ndarray, size: np.ndarray) -> pa.Array:
+    """Passages of ``size`` words without those from ``low`` to ``high``, with their first and last other word and ``low``."""
+    fits = (start >= 0) & (start + size <= len(words))
+    start, low, high, size = (x[fits] for x in (start, low, high, size))
+    sums, inverses = _sums(words)
+    total = (sums[start + low] - sums[start] + (sums[start + size] - sums[start + high]) * inverses[high - low]) * inverses[start]
+    first, last = np.where(low == 0, start + high, start), np.where(high == size, start + low, start + size) - 1
+    return pa.StructArray.from_arrays([pa.array(mixed(total).view(np.int64)), pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32)),
+                                       pa.array((start * 64 + low).astype(np.int32))], names=["hash", "first", "last", "at"])
 
-def _in_several(places: DataFrame, place: str) -> DataFrame:
-    """The ``places`` whose hash several rows have, with the first and the last such row and the ``place`` there."""
-    at = F.struct("row", place)
-    ends = places.groupBy("hash").agg(F.min(at).alias("first"), F.max(at).alias("last")).where("first.row <> last.row")
-    return places.join(ends, "hash").select(
-        "row", place, F.col("first.row").alias("source"), F.col(f"first.{place}").alias("source_at"),
-        F.col("last.row").alias("last"), F.col(f"last.{place}").alias("last_at"))
+
+def _each(texts: pa.Array, places: pa.Array, passages: Callable[[np.ndarray], tuple[np.ndarray, ...]]) -> pa.Array:
+    found = [_without(words.values.to_numpy().view(np.uint32).astype(np.uint64), *passages(at.values.to_numpy().astype(np.int64)))
+             for words, at in zip(texts, places, strict=True)]
+    ends = np.append(0, np.cumsum([len(x) for x in found]))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.concat_arrays(found)) if found else pa.array([], _RUNS)
+
+
+def _gaps(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """The passages around given halves, without each quarter of their other half, which may be a word longer in one text.
+
+    Halves that are known from found passages are only lengthened, for passages without a change.
+    """
+    def passages(at: np.ndarray) -> tuple[np.ndarray, ...]:
+        half, known = at >> 1, (at & 1) > 0
+        parts = [(half[known], LEAST_WORDS - 1, LEAST_WORDS, LEAST_WORDS)]
+        for low, high in GAPS:
+            start = half[~known] - (0 if low >= _HALF else LEAST_WORDS - _HALF)
+            parts += [(start, low, high + more, LEAST_WORDS + more) for more in (0, 1)]
+        return tuple(np.concatenate([np.broadcast_to(part[k], part[0].shape) for part in parts]) for k in range(4))
+
+    return (_each(texts, places, passages) for texts, places in batches)
+
+
+def _runs(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """Given passages without each of the words of a gap in turn, and without their first and last word."""
+    ends = dict(GAPS)
+
+    def passages(at: np.ndarray) -> tuple[np.ndarray, ...]:
+        start, gap = np.divmod(at, 64)
+        out = [np.unique([0, LEAST_WORDS - 1, *range(low, ends.get(low, low))]) for low in gap.tolist()]
+        keys = np.unique(np.repeat(start, [len(x) for x in out]) * 64 + np.concatenate([*out, np.empty(0, np.int64)]).astype(np.int64))
+        start, low = np.divmod(keys, 64)
+        return start, low, low + 1, np.full(len(low), LEAST_WORDS)
+
+    return (_each(texts, places, passages) for texts, places in batches)
+
+
+def _several(places: DataFrame) -> DataFrame:
+    """Hashes that several rows have."""
+    return places.groupBy("hash").agg(F.min("row").alias("low"), F.max("row").alias("high")).where("low <> high").select("hash")
+
+
+def _with_ends(places: DataFrame, *place: str) -> DataFrame:
+    """The ``places`` whose hash several rows have, with the first such row as ``source``, the last as ``latest``, and their places."""
+    at = F.struct("row", *place)
+    ends = places.groupBy("hash").agg(F.min(at).alias("source"), F.max(at).alias("latest")).where("source.row <> latest.row")
+    return places.join(ends, "hash").select("row", *place, *(
+        column for end in ("source", "latest") for column in (
+            F.col(f"{end}.row").alias(end), *(F.col(f"{end}.{name}").alias(f"{end}_{name}") for name in place))))
 
 
 def _equal_runs(a: np.ndarray, b: np.ndarray, shift: int) -> list[tuple[int, int, int]]:
@@ -318,26 +393,54 @@ def _passages(docs: DataFrame) -> DataFrame:
     texts = saved(docs.select(F.monotonically_increasing_id().alias("row"), "id",
                               F.arrow_udf(_words_of, "array<int>")("text").alias("words")).withColumn("size", F.size("words")), "passage-words")
     windows = texts.select("row", F.explode(F.arrow_udf(_windows, WINDOWS)("words")).alias("w")).select("row", "w.*")
-    shared = saved(_in_several(windows, "at"), "shared-windows")
-    at, source_at, last_at = F.col("at"), F.col("source_at"), F.col("last_at")
+    shared = saved(_with_ends(windows, "at"), "shared-windows")
+    at, source_at, latest_at = F.col("at"), F.col("source_at"), F.col("latest_at")
     pairs = saved(_pairs(shared.where((F.col("row") != F.col("source")) & _wide(at, source_at)).select(
         "source", "row", (_place(at) - _place(source_at)).alias("shift"))), "passage-pairs")
     found = saved(_compared(pairs, texts), "first-passages")
 
     equal = found.where(F.size("equal") > 0).groupBy("row").agg(F.flatten(F.collect_list("equal")).alias("equal"))
     in_equal = F.exists("equal", lambda e: (e["start"] <= _place(at)) & (_place(at) + SHINGLE <= e["end"]))
-    with_last = shared.where((F.col("row") != F.col("last")) & (F.col("row") != F.col("source")) & _wide(at, last_at)).join(
+    with_latest = shared.where((F.col("row") != F.col("latest")) & (F.col("row") != F.col("source")) & _wide(at, latest_at)).join(
         equal, "row", "left").where(~F.coalesce(in_equal, F.lit(False))).select(
-        F.col("row").alias("source"), F.col("last").alias("row"), (_place(last_at) - _place(at)).alias("shift"))
-    starts = shared.groupBy("row").agg(F.collect_list("at").alias("windows")).join(equal, "row", "left").select(
-        "row", F.arrow_udf(_starts, "array<int>")("windows", "equal").alias("starts"))
-    starts = saved(starts.where(F.size("starts") > 0), "run-starts")
-    runs = saved(texts.join(starts, "row").select("row", F.explode(F.arrow_udf(_runs, RUNS)("words", "starts")).alias("r")).select(
-        "row", "r.*"), "passage-runs")
-    same_run = _in_several(runs, "place").where("row <> source").select("source", "row", (F.col("place") - F.col("source_at")).alias("shift"))
-    # Pairs that come up again are compared anew, at all their shifts.
-    more = _pairs(with_last.unionByName(same_run)).join(pairs.withColumnRenamed("shifts", "before"), ["source", "row"], "left")
-    more = saved(more.select("source", "row", F.array_union("shifts", F.coalesce("before", F.array().cast("array<int>"))).alias("shifts")), "more-pairs")
+        F.col("row").alias("source"), F.col("latest").alias("row"), (_place(latest_at) - _place(at)).alias("shift"))
+    more = _pairs(with_latest.unionByName(_changed_runs(texts, shared, found))).join(pairs.withColumnRenamed("shifts", "before"), ["source", "row"], "left")
+    # Pairs that come up again at other shifts are compared anew, at all of them.
+    before = F.coalesce("before", F.array().cast("array<int>"))
+    more = saved(more.where(F.size(F.array_except("shifts", before)) > 0).select(
+        "source", "row", F.array_union("shifts", before).alias("shifts")), "more-pairs")
     passages = found.join(more, ["source", "row"], "left_anti").unionByName(_compared(more, texts))
     return saved(passages.select("id", "source_id", F.explode("passages").alias("p")).select(
         "id", "p.start", "p.end", "source_id", "p.source_start", "p.source_end"), "passages")
+
+
+def _changed_runs(texts: DataFrame, shared: DataFrame, found: DataFrame) -> DataFrame:
+    """``source, row, shift`` of texts that share a passage but for one word, where ``found`` does not show it yet.
+
+    Texts whose passages are all found already, with the same first text, are not looked up among themselves.
+    """
+    def ranges(of: DataFrame) -> DataFrame:
+        return of.groupBy("row").agg(F.flatten(F.collect_list("equal")).alias("equal"), F.flatten(F.collect_list("found")).alias("found"))
+
+    both = found.select("row", "equal", F.transform("passages", lambda p: F.struct(p["start"], p["end"])).alias("found")).unionByName(
+        found.select(F.col("source").alias("row"), F.slice("equal", 1, 0).alias("equal"),
+                     F.transform("passages", lambda p: F.struct(p["source_start"].alias("start"), p["source_end"].alias("end"))).alias("found")).distinct())
+    places = shared.groupBy("row").agg(F.collect_list("at").alias("windows")).join(ranges(both), "row", "left").select(
+        "row", F.arrow_udf(_places, "array<int>")("windows", "equal", "found").alias("places"))
+    places = saved(places.where(F.size("places") > 0), "open-places")
+    halves = saved(texts.join(places, "row").select("row", F.explode(F.arrow_udf(_halves, HALVES)("words", "places")).alias("h")).select(
+        "row", "h.*"), "passage-halves")
+    common = halves.groupBy("hash").agg(F.min("row").alias("low"), F.max("row").alias("high"), F.bool_and("known").alias("all_known")).where(
+        "low <> high").select("hash", "all_known")
+    wanted = halves.join(common, "hash").groupBy("row").agg(
+        F.collect_set((2 * F.col("place") + F.col("all_known").cast("int")).cast("int")).alias("places"))
+
+    def passages(places: DataFrame, of: Callable[..., Iterator[pa.Array]], label: str) -> DataFrame:
+        listed = F.explode(F.arrow_udf(of, RUNS)("words", "places")).alias("r")
+        return saved(texts.join(places, "row").select("row", listed).select("row", "r.*"), label)
+
+    gaps = passages(wanted, _gaps, "passage-gaps")
+    runs = passages(gaps.join(_several(gaps), "hash", "left_semi").groupBy("row").agg(F.collect_set("at").alias("places")), _runs, "passage-runs")
+    same = _with_ends(runs, "first", "last").where("row <> source")
+    # A word put in or left out moves what comes after it.
+    return same.select("source", "row", F.explode(F.array(F.col("first") - F.col("source_first"), F.col("last") - F.col("source_last"))).alias("shift"))
