@@ -165,3 +165,11 @@ def test_hot_session_on_both_sides_does_not_multiply(spark):
 
     # The join sees at most one time row per (session, month): n session rows x 3 months.
     assert session_periods_join(sessions, times, ["userid"], F.trunc(F.to_date("ts"), "month"), False).count() == 3 * n
+
+
+def test_pairs_of_null_ids_are_made_by_many_tasks(spark):
+    s = spark.range(400).selectExpr("id AS userid", "CAST(NULL AS STRING) AS sessionid", "'web' AS channel")
+    t = spark.range(50).selectExpr("CAST(NULL AS STRING) AS sessionid", "TIMESTAMP_NTZ '2024-01-01 00:00:00' AS ts")
+    tasks = join_sessions(s, t, null_safe=True).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 20_000
+    assert len(tasks) > 1 and max(r["count"] for r in tasks) < 10_000
