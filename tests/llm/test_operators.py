@@ -319,3 +319,11 @@ def test_quality_measures_are_taken_once(spark, odd_docs):
     judged = quality.judge(odd_docs)._jdf.queryExecution().executedPlan().toString()
     assert 0 < plan.count("split(") <= judged.count("split(")
     assert "Python" not in plan
+
+
+def test_only_shingles_of_wanted_texts_are_shuffled(spark):
+    shingles = spark.range(20_000).select(F.col("id").alias("node"), F.array(F.col("id").cast("int")).alias("shingles"))
+    wanted = shingles.where("node % 100 = 7").select("node")
+    kept = near_duplicates._marked(shingles, wanted)
+    assert kept.join(wanted, "node").count() == 200 and kept.count() < 250
+    assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()

@@ -26,6 +26,9 @@ LEAST_SIMILARITY = 0.8
 #: At similarity 0.8, twenty bands of four registers miss a pair once in 38,000.
 BANDS, ROWS = 20, 4
 
+#: Bits of the table that tells which texts' shingles are wanted; with more texts than bits it only leaves out fewer.
+MARKS = 1 << 24
+
 #: Points of Poisson processes drawn at a time.
 POINTS_AT_ONCE = 1 << 18
 
@@ -124,10 +127,23 @@ def _signature(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.concat_arrays([_signed(TextBatch(part["text"])) for part in parts])
 
 
+def _marked(shingles: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``shingles`` of ``nodes``, and of a few others.
+
+    Shingles are as large as the texts, and most texts are like no other. So each node sets a bit in a
+    table of at most ``MARKS`` bits, and only rows whose bit is set go on to be shuffled.
+    """
+    bit = F.pmod(F.xxhash64("node"), F.lit(MARKS))
+    marks = nodes.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("group")).agg(
+        F.expr("bit_or(shiftleft(1L, int(bit & 63)))").alias("bits"))
+    return shingles.withColumn("bit", bit).withColumn("group", F.shiftright("bit", 6)).join(F.broadcast(marks), "group").where(
+        "shiftright(bits, int(bit & 63)) & 1 = 1").select(*shingles.columns)
+
+
 def _verified(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
     """The ``pairs`` of nodes ``a, b`` that are similar enough."""
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = saved(shingles.join(nodes, "node", "left_semi"), "duplicate-shingles")
+    wanted = saved(_marked(shingles, nodes), "duplicate-shingles")
     both = pairs.join(wanted.toDF("a", "of_a"), "a").join(wanted.toDF("b", "of_b"), "b")
     shared = F.size(F.array_intersect("of_a", "of_b"))
     return both.where(shared >= LEAST_SIMILARITY * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
@@ -139,7 +155,7 @@ def _other_pairs(nodes: DataFrame, shingles: DataFrame) -> DataFrame:
     If every text's shingles are put in the same order, rarest first, similar texts share one of the
     first few. So texts that have only a common passage in common don't meet.
     """
-    items = saved(shingles.join(nodes, "node").select(
+    items = saved(_marked(shingles, nodes).join(nodes, "node").select(
         "node", "label", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")), "duplicate-items")
     common = items.groupBy("shingle").agg(
         F.count("*").alias("texts"), F.min("label").alias("low"), F.max("label").alias("high"))
@@ -155,14 +171,13 @@ def _other_pairs(nodes: DataFrame, shingles: DataFrame) -> DataFrame:
 
 
 def _linked(members: DataFrame, shingles: DataFrame) -> DataFrame:
-    """The ``node, label`` of nodes linked to others, from the ``band, node`` of shared buckets.
+    """The ``node, label`` of nodes linked to others, from the ``band, node`` of shared buckets and their ``count`` of nodes.
 
     First the most central node of each bucket, which shares most buckets with others, is compared with
     the others there. That settles all buckets whose nodes are then in one class. The nodes of the
     others are compared by their rarest shingles.
     """
-    central = members.join(members.groupBy("band").count(), "band").groupBy("node").agg(F.sum("count").alias("weight"))
-    members = saved(members.join(central, "node"), "duplicate-buckets")
+    members = saved(members.withColumn("weight", F.sum("count").over(Window.partitionBy("node"))), "duplicate-buckets")
     leaders = members.groupBy("band").agg(F.expr("max_by(node, struct(weight, -node))").alias("leader"))
     pairs = members.join(leaders, "band").where("node <> leader").select(
         F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
@@ -183,7 +198,7 @@ def _classes(docs: DataFrame) -> DataFrame:
     nodes = saved(rows.groupBy("content").agg(F.min("row").alias("node"), F.min("id").alias("least")), "duplicate-contents")
     firsts = rows.join(nodes.select(F.col("node").alias("row")), "row", "left_semi")
     keys = saved(firsts.select(F.col("row").alias("node"), F.explode("bands").alias("band")), "duplicate-bands")
-    shared = keys.groupBy("band").count().where("count > 1").select("band")
+    shared = keys.groupBy("band").count().where("count > 1")
     labels = _linked(keys.join(shared, "band"), rows.select(F.col("row").alias("node"), "shingles"))
     labelled = nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     least = labelled.groupBy("label").agg(F.min("least").alias("class_id"))
