@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wharf.llm import (archives, bins, decontamination, licenses, near_duplicates, packing, personal_data, quality,
-                       repeated_passages, sharding, suffix_tree)
+                       queries, repeated_passages, sharding, suffix_tree)
 from wharf.storage import new_run_dir
 
 WORDS = [a + b for a in "bdfglmnprst" for b in ("a", "en", "io", "un", "ar", "os", "ith", "el")]
@@ -327,3 +327,13 @@ def test_only_shingles_of_wanted_texts_are_shuffled(spark):
     kept = near_duplicates._marked(shingles, wanted)
     assert kept.join(wanted, "node").count() == 200 and kept.count() < 250
     assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
+def test_packing_runs_apart_from_tokenising(spark, monkeypatch):
+    """Both keep memory in Python, which a task would need twice at the same time."""
+    plans = []
+    pack = packing.pack
+    monkeypatch.setattr(packing, "pack", lambda pieces: plans.append(pieces._jdf.queryExecution().executedPlan().toString()) or pack(pieces))
+    docs = spark.createDataFrame([(1, "a few words"), (2, None)], "doc_id long, text string")
+    assert sorted((r["doc_id"], r["piece"]) for r in queries.packed(docs).collect()) == [(1, 0), (2, 0)]
+    assert len(plans) == 1 and "MapInArrow" not in plans[0]

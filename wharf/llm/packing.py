@@ -30,7 +30,7 @@ END_ID = 0
 TOKENS_AT_ONCE = 1 << 23
 PIECES_AT_ONCE = 50_000
 #: Words whose ids a Python process remembers.
-WORDS_KEPT = 750_000
+WORDS_KEPT = 400_000
 #: Texts are tokenised in slices of about this many bytes: more in a slice are fewer words to look up again.
 TOKENIZED_AT_ONCE = 1 << 21
 

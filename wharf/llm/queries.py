@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wharf.llm import (decontamination, licenses, main_text, near_duplicates, packing, personal_data, quality,
                        repeated_passages, sharding, suffix_tree)
+from wharf.llm.saved import saved
 from wharf.sources.tables import read_table
 
 #: Tokenizer used for packing, a file in the folder that TOKENIZER_DIR names.
@@ -88,7 +89,8 @@ def packed(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The packed pieces of ``docs``; the tokenizer's folder defaults to that in TOKENIZER_DIR."""
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
         tokenizer_json = file.read()
-    pieces = packing.tokenize(docs, tokenizer_json).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    # Saved, so that a task runs one Python process: each keeps the ids of many words, and packing needs none of them.
+    pieces = saved(packing.tokenize(docs, tokenizer_json).withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "token-pieces")
     return packing.pack(pieces).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
