@@ -7,6 +7,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -289,6 +290,22 @@ def test_token_ids_equal_those_of_the_tokenizer(spark):
         assert [(p.start, p.length) for p in pieces if p.doc_id == k] == [(s, min(64, len(ids) - s)) for s in range(0, len(ids), 64)]
 
 
+def test_frequent_words_stay_known_when_others_are_forgotten(monkeypatch):
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE), encoding="utf-8") as file:
+        json_text = file.read()
+    tokenizer, word_ids = Tokenizer.from_str(json_text), packing._WordIds(json_text)
+    monkeypatch.setattr(packing, "WORDS_KEPT", 200)
+    tokenized = []
+    monkeypatch.setattr(word_ids, "_tokenized", lambda words, f=word_ids._tokenized: tokenized.extend(words) or f(words))
+    for k in range(30):
+        texts = [f"Common words, H\u0331 and common (WORDS)! {' '.join(f'rare{chr(97 + k)}{a}{b}.' for a in 'abcdefgh' for b in 'abcdefgh')}", None, ""]
+        assert list(word_ids.of(pa.array(texts))) == [
+            np.array(tokenizer.encode(text or "", add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
+    assert len(word_ids.words) < 300 and tokenized.count("common") == tokenized.count("words") == 1
+
+
 def test_classes_equal_comparing_all_pairs(spark, tmp_path):
     rng = random.Random(8)
     texts = []

@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +31,9 @@ END_ID = 0
 TOKENS_AT_ONCE = 1 << 23
 PIECES_AT_ONCE = 50_000
 #: Words whose ids a Python process remembers.
-WORDS_KEPT = 400_000
+WORDS_KEPT = 1_000_000
 #: Texts are tokenised in slices of about this many bytes: more in a slice are fewer words to look up again.
-TOKENIZED_AT_ONCE = 1 << 21
+TOKENIZED_AT_ONCE = 1 << 22
 
 PIECES = T.StructType([
     T.StructField("doc_id", T.LongType()),
@@ -43,11 +44,22 @@ PIECES = T.StructType([
 ])
 
 
+def _joined(values: np.ndarray, ends: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The parts of ``values`` numbered by ``which`` one after another, and their ends. ``ends`` has a 0 first, then each part's end."""
+    sizes = np.diff(ends)[which]
+    new_ends = np.append(0, np.cumsum(sizes))
+    return values[np.arange(new_ends[-1]) + np.repeat(ends[which] - new_ends[:-1], sizes)], new_ends
+
+
 class _WordIds:
-    """The ids of texts, from remembered ids of their words as little-endian 32-bit numbers."""
+    """The ids of texts, from remembered ids of their words, which are held in flat arrays.
+
+    Most words are a known part and the punctuation behind it. ASCII words are looked up in lower case,
+    if the tokenizer ignores case.
+    """
 
-    #: ASCII punctuation other than the apostrophe. The tokenizer parts it from a letter or digit before it.
-    PUNCTUATION = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum() and chr(c) != "'")
+    #: ASCII punctuation other than the apostrophe, behind a letter or digit, from which the tokenizer parts it.
+    PUNCTUATION = r"([\pL\pN])([!-&(-/:-@\[-`{-~]+)$"
     #: What marks the last token of a word in the vocabulary.
     WORD_END = "</w>"
     WORDS_AT_ONCE = 2000
@@ -59,43 +71,62 @@ class _WordIds:
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.ends_word[[k for token, k in vocabulary.items() if token.endswith(self.WORD_END)]] = True
-        self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {"": b""}
-
-    def _tokenized(self, parts: list[str]) -> list[bytes]:
-        """The ids of each part. Plain words are tokenised as one text, which their last tokens divide."""
-        if all(map(str.isalpha, parts)):
-            found = self.tokenizer.encode_batch_fast([" ".join(parts)], add_special_tokens=False)[0]
+        upper, lower = self.tokenizer.encode_batch_fast([ascii_uppercase, ascii_lowercase], add_special_tokens=False)
+        self.ignores_case = upper.ids == lower.ids
+        self.words = pa.array([""], pa.large_string())
+        self.ids, self.ends, self.uses = np.empty(0, dtype="<u4"), np.zeros(2, dtype=np.int64), np.ones(1, dtype=np.int64)
+
+    def _tokenized(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``words``, and where those of each end. Plain words are tokenised as one text, which their last tokens divide."""
+        if all(map(str.isalpha, words)):
+            found = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0]
             ids = np.array(found.ids, dtype="<u4")
-            ends = ((np.flatnonzero(self.ends_word[ids]) + 1) * 4).tolist()
-            if len(ends) == len(parts):
-                text = ids.tobytes()
-                return [text[start:end] for start, end in zip([0, *ends], ends, strict=False)]
-        return [np.array(found.ids, dtype="<u4").tobytes()
-                for found in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
-
-    def _learn(self, new: list[str]) -> None:
-        """Remember the ids of ``new`` words, most of which are a known part and its punctuation."""
-        split = []
-        for word in new:
-            part = word.rstrip(self.PUNCTUATION)
-            split.append((part, word[len(part):]) if part and part[-1].isalnum() else (word, ""))
-        unknown = {part for parts in split for part in parts}.difference(self.parts)
-        plain = [part for part in unknown if part.isalpha()]
-        for some in (plain, list(unknown.difference(plain))):
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) == len(words):
+                return ids, ends
+        each = [found.ids for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.array([k for ids in each for k in ids], dtype="<u4"), np.cumsum([len(ids) for ids in each])
+
+    def _learn(self, new: pa.Array) -> None:
+        """Remember the ids of ``new`` words."""
+        words = new.to_pylist()
+        plain = np.array([word.isalpha() for word in words], dtype=bool)
+        for some in (np.flatnonzero(plain), np.flatnonzero(~plain)):
             for k in range(0, len(some), self.WORDS_AT_ONCE):
-                self.parts.update(zip(some[k:k + self.WORDS_AT_ONCE], self._tokenized(some[k:k + self.WORDS_AT_ONCE]), strict=True))
-        known = self.parts
-        self.words.update(zip(new, [known[part] + known[rest] for part, rest in split], strict=True))
-
-    def of(self, texts: list[str | None]) -> Iterator[bytes]:
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        if max(len(self.words), len(self.parts)) > WORDS_KEPT:
-            self.words.clear()
-            self.parts = {"": b""}
-        self._learn([word for word in set().union(*split) if word not in self.words])
-        for found in split:
-            yield b"".join(map(self.words.__getitem__, found))
+                which = some[k:k + self.WORDS_AT_ONCE]
+                ids, ends = self._tokenized([words[i] for i in which.tolist()])
+                self.ends = np.append(self.ends, len(self.ids) + ends)
+                self.ids = np.append(self.ids, ids)
+        self.words = pa.concat_arrays([self.words, new.take(pa.array(np.append(np.flatnonzero(plain), np.flatnonzero(~plain))))])
+        self.uses = np.append(self.uses, np.zeros(len(new), dtype=np.int64))
+
+    def _forget(self) -> None:
+        """Keep the half of ``WORDS_KEPT`` words that were of most use, later uses counting more."""
+        kept = np.append(0, 1 + np.sort(np.argsort(-self.uses[1:], kind="stable")[:WORDS_KEPT // 2]))
+        self.words, self.uses = self.words.take(pa.array(kept)), self.uses[kept] // 2
+        self.ids, self.ends = _joined(self.ids, self.ends, kept)
+
+    def of(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text as little-endian 32-bit numbers. NULL has none."""
+        split = pc.split_pattern(pc.replace_substring(texts.cast(pa.large_string()).fill_null(""), "\n", " "), " ")
+        found = split.flatten().dictionary_encode()
+        parts = pc.split_pattern(pc.replace_substring_regex(found.dictionary, self.PUNCTUATION, r"\1 \2"), " ")
+        flat = parts.flatten()
+        if self.ignores_case:
+            flat = pc.if_else(pc.string_is_ascii(flat), pc.ascii_lower(flat), flat)
+        if len(self.words) > WORDS_KEPT:
+            self._forget()
+        which, known = pc.index_in(flat, value_set=self.words), len(self.words)
+        if which.null_count:
+            self._learn(flat.filter(which.is_null()).unique())
+            which = pc.coalesce(which, pc.add(pc.index_in(flat, value_set=self.words[known:]), pa.scalar(known, pa.int32())))
+        which = which.to_numpy()
+        self.uses[which] += 1
+        ids, ends = _joined(self.ids, self.ends, which)
+        ids, ends = _joined(ids, ends[np.append(0, np.cumsum(pc.list_value_length(parts).to_numpy()))], found.indices.to_numpy())
+        ends = ends[np.append(0, np.cumsum(pc.list_value_length(split).to_numpy()))].tolist()
+        for start, end in zip(ends, ends[1:], strict=False):
+            yield ids[start:end].tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -119,7 +150,7 @@ def tokenize(docs: DataFrame, tokenizer_json: str, capacity: int = 2048) -> Data
         word_ids = _word_ids(tokenizer_json)
         for part in (part for batch in batches for part in slices(batch, size=TOKENIZED_AT_ONCE)):
             out: list[tuple] = []
-            for doc_id, ids in zip(part["doc_id"].to_pylist(), word_ids.of(part["text"].to_pylist()), strict=True):
+            for doc_id, ids in zip(part["doc_id"].to_pylist(), word_ids.of(part["text"]), strict=True):
                 ids += end
                 out.extend((doc_id, k, at // 4, min(width, len(ids) - at) // 4, ids[at:at + width])
                            for k, at in enumerate(range(0, len(ids), width)))
