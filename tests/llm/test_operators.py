@@ -184,6 +184,14 @@ def test_only_the_result_is_left_behind(spark, odd_docs):
     assert [name.split("-")[0] for name in set(os.listdir(folder)) - before] == ["passages"]
 
 
+def test_passages_hand_few_rows_at_a_time_to_python(spark, odd_docs, monkeypatch):
+    name, save, held = "spark.sql.execution.arrow.maxRecordsPerBatch", repeated_passages.saved, []
+    before = spark.conf.get(name)
+    monkeypatch.setattr(repeated_passages, "saved", lambda df, label: held.append(int(spark.conf.get(name))) or save(df, label))
+    repeated_passages.repeated_passages(odd_docs)
+    assert held and 0 < max(held) <= 1000 and spark.conf.get(name) == before
+
+
 def test_passages_are_found_when_files_are_split_anew(spark, tmp_path, monkeypatch):
     docs = [(k, f"{prose(200 + k, 20)} {prose(300 + k // 2, 80)}") for k in range(24)]
     spark.createDataFrame(docs, "doc_id BIGINT, text STRING").repartition(12, "doc_id").write.parquet(str(tmp_path / "docs"))

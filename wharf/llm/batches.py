@@ -3,22 +3,38 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 _SPACE = 32
 #: White space becomes a space, and A to Z lower case; all other characters stay.
 FOLD_CASE = bytes(c + 32 if 65 <= c <= 90 else _SPACE if 9 <= c <= 13 else c for c in range(256))
 #: Texts are worked on in slices of about this many bytes, so that arrays stay small.
 SLICE_BYTES = 1 << 19
+#: Rows that a Python process gets at a time, if memory is short. Spark holds them outside its heap as well.
+ROWS_AT_ONCE = 1000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
 
+@contextmanager
+def few_rows_at_once(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, hand few rows at a time to Python, unless the session asks for fewer still."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(min(int(before), ROWS_AT_ONCE) if int(before) > 0 else ROWS_AT_ONCE))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 class TextBatch:
     """Texts as UTF-8 bytes one after another, folded by a table, and where their words lie.
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wharf.llm.batches import TextBatch, mixed, powers, slices
+from wharf.llm.batches import TextBatch, few_rows_at_once, mixed, powers, slices
 from wharf.llm.near_duplicates import SHINGLE, shingle_hashes
 from wharf.llm.saved import only_last_kept, saved
 
@@ -160,15 +160,17 @@ def _covered(low: np.ndarray, high: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(np.bincount(low, minlength=size + 1) - np.bincount(high + 1, minlength=size + 1))[:size] > 0
 
 
-def _open_places(windows: np.ndarray, equal: list[dict] | None, found: list[dict] | None) -> np.ndarray:
+def _open_places(windows: np.ndarray, equal: pa.Array | None, found: pa.Array | None) -> np.ndarray:
     """Where halves of passages start that lie in ``windows``, but in no ``equal`` range.
 
     Each place is doubled, and one more if the half lies in a ``found`` passage.
     """
 
-    def inside(ranges: list[dict] | None, length: int) -> np.ndarray:
-        start = np.minimum([r["start"] for r in ranges or []], size).astype(np.int64)
-        end = np.minimum([r["end"] - length for r in ranges or []], size - 1).astype(np.int64)
+    def inside(ranges: pa.Array | None, length: int) -> np.ndarray:
+        if ranges is None:
+            return np.zeros(size, dtype=bool)
+        start = np.minimum(ranges.field("start").to_numpy().astype(np.int64), size)
+        end = np.minimum(ranges.field("end").to_numpy().astype(np.int64) - length, size - 1)
         return _covered(start[start <= end], end[start <= end], size)
 
     place, before, after = windows >> 14, (windows >> 8) & 63, (windows >> 2) & 63
@@ -181,7 +183,7 @@ def _open_places(windows: np.ndarray, equal: list[dict] | None, found: list[dict
 
 def _places(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
     for columns in batches:
-        yield pa.array([_open_places(w.values.to_numpy(), e.as_py(), f.as_py()).astype(np.int32)
+        yield pa.array([_open_places(w.values.to_numpy(), e.values, f.values).astype(np.int32)
                         for w, e, f in zip(*columns, strict=True)], pa.list_(pa.int32()))
 
 
@@ -280,10 +282,10 @@ def _equal_runs(a: np.ndarray, b: np.ndarray, shift: int) -> list[tuple[int, int
     return [(start + s, start + s + shift, e - s) for s, e in edges.reshape(-1, 2).tolist() if e - s >= SHINGLE]
 
 
-def shared_passages(a: np.ndarray, b: np.ndarray, shifts: list[int]) -> list[tuple[int, int, int, int]]:
-    """Start and end in ``b`` and in ``a`` of the passages that the words of both share, at given shifts.
+def shared_passages(a: np.ndarray, b: np.ndarray, equal: list[list[tuple[int, int, int]]]) -> list[tuple[int, int, int, int]]:
+    """Start and end in ``b`` and in ``a`` of the passages that the words of both share, from the ``equal`` runs at each shift.
 
-    Runs of equal words are chained across a few changed words, first at one shift, then across words
+    The runs are chained across a few changed words, first at one shift, then across words
     put in or left out. No part of ``b`` is in two passages.
     """
 
@@ -305,8 +307,7 @@ def shared_passages(a: np.ndarray, b: np.ndarray, shifts: list[int]) -> list[tup
                 chains[-1] = part
         return chains
 
-    parts = [part for shift in set(shifts) for part in chained(
-        [(to, to + n, at, at + n, n - SHINGLE + 1) for at, to, n in _equal_runs(a, b, shift)])]
+    parts = [part for runs in equal for part in chained([(to, to + n, at, at + n, n - SHINGLE + 1) for at, to, n in runs])]
     def lengthened(part: tuple[int, ...]) -> tuple[int, ...]:
         """A part that is a little too short, with the changed words at its ends that make it long enough."""
         to, to_end, at, at_end, n = part
@@ -335,8 +336,9 @@ def _aligned(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for source, text, of_pair, *begin in zip(*columns, strict=True):
             source_from, text_from = (n.as_py() for n in begin)
             a, b, shifts = source.values.to_numpy(), text.values.to_numpy(), [s + source_from - text_from for s in of_pair.as_py()]
-            passages = shared_passages(a, b, shifts)
-            equal = [(to, to + n) for shift in shifts if passages for _, to, n in _equal_runs(a, b, shift) if n >= LEAST_WORDS]
+            runs = [_equal_runs(a, b, shift) for shift in set(shifts)]
+            passages = shared_passages(a, b, runs)
+            equal = [(to, to + n) for of_shift in runs for _, to, n in of_shift if n >= LEAST_WORDS]
             rows.append({
                 "passages": [{"start": p[0] + text_from, "end": p[1] + text_from,
                               "source_start": p[2] + source_from, "source_end": p[3] + source_from} for p in passages],
@@ -384,7 +386,7 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: str = "t
     shingles, a Jaccard similarity of about 0.8 or more. White space and the case of A to Z are
     ignored. Repeated rows are texts that share everything; NULL, empty and short texts share nothing.
     """
-    with only_last_kept(docs.sparkSession):
+    with only_last_kept(docs.sparkSession), few_rows_at_once(docs.sparkSession):
         return _passages(docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")))
 
 
