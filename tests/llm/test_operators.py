@@ -192,6 +192,38 @@ def test_passages_hand_few_rows_at_a_time_to_python(spark, odd_docs, monkeypatch
     assert held and 0 < max(held) <= 1000 and spark.conf.get(name) == before
 
 
+def test_passages_remove_what_they_shuffled_and_looked_up(spark, odd_docs, monkeypatch):
+    name, save, held = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", repeated_passages.saved, []
+    before = spark.conf.get(name)
+
+    def watched(df, label):
+        table = save(df, label)
+        folder = new_run_dir(spark, "x").rsplit("/", 1)[0].removeprefix("file:")
+        held.append((label, spark.conf.get(name), {n.split("-")[0] for n in os.listdir(folder)} if label == "passage-runs" else set()))
+        return table
+
+    monkeypatch.setattr(repeated_passages, "saved", watched)
+    repeated_passages.repeated_passages(odd_docs)
+    assert {removed for _, removed, _ in held} == {"true"} and spark.conf.get(name) == before
+    assert not {"passage_halves", "passage_gaps"} & next(names for label, _, names in held if label == "passage-runs")
+
+
+def test_passages_without_a_word_are_looked_up_once():
+    """A text of one repeated word is the same whichever word is left out."""
+    words = pa.array([[7] * 60], pa.list_(pa.int32()))
+    places = pa.array([[start * 64 + 12 for start in range(11)]], pa.list_(pa.int32()))
+    rows = next(repeated_passages._runs(iter([(words, places)]))).to_pylist()[0]
+    assert sorted((r["first"], r["last"]) for r in rows) == sorted({
+        (first, last) for s in range(11) for first, last in ((s, s + 49), (s + 1, s + 49), (s, s + 48))})
+
+
+def test_joined_ranges_hold_the_same_shingles():
+    ranges = [(0, 60), (56, 120), (117, 180), (10, 50), (300, 360), (300, 355)]
+    listed = pa.array([[{"start": s, "end": e} for s, e in ranges]])
+    joined = [(r["start"], r["end"]) for r in next(repeated_passages._joined(iter([listed]))).to_pylist()[0]]
+    assert joined == [(0, 120), (117, 180), (300, 360)]
+
+
 def test_passages_are_found_when_files_are_split_anew(spark, tmp_path, monkeypatch):
     docs = [(k, f"{prose(200 + k, 20)} {prose(300 + k // 2, 80)}") for k in range(24)]
     spark.createDataFrame(docs, "doc_id BIGINT, text STRING").repartition(12, "doc_id").write.parquet(str(tmp_path / "docs"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from wharf.llm.batches import TextBatch, few_rows_at_once, mixed, powers, slices
 from wharf.llm.near_duplicates import SHINGLE, shingle_hashes
-from wharf.llm.saved import only_last_kept, saved
+from wharf.llm.saved import only_last_kept, saved, shuffles_removed
 
 #: Words of the shortest passage, and the least share of its shingles that both texts have.
 LEAST_WORDS = 50
@@ -41,14 +41,16 @@ GAPS = [(0, 12), (12, 25), (25, 37), (37, 50)]
 _WIDTH = LEAST_WORDS - SHINGLE + 1
 #: ``at`` packs a window into one number: see ``_packed``.
 WINDOWS = "array<struct<hash: bigint, at: bigint>>"
-HALVES = "array<struct<hash: bigint, place: int, known: boolean>>"
+#: ``at`` of a half passage is its doubled place, and one more if it is known.
+HALVES = "array<struct<hash: bigint, at: int>>"
+#: Passages without a gap, with their start times 64 plus the start of the gap in ``at``.
+PARTS = "array<struct<hash: bigint, at: int>>"
 #: Passages without one of their words, with their first and last other word.
-RUNS = "array<struct<hash: bigint, first: int, last: int, at: int>>"
+RUNS = "array<struct<hash: bigint, first: int, last: int>>"
 #: Passages that two texts share, and the parts of them that are equal word for word and long enough.
 ALIGNED = ("struct<passages: array<struct<start: int, end: int, source_start: int, source_end: int>>, "
            "equal: array<struct<start: int, end: int>>>")
 _RANGE = [("start", pa.int32()), ("end", pa.int32())]
-_RUNS = pa.list_(pa.struct([("hash", pa.int64()), ("first", pa.int32()), ("last", pa.int32()), ("at", pa.int32())]))
 _ALIGNED = pa.struct([
     ("passages", pa.list_(pa.struct([*_RANGE, ("source_start", pa.int32()), ("source_end", pa.int32())]))),
     ("equal", pa.list_(pa.struct(_RANGE)))])
@@ -160,6 +162,19 @@ def _covered(low: np.ndarray, high: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(np.bincount(low, minlength=size + 1) - np.bincount(high + 1, minlength=size + 1))[:size] > 0
 
 
+def _joined(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The ranges of each text, those joined that overlap so far that no shingle of both together lies in neither."""
+    for batch in batches:
+        rows = []
+        for ranges in batch:
+            start, end = (ranges.values.field(name).to_numpy() for name in ("start", "end"))
+            order = np.argsort(start, kind="stable")
+            start, reach = start[order], np.maximum.accumulate(end[order])
+            new = np.flatnonzero(start[1:] > reach[:-1] - (SHINGLE - 1)) + 1
+            rows.append([{"start": s, "end": e} for s, e in zip(start[np.append(0, new)].tolist(), reach[np.append(new - 1, -1)].tolist(), strict=True)])
+        yield pa.array(rows, pa.list_(pa.struct(_RANGE)))
+
+
 def _open_places(windows: np.ndarray, equal: pa.Array | None, found: pa.Array | None) -> np.ndarray:
     """Where halves of passages start that lie in ``windows``, but in no ``equal`` range.
 
@@ -208,25 +223,34 @@ def _halves(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         fits = at + _HALF <= first_word[text + 1]
         at, packed, text = at[fits], packed[fits], text[fits]
         hashes = mixed((sums[at + _HALF] - sums[at]) * inverses[at])
-        yield _listed(np.bincount(text, minlength=len(texts)), hash=hashes.view(np.int64), place=packed >> 1, known=(packed & 1) > 0)
+        yield _listed(np.bincount(text, minlength=len(texts)), hash=hashes.view(np.int64), at=packed)
+
 
+def _without(words: np.ndarray, start: np.ndarray, low: np.ndarray, high: np.ndarray, size: np.ndarray, names: list[str]) -> pa.Array:
+    """Passages of ``size`` words without those from ``low`` to ``high``: their hash and the columns ``names``.
 
-def _without(words: np.ndarray, start: np.ndarray, low: np.ndarray, high: np.ndarray, size: np.ndarray) -> pa.Array:
-    """Passages of ``size`` words without those from ``low`` to ``high``, with their first and last other word and ``low``."""
+    These are of ``first`` and ``last``, the first and last other word, and ``at``. Equal rows are given once: without its first
+    word, a passage is the same as the one before without its last, and it doesn't matter which of two equal words in a row is left out.
+    """
     fits = (start >= 0) & (start + size <= len(words))
     start, low, high, size = (x[fits] for x in (start, low, high, size))
     sums, inverses = _sums(words)
     total = (sums[start + low] - sums[start] + (sums[start + size] - sums[start + high]) * inverses[high - low]) * inverses[start]
     first, last = np.where(low == 0, start + high, start), np.where(high == size, start + low, start + size) - 1
-    return pa.StructArray.from_arrays([pa.array(mixed(total).view(np.int64)), pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32)),
-                                       pa.array((start * 64 + low).astype(np.int32))], names=["hash", "first", "last", "at"])
+    columns = {"first": first, "last": last, "at": start * 64 + low}
+    rows = [mixed(total).view(np.int64), *(columns[name].astype(np.int32) for name in names)]
+    order = np.lexsort(rows)
+    rows = [column[order] for column in rows]
+    new = np.append(True, np.any([column[1:] != column[:-1] for column in rows], axis=0))[:len(order)]
+    return pa.StructArray.from_arrays([pa.array(column[new]) for column in rows], names=["hash", *names])
 
 
-def _each(texts: pa.Array, places: pa.Array, passages: Callable[[np.ndarray], tuple[np.ndarray, ...]]) -> pa.Array:
-    found = [_without(words.values.to_numpy().view(np.uint32).astype(np.uint64), *passages(at.values.to_numpy().astype(np.int64)))
+def _each(texts: pa.Array, places: pa.Array, passages: Callable[[np.ndarray], tuple[np.ndarray, ...]], *names: str) -> pa.Array:
+    found = [_without(words.values.to_numpy().view(np.uint32).astype(np.uint64), *passages(at.values.to_numpy().astype(np.int64)), list(names))
              for words, at in zip(texts, places, strict=True)]
     ends = np.append(0, np.cumsum([len(x) for x in found]))
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.concat_arrays(found)) if found else pa.array([], _RUNS)
+    kind = pa.struct([("hash", pa.int64()), *((name, pa.int32()) for name in names)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.concat_arrays(found)) if found else pa.array([], pa.list_(kind))
 
 
 def _gaps(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -242,7 +266,7 @@ def _gaps(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
             parts += [(start, low, high + more, LEAST_WORDS + more) for more in (0, 1)]
         return tuple(np.concatenate([np.broadcast_to(part[k], part[0].shape) for part in parts]) for k in range(4))
 
-    return (_each(texts, places, passages) for texts, places in batches)
+    return (_each(texts, places, passages, "at") for texts, places in batches)
 
 
 def _runs(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -256,19 +280,22 @@ def _runs(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         start, low = np.divmod(keys, 64)
         return start, low, low + 1, np.full(len(low), LEAST_WORDS)
 
-    return (_each(texts, places, passages) for texts, places in batches)
+    return (_each(texts, places, passages, "first", "last") for texts, places in batches)
+
 
+def _in_several(places: DataFrame, *place: str, **more: Column) -> DataFrame:
+    """The ``places`` whose hash several rows have, with the first and last of them as ``source`` and ``latest``, and ``more`` about all.
 
-def _several(places: DataFrame) -> DataFrame:
-    """Hashes that several rows have."""
-    return places.groupBy("hash").agg(F.min("row").alias("low"), F.max("row").alias("high")).where("low <> high").select("hash")
+    The places are dealt out by hash once, for the groups and for the join with them. So both have to read the same columns.
+    """
+    at, dealt = F.struct("row", *place), places.select("hash", "row", *place).repartition("hash")
+    ends = dealt.groupBy("hash").agg(F.min(at).alias("source"), F.max(at).alias("latest"), *(column.alias(name) for name, column in more.items()))
+    return dealt.join(ends.where("source.row <> latest.row"), "hash")
 
 
 def _with_ends(places: DataFrame, *place: str) -> DataFrame:
     """The ``places`` whose hash several rows have, with the first such row as ``source``, the last as ``latest``, and their places."""
-    at = F.struct("row", *place)
-    ends = places.groupBy("hash").agg(F.min(at).alias("source"), F.max(at).alias("latest")).where("source.row <> latest.row")
-    return places.join(ends, "hash").select("row", *place, *(
+    return _in_several(places, *place).select("row", *place, *(
         column for end in ("source", "latest") for column in (
             F.col(f"{end}.row").alias(end), *(F.col(f"{end}.{name}").alias(f"{end}_{name}") for name in place))))
 
@@ -386,7 +413,7 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: str = "t
     shingles, a Jaccard similarity of about 0.8 or more. White space and the case of A to Z are
     ignored. Repeated rows are texts that share everything; NULL, empty and short texts share nothing.
     """
-    with only_last_kept(docs.sparkSession), few_rows_at_once(docs.sparkSession):
+    with only_last_kept(docs.sparkSession), few_rows_at_once(docs.sparkSession), shuffles_removed(docs.sparkSession):
         return _passages(docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")))
 
 
@@ -401,7 +428,8 @@ def _passages(docs: DataFrame) -> DataFrame:
         "source", "row", (_place(at) - _place(source_at)).alias("shift"))), "passage-pairs")
     found = saved(_compared(pairs, texts), "first-passages")
 
-    equal = found.where(F.size("equal") > 0).groupBy("row").agg(F.flatten(F.collect_list("equal")).alias("equal"))
+    equal = found.where(F.size("equal") > 0).groupBy("row").agg(F.flatten(F.collect_list("equal")).alias("equal")).select(
+        "row", F.arrow_udf(_joined, "array<struct<start: int, end: int>>")("equal").alias("equal"))
     in_equal = F.exists("equal", lambda e: (e["start"] <= _place(at)) & (_place(at) + SHINGLE <= e["end"]))
     with_latest = shared.where((F.col("row") != F.col("latest")) & (F.col("row") != F.col("source")) & _wide(at, latest_at)).join(
         equal, "row", "left").where(~F.coalesce(in_equal, F.lit(False))).select(
@@ -427,22 +455,24 @@ def _changed_runs(texts: DataFrame, shared: DataFrame, found: DataFrame) -> Data
     both = found.select("row", "equal", F.transform("passages", lambda p: F.struct(p["start"], p["end"])).alias("found")).unionByName(
         found.select(F.col("source").alias("row"), F.slice("equal", 1, 0).alias("equal"),
                      F.transform("passages", lambda p: F.struct(p["source_start"].alias("start"), p["source_end"].alias("end"))).alias("found")).distinct())
-    places = shared.groupBy("row").agg(F.collect_list("at").alias("windows")).join(ranges(both), "row", "left").select(
-        "row", F.arrow_udf(_places, "array<int>")("windows", "equal", "found").alias("places"))
-    places = saved(places.where(F.size("places") > 0), "open-places")
-    halves = saved(texts.join(places, "row").select("row", F.explode(F.arrow_udf(_halves, HALVES)("words", "places")).alias("h")).select(
-        "row", "h.*"), "passage-halves")
-    common = halves.groupBy("hash").agg(F.min("row").alias("low"), F.max("row").alias("high"), F.bool_and("known").alias("all_known")).where(
-        "low <> high").select("hash", "all_known")
-    wanted = halves.join(common, "hash").groupBy("row").agg(
-        F.collect_set((2 * F.col("place") + F.col("all_known").cast("int")).cast("int")).alias("places"))
-
-    def passages(places: DataFrame, of: Callable[..., Iterator[pa.Array]], label: str) -> DataFrame:
-        listed = F.explode(F.arrow_udf(of, RUNS)("words", "places")).alias("r")
+
+    def passages(places: DataFrame, of: Callable[..., Iterator[pa.Array]], kind: str, label: str) -> DataFrame:
+        listed = F.explode(F.arrow_udf(of, kind)("words", "places")).alias("r")
         return saved(texts.join(places, "row").select("row", listed).select("row", "r.*"), label)
 
-    gaps = passages(wanted, _gaps, "passage-gaps")
-    runs = passages(gaps.join(_several(gaps), "hash", "left_semi").groupBy("row").agg(F.collect_set("at").alias("places")), _runs, "passage-runs")
+    # Each list of places is made from a much larger table, which is removed before the next one is written.
+    with only_last_kept(texts.sparkSession):
+        places = shared.groupBy("row").agg(F.collect_list("at").alias("windows")).join(ranges(both), "row", "left").select(
+            "row", F.arrow_udf(_places, "array<int>")("windows", "equal", "found").alias("places"))
+        halves = passages(saved(places.where(F.size("places") > 0), "open-places"), _halves, HALVES, "passage-halves")
+        known = F.col("at").bitwiseAND(1)
+        common = _in_several(halves, "at", all_known=F.min(known))
+        wanted = saved(common.groupBy("row").agg(F.collect_set(F.col("at") - known + F.col("all_known")).alias("places")), "common-halves")
+    with only_last_kept(texts.sparkSession):
+        gaps = passages(wanted, _gaps, PARTS, "passage-gaps")
+        common = _in_several(gaps, "at")
+        wanted = saved(common.groupBy("row").agg(F.collect_set("at").alias("places")), "common-gaps")
+    runs = passages(wanted, _runs, RUNS, "passage-runs")
     same = _with_ends(runs, "first", "last").where("row <> source")
     # A word put in or left out moves what comes after it.
     return same.select("source", "row", F.explode(F.array(F.col("first") - F.col("source_first"), F.col("last") - F.col("source_last"))).alias("shift"))
